@@ -21,6 +21,11 @@ def draw_below(bound: int, seed: int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(bound))
 
 
+def draw_fraction(seed: int, *values: Column | str) -> Column:
+    """A number above 0 and up to 1, uniform over different `values`."""
+    return (draw_below(2**52, seed, *values) + 1) / 2**52
+
+
 def content_digest(*columns: str) -> Column:
     """SHA-256 of the columns, so that rows with long texts are compared by shuffling 32 bytes.
 

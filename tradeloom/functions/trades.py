@@ -1,4 +1,4 @@
-"""Groupings of trades by tariff code and by date."""
+"""Groupings of trades by endpoint, by tariff code and by date."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 UNDATED = "undated"
 
 
+def both_ends(name: str) -> Column:
+    """Two rows per edge: its origin as `name` with `sells` true, and its destination with `sells` false."""
+    return F.expr(f"stack(2, origin, true, destination, false) AS ({name}, sells)")
+
+
 def chapter() -> Column:
     """The first two characters of the product category."""
     return F.substring("product_category", 1, 2).alias("chapter")

@@ -20,9 +20,8 @@ def forecast_export_counts(trades: DataFrame, first_year: int, year: int) -> Dat
     learned from all countries together, and a country contributes only its recent share.
     """
     used = filter_transactions(present(trades, "origin"), start=date(first_year, 1, 1), end=date(year, 12, 31))
-    months = checkpoint(
-        used.groupBy("origin", F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")).count()
-    )
+    calendar = F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")
+    months = checkpoint(used.groupBy("origin", *calendar).count())
     history = months.where(F.col("year") < year)
 
     totals = np.zeros((year - first_year, 12))

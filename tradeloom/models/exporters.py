@@ -25,7 +25,8 @@ def export_profiles(trades: DataFrame, countries: DataFrame) -> DataFrame:
     )
     chapters = sorted(row["chapter"] for row in counts.select("chapter").distinct().collect())
     exporters = counts.groupBy(F.col("code").alias("country")).agg(
-        F.sum("count").alias("trade_count"), F.map_from_entries(F.collect_list(F.struct("chapter", "count"))).alias("counts")
+        F.sum("count").alias("trade_count"),
+        F.map_from_entries(F.collect_list(F.struct("chapter", "count"))).alias("counts"),
     )
     shares = F.transform(
         F.lit(chapters).cast("array<string>"), lambda name: F.zeroifnull(F.col("counts")[name]) / F.col("trade_count")
@@ -37,7 +38,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     """Replace `profile` by a k-means `cluster_no` from 0. No cluster is empty and equal profiles share one."""
     profiles = checkpoint(profiles)
     # The start of k-means depends on where each row lies, so the rows are put into a fixed arrangement.
-    arranged = profiles.groupBy("profile").count().repartition(_PROFILE_PARTITIONS, "profile").sortWithinPartitions("profile")
+    counted = profiles.groupBy("profile").count()
+    arranged = counted.repartition(_PROFILE_PARTITIONS, "profile").sortWithinPartitions("profile")
     distinct, seen = measured(arranged, profiles="count(*)")
     if seen["profiles"] <= clusters:
         assigned = number_rows(distinct, ["profile"], "cluster_no", first=0)

@@ -21,24 +21,28 @@ _SMOOTHING = 0.05
 class HeadingModel:
     """Naive Bayes over the words of the whole description, without regard to the case of A to Z."""
 
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
 
     @classmethod
     def fit(cls, trades: DataFrame) -> "HeadingModel":
         """Learn from trades with a `description` and a `heading`. Equal examples become one weighted row."""
         examples, seen = measured(trades.groupBy(_words(), "heading").count(), rows="count(*)")
         if not seen["rows"]:
-            raise ValueError("There are no described trades with a heading to learn from.")
+            return cls(None)
         labels = StringIndexer(inputCol="heading", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+        vocabulary = max(1, MAX_WEIGHTS // len(labels.labels))
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(1, MAX_WEIGHTS // len(labels.labels))),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary),
             NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
         return cls(Pipeline(stages=stages).fit(labels.transform(examples)))
 
     def predict(self, trades: DataFrame) -> DataFrame:
-        """Add `predicted`, always a heading that the model has seen."""
+        """Add `predicted`, always a heading that the model has seen. A model that saw none fails on any row."""
+        if self.pipeline is None:
+            failure = F.raise_error("There were no described trades with a heading to learn from.")
+            return trades.withColumn("predicted", failure.cast("string"))
         return self.pipeline.transform(trades.select("*", _words())).select(*trades.columns, "predicted")
 
 

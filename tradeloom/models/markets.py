@@ -1,15 +1,17 @@
 """The countries that a product is most likely to be sold to for the first time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.trades import heading
 from tradeloom.operators.edges import present
 from tradeloom.operators.lineage import checkpoint, measured
+from tradeloom.operators.skew import lookup
 from tradeloom.operators.windows import ROW_NUMBER, number_rows, top_per_group, with_tallies
 
 # The taste of all products counts as much as this many products of the same heading.
 _PRIOR_CATEGORIES = 50
+_SALE = ["product_category", "destination"]
 
 
 def recommend_markets(trades: DataFrame, count: int) -> DataFrame:
@@ -20,22 +22,27 @@ def recommend_markets(trades: DataFrame, count: int) -> DataFrame:
     to s destinations finds its answer among the first s + `count` of it. Products and countries are
     never crossed.
     """
-    sold = checkpoint(present(trades, "product_category", "destination").select("product_category", "destination").distinct())
-    categories, seen = measured(
-        sold.groupBy("product_category", heading()).agg((F.count("*") + count).alias("depth")), total="count(*)"
-    )
+    sold = checkpoint(present(trades, *_SALE).select(*_SALE).distinct())
+    depths = sold.groupBy("product_category", heading()).agg((F.count("*") + count).alias("depth"))
+    categories, seen = measured(depths, total="greatest(count(*), 1)")
+    ranking = checkpoint(_rank_per_heading(sold, categories, seen["total"]))
+    candidates = lookup(categories.select("product_category", "heading", _ranks()), ranking, ["heading", "rank"])
+    likeliest = top_per_group(candidates.join(sold, _SALE, "left_anti"), ["product_category"], ["rank"], count, "place")
+    return likeliest.select("product_category", "place", "destination")
+
+
+def _rank_per_heading(sold: DataFrame, categories: DataFrame, total_categories: int) -> DataFrame:
+    """Each heading's destinations by `rank`: its own buyers, and as many of the most popular as it may need."""
     popular = number_rows(sold.groupBy("destination").count(), [F.desc("count"), "destination"], "rank")
-    ranks = F.expr("explode(sequence(1L, depth)) AS rank")
-
-    # A heading's ranking needs its own buyers and, for the rest, only the top of the overall ranking.
-    outsiders = categories.groupBy("heading").agg(F.max("depth").alias("depth")).select("heading", ranks).join(popular, "rank")
-    votes = sold.select(heading(), "destination", F.lit(1).alias("vote")).union(outsiders.selectExpr("heading", "destination", "0"))
-    scored = checkpoint(
-        votes.groupBy("heading", "destination").agg(F.sum("vote").alias("votes")).join(popular.drop("rank"), "destination")
-    )
-    score = F.col("votes") + F.col("count") * _PRIOR_CATEGORIES / max(seen["total"], 1)
-    ranking = with_tallies(scored, ["heading"], [score.desc(), "destination"], rank=ROW_NUMBER)
-
-    candidates = categories.select("product_category", "heading", ranks).join(ranking, ["heading", "rank"])
-    unsold = candidates.join(sold, ["product_category", "destination"], "left_anti")
-    return top_per_group(unsold, ["product_category"], ["rank"], count, "place").select("product_category", "place", "destination")
+    needed = categories.groupBy("heading").agg(F.max("depth").alias("depth")).select("heading", _ranks())
+    outsiders = needed.join(popular, "rank").selectExpr("heading", "destination", "0 AS votes")
+    buyers = sold.select(heading(), "destination", F.lit(1).alias("votes"))
+    votes = buyers.union(outsiders).groupBy("heading", "destination").agg(F.sum("votes").alias("votes"))
+
+    score = F.col("votes") + F.col("count") * _PRIOR_CATEGORIES / total_categories
+    scored = checkpoint(votes.join(popular, "destination").select("heading", "destination", score.alias("score")))
+    return with_tallies(scored, ["heading"], [F.desc("score"), "destination"], rank=ROW_NUMBER)
+
+
+def _ranks() -> Column:
+    return F.expr("explode(sequence(1L, depth)) AS rank")

@@ -40,7 +40,8 @@ def score_loops(edges: DataFrame) -> DataFrame:
     ).where("bin IS NOT NULL")
     peers = Window.partitionBy("length", "signal")
     rarity = F.sum("count").over(peers) / F.sum("count").over(peers.orderBy(F.desc("bin")))
-    histograms = binned.groupBy("length", "signal", "bin").count().withColumn("surprise", F.log(rarity).cast("decimal(12,9)"))
+    surprise = F.log(rarity).cast("decimal(12,9)")
+    histograms = binned.groupBy("length", "signal", "bin").count().withColumn("surprise", surprise)
 
     scores = (
         binned.join(F.broadcast(histograms), ["length", "signal", "bin"])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import unit_value
 from tradeloom.functions.trades import heading
-from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.lineage import checkpoint, measured, written
 from tradeloom.operators.skew import heavy_keys, lookup
 
-# How many trades' worth of doubt pulls a group's effect toward zero.
+# How many trades' worth of doubt pulls a group's level toward that of its parent.
 _HEADING_PRIOR = 0.1
 _CATEGORY_PRIOR = 0.5
 # A trade that is off by more than this, in natural logarithms, counts as if it were off by only this much.
@@ -25,11 +25,12 @@ def log_unit_value() -> Column:
 
 @dataclass(frozen=True)
 class UnitPriceModel:
-    """log(unit price) = a trend in time + an effect of the heading + an effect of the category.
+    """log(unit price) = the level of the category + a trend in time. A thin category leans on its heading.
 
-    The effects are tables and not a vector of weights, because categories grow with the data.
+    The levels are tables and not a vector of weights, because categories grow with the data.
     """
 
+    mean: Column
     trend: Column
     headings: DataFrame
     categories: DataFrame
@@ -41,34 +42,49 @@ class UnitPriceModel:
         Each term is fitted to what the earlier ones leave over. A last pass corrects the categories
         with clipped residuals, which undoes the pull of prices that are off by orders of magnitude.
         """
-        rows = checkpoint(trades.select(heading(), "product_category", "transaction_date", log_unit_value().alias("target")))
-        # Percentiles, and not extremes, keep placeholder dates from flattening the trend.
-        mean, days = rows.selectExpr("round(avg(target), 9)", "percentile(unix_date(transaction_date), array(0.01, 0.5, 0.99))").first()
-        first, middle, last = days or (0.0, 0.0, 0.0)
-        years = F.expr(f"(greatest({first}D, least(unix_date(transaction_date), {last + _MAX_EXTRAPOLATION_DAYS}D)) - {middle}D) / 365")
-        heavy = heavy_keys(rows, ["heading"], ["product_category"])
-
-        residual = F.col("target") - (mean or 0.0)
-        headings = checkpoint(rows.groupBy("heading").agg(_shrunk(residual, _HEADING_PRIOR).alias("heading_effect")))
-        rows = lookup(rows, headings, ["heading"], heavy=heavy)
-        residual -= F.col("heading_effect")
-        rough = rows.groupBy("product_category").agg(_shrunk(residual, _CATEGORY_PRIOR).alias("rough_effect"))
-        rows = checkpoint(lookup(rows, rough, ["product_category"], heavy=heavy))
-        residual -= F.col("rough_effect")
-        slope = rows.select(F.round(F.regr_slope(residual, years), 9)).first()[0] or 0.0
-        clipped = F.greatest(F.lit(-_MAX_RESIDUAL), F.least(residual - slope * years, F.lit(_MAX_RESIDUAL)))
-        effect = F.min("rough_effect") + _shrunk(clipped, _CATEGORY_PRIOR)
-        return cls((mean or 0.0) + slope * years, headings, rows.groupBy("product_category").agg(effect.alias("category_effect")))
+        rows = checkpoint(trades.select("product_category", "transaction_date", log_unit_value().alias("target")))
+        sums, seen = measured(
+            rows.groupBy("product_category", heading()).agg(*_exact_totals(F.col("target"))),
+            mean="coalesce(double(sum(total)) / sum(trades), 0)",
+        )
+        mean = F.lit(seen["mean"])
+        per_heading = sums.groupBy("heading").agg(F.sum("total").alias("total"), F.sum("trades").alias("trades"))
+        headings = written(per_heading.select("heading", _pulled_toward(mean, _HEADING_PRIOR).alias("heading_level")))
+        rough = lookup(sums, headings, ["heading"]).select(
+            "product_category", _pulled_toward(F.col("heading_level"), _CATEGORY_PRIOR).alias("level")
+        )
+
+        fitted = checkpoint(lookup(rows, rough, ["product_category"]).withColumn("residual", F.expr("target - level")))
+        trend = _trend(fitted)
+        clipped = F.greatest(F.lit(-_MAX_RESIDUAL), F.least(F.col("residual") - trend, F.lit(_MAX_RESIDUAL)))
+        corrected = F.col("level") + _pulled_toward(F.lit(0), _CATEGORY_PRIOR)
+        categories = fitted.groupBy("product_category", "level").agg(*_exact_totals(clipped))
+        return cls(mean, trend, headings, categories.select("product_category", corrected.alias("category_level")))
 
     def predict(self, trades: DataFrame) -> DataFrame:
-        """Add `predicted`. An unseen category falls back on its heading, and an unseen heading on the trend."""
+        """Add `predicted`. An unseen category falls back on its heading, and an unseen heading on the mean."""
         rows = trades.withColumn("heading", heading())
         heavy = heavy_keys(rows, ["heading"], ["product_category"])
-        rows = lookup(lookup(rows, self.headings, ["heading"], "left", heavy), self.categories, ["product_category"], "left", heavy)
-        predicted = self.trend + F.zeroifnull("heading_effect") + F.zeroifnull("category_effect")
+        rows = lookup(rows, self.headings, ["heading"], "left", heavy)
+        rows = lookup(rows, self.categories, ["product_category"], "left", heavy)
+        predicted = F.coalesce("category_level", "heading_level", self.mean) + self.trend
         return rows.select(*trades.columns, predicted.alias("predicted"))
 
 
-def _shrunk(residual: Column, prior: float) -> Column:
-    """A group's mean pulled toward zero. Decimals add up the same in any order, doubles do not."""
-    return F.sum(residual.cast("decimal(12,9)")).cast("double") / (F.count("*") + prior)
+def _exact_totals(value: Column) -> list[Column]:
+    """A group's `total` and its number of `trades`. Decimals add up the same in any order, doubles do not."""
+    return [F.sum(value.cast("decimal(8,6)")).alias("total"), F.count("*").alias("trades")]
+
+
+def _pulled_toward(expected: Column, prior: float) -> Column:
+    """The group's mean, as if it also had `prior` trades of the `expected` value."""
+    return (F.col("total").cast("double") + prior * expected) / (F.col("trades") + prior)
+
+
+def _trend(fitted: DataFrame) -> Column:
+    """A straight line through the residuals. Dates are clipped to percentiles, or placeholders would flatten it."""
+    day = F.unix_date("transaction_date")
+    first, middle, last = fitted.select(F.percentile(day, [0.01, 0.5, 0.99])).first()[0] or (0, 0, 0)
+    years = (F.greatest(F.lit(first), F.least(day, F.lit(last + _MAX_EXTRAPOLATION_DAYS))) - middle) / 365
+    slope = fitted.select(F.round(F.regr_slope("residual", years), 6)).first()[0]
+    return (slope or 0.0) * years

@@ -1,5 +1,7 @@
 """How central a vertex is: by the value that flows to it, or by the shortest paths that pass through it."""
 
+import itertools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,38 +16,50 @@ from tradeloom.session import shuffle_partitions
 
 MAX_MATRIX_VERTICES = 512
 
+_RANK_STEPS_PER_CHECKPOINT = 5
+
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each vertex's PageRank `score` after `steps` steps, with edges weighted by price times quantity.
 
-    A vertex that sells nothing spreads its score over all vertices. That total is the same for everyone,
-    so it is measured while a step is saved and enters the next step as a constant.
+    In every step all vertices get the same grant: the undamped share, plus the score of the vertices
+    that sell nothing. A final score is thus the sum of all grants, each times the `flow` that a grant of
+    1 has become since. Flows need no total over the graph, so several steps run as one job, and the
+    grants follow afterwards from the fact that the scores always add up to 1.
     """
-    used = edges.where("price > 0 AND quantity > 0 AND origin != destination")
-    # The weightless link from each vertex to itself keeps vertices that receive nothing in the result.
-    weighted = used.selectExpr(
+    links = JoinTable(_sales_shares(edges), ["code"])
+    state, totals = measured(links.rows.where("code = buyer").selectExpr("code", "1D AS flow_0"), flow_0="sum(flow_0)")
+    if totals["flow_0"] is None:
+        return state.toDF("code", "score")
+
+    stages = [state]
+    for stage in itertools.batched(range(1, steps + 1), _RANK_STEPS_PER_CHECKPOINT):
+        for step in stage:
+            earlier = (F.expr(f"sum(if(code = buyer, flow_{k}, 0)) AS flow_{k}") for k in range(stage[0], step))
+            flow = F.expr(f"{damping}D * sum(flow_{step - 1} * share) AS flow_{step}")
+            state = links.join(state).groupBy(F.col("buyer").alias("code")).agg(*earlier, flow)
+        state, seen = measured(state, **{f"flow_{step}": f"sum(flow_{step})" for step in stage})
+        stages.append(state)
+        totals |= seen
+
+    grants: list[float] = []
+    for _ in range(steps + 1):
+        held = sum(grant * totals[f"flow_{age}"] for age, grant in enumerate(grants, 1))
+        grants.insert(0, (1 - held) / totals["flow_0"])
+    terms = {f"flow_{age}": f"{grant}D * flow_{age}" for age, grant in enumerate(grants)}
+    parts = (stage.selectExpr("code", " + ".join(map(terms.get, stage.columns[1:])) + " AS score") for stage in stages)
+    return union_all(parts).groupBy("code").agg(F.sum("score").alias("score"))
+
+
+def _sales_shares(edges: DataFrame) -> DataFrame:
+    """The `share` of each vertex's sales that goes to each `buyer`, and a share of 0 to itself."""
+    weighted = edges.where("price > 0 AND quantity > 0 AND origin != destination").selectExpr(
         "stack(3, origin, destination, double(price) * quantity, origin, origin, 0D, destination, destination, 0D) "
         "AS (code, buyer, weight)"
     )
     routes = checkpoint(weighted.groupBy("code", "buyer").agg(F.sum("weight").alias("weight")))
-    shares = with_group_totals(routes, ["code"], sold=F.sum("weight")).selectExpr(
-        "code", "buyer", "if(sold = 0, 0, weight / sold) AS share", "sold = 0 AS dead_end"
-    )
-    links = JoinTable(shares, ["code"])
-
-    vertices = links.rows.where("code = buyer")
-    count, dead_ends = vertices.selectExpr("greatest(count(*), 1)", "count_if(dead_end)").first()
-    scores = vertices.select("code", F.lit(1 / count).alias("score"))
-    stranded = dead_ends / count
-    for _ in range(steps):
-        base = (1 - damping + damping * stranded) / count
-        received = links.join(scores).groupBy(F.col("buyer").alias("code"))
-        state, seen = measured(
-            received.agg(F.expr(f"{base}D + {damping}D * sum(score * share) AS score"), F.expr("any(dead_end) AS dead_end")),
-            stranded="coalesce(sum(if(dead_end, score, 0)), 0)",
-        )
-        scores, stranded = state.drop("dead_end"), seen["stranded"]
-    return scores
+    sales = with_group_totals(routes, ["code"], sold=F.sum("weight"))
+    return sales.selectExpr("code", "buyer", "if(sold = 0, 0, weight / sold) AS share")
 
 
 def betweenness(edges: DataFrame, by: str, max_matrix_vertices: int = MAX_MATRIX_VERTICES) -> DataFrame:
@@ -77,12 +91,13 @@ def _betweenness_by_matrices(links: DataFrame, by: str) -> DataFrame:
 
 def _betweenness_by_joins(links: DataFrame, by: str) -> DataFrame:
     pair = [by, "source", "code"]
-    forward = JoinTable(links.selectExpr(by, "origin AS code", "destination AS next"), [by, "code"], presort=False)
-    backward = JoinTable(links.selectExpr(by, "destination AS code", "origin AS next"), [by, "code"], presort=False)
+    forward = JoinTable(links.selectExpr(by, "origin AS code", "destination AS next"), [by, "code"])
+    backward = JoinTable(links.selectExpr(by, "destination AS code", "origin AS next"), [by, "code"])
     levels = [forward.rows.selectExpr(by, "code AS source", "next AS code", "1D AS paths")]
 
     def one_further(level: DataFrame) -> DataFrame:
-        arrivals = forward.join(level, F.expr("next != source")).selectExpr(by, "source", "next AS code", "paths")
+        onward = forward.join_skewed(level, F.expr("next != source"))
+        arrivals = onward.selectExpr(by, "source", "next AS code", "paths")
         return arrivals.groupBy(*pair).agg(F.sum("paths").alias("paths")).join(union_all(levels), pair, "left_anti")
 
     for level in iterate(levels[0], one_further):
@@ -90,7 +105,8 @@ def _betweenness_by_joins(links: DataFrame, by: str) -> DataFrame:
 
     settled = [levels.pop().withColumn("dependency", F.lit(0.0))]
     for level in reversed(levels):
-        pulls = backward.join(settled[-1]).selectExpr(by, "source", "next AS code", "(1 + dependency) / paths AS pull")
+        earlier = backward.join_skewed(settled[-1])
+        pulls = earlier.selectExpr(by, "source", "next AS code", "(1 + dependency) / paths AS pull")
         pulled = level.join(pulls.groupBy(*pair).agg(F.sum("pull").alias("pull")), pair, "left")
         settled.append(written(pulled.selectExpr(*pair, "paths", "paths * coalesce(pull, 0) AS dependency")))
     return union_all(settled).groupBy(by, "code").agg(F.sum("dependency").alias("betweenness"))

@@ -1,15 +1,20 @@
 """Splitting a graph into groups of vertices: connected, strongly connected, or trading mostly together."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.edges import present
 from tradeloom.operators.graph import distinct_vertices, index_vertices, join_endpoints, vertex_degrees
+from tradeloom.operators.kernels import numbered_ends, strong_components
 from tradeloom.operators.lineage import checkpoint, converge, measured, union_all, written
 from tradeloom.operators.propagation import lowest_values
 from tradeloom.operators.skew import JoinTable, heavy_keys
 from tradeloom.operators.windows import number_rows, with_group_totals
 from tradeloom.schemas import ROUTE
+from tradeloom.session import shuffle_partitions
+
+MAX_TASK_LINKS = 200_000
 
 _VOTES_PER_CHECKPOINT = 5
 
@@ -52,45 +57,67 @@ def connected_markets(edges: DataFrame) -> DataFrame:
     return with_group_totals(members, ["market"], vertex_count=F.count("*"), edge_count=F.sum("edges")).drop("edges")
 
 
-def trading_circles(edges: DataFrame) -> DataFrame:
+def trading_circles(edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Each vertex with its `circle`, the smallest code of its strongly connected component, and its size.
 
     Every vertex learns the lowest-numbered vertex that reaches it and the lowest that it reaches. If the
-    two are the same, that vertex names its component. Otherwise only neighbours that learned the same
-    two can share its component, so all other links are dropped and the rest is searched again. Busy
-    vertices get the low numbers, which settles the large components first.
+    two are the same, that vertex names its component. Otherwise only vertices that learned the same two
+    can share its component, which cuts the graph into pieces. Pieces measured to have at most
+    `max_task_links` are finished inside tasks, and larger ones are cut again. Busy vertices get the low
+    numbers, so the large components are settled first.
     """
     routes = checkpoint(present(edges, *ROUTE).select(*ROUTE).distinct())
     busiest_first = [F.desc(F.least("buyers", "sellers")), F.xxhash64("code"), "code"]
     dictionary = number_rows(vertex_degrees(routes), busiest_first, "vertex_id").select("code", "vertex_id")
-    links, left = measured(index_vertices(routes.where("origin != destination"), dictionary).toDF(*ROUTE), links="count(*)")
+    links = checkpoint(index_vertices(routes.where("origin != destination"), dictionary).toDF(*ROUTE))
 
-    settled = [dictionary.selectExpr("vertex_id", "vertex_id AS component").limit(0)]
-    while left["links"]:
+    settled = []
+    while True:
         labels = _lowest_in_both_directions(links)
-        settled.append(labels.where("label.ancestor = label.descendant").selectExpr("code AS vertex_id", "label.ancestor AS component"))
-        undecided = labels.where("label.ancestor != label.descendant")
-        inner_links = join_endpoints(links, undecided).where("origin_label = destination_label").select(*ROUTE)
-        links, left = measured(inner_links, written, links="count(*)")
-
-    members = checkpoint(
-        dictionary.join(union_all(settled), "vertex_id", "left").selectExpr("code", "coalesce(component, vertex_id) AS component")
-    )
+        decided = F.expr("label.ancestor = label.descendant")
+        inner = join_endpoints(links, labels.where(~decided)).where("origin_label = destination_label")
+        pieces = written(inner.selectExpr(*ROUTE, "origin_label AS piece"))
+        sized = with_group_totals(pieces, ["piece"], links=F.count("*"))
+        sized, seen = measured(sized, total="count(*)", largest="max(links)")
+        settled.append(labels.where(decided).selectExpr("code AS vertex_id", "label.ancestor AS component"))
+        settled.append(_finish_in_tasks(sized.where(F.col("links") <= max_task_links), seen["total"]))
+        if (seen["largest"] or 0) <= max_task_links:
+            break
+        links = sized.where(F.col("links") > max_task_links).select(*ROUTE)
+
+    assigned = dictionary.join(union_all(settled), "vertex_id", "left")
+    members = checkpoint(assigned.selectExpr("code", "coalesce(component, vertex_id) AS component"))
     return with_group_totals(members, ["component"], circle=F.min("code"), vertex_count=F.count("*")).drop("component")
 
 
+def _finish_in_tasks(pieces: DataFrame, total_links: int) -> DataFrame:
+    """The components of small pieces. Pieces share no vertex, so a task takes many of them as one graph."""
+
+    def solve(links: pa.Table) -> pa.Table:
+        vertices, origins, destinations = numbered_ends(links)
+        components = vertices.take(strong_components(len(vertices), origins, destinations))
+        return pa.table({"vertex_id": vertices, "component": components})
+
+    batches = max(shuffle_partitions(pieces.sparkSession), total_links // MAX_TASK_LINKS)
+    batched = pieces.select(*ROUTE, F.pmod(F.xxhash64("piece"), F.lit(batches)).alias("batch"))
+    return batched.groupBy("batch").applyInArrow(solve, "vertex_id bigint, component bigint")
+
+
 def _lowest_in_both_directions(links: DataFrame) -> DataFrame:
     """For each numbered vertex, a `label` with its lowest ancestor and lowest descendant, itself included."""
     keys = ["forward", "code"]
-    both_ways = JoinTable(
-        links.selectExpr("stack(2, true, origin, destination, false, destination, origin) AS (forward, code, next)"), keys
-    )
-    lowest = lowest_values(
-        distinct_vertices(links).selectExpr("explode(array(true, false)) AS forward", "code", "code AS value"),
-        keys,
-        lambda improved: both_ways.join(improved, F.expr("value < next")).selectExpr("forward", "next AS code", "value", "hops"),
+    directions = "stack(2, true, origin, destination, false, destination, origin) AS (forward, code, next)"
+    both_ways = JoinTable(links.selectExpr(directions), keys)
+
+    def offers(improved: DataFrame) -> DataFrame:
+        return both_ways.join(improved, F.expr("value < next")).selectExpr("forward", "next AS code", "value", "hops")
+
+    own = distinct_vertices(links).selectExpr("explode(array(true, false)) AS forward", "code", "code AS value")
+    lowest = lowest_values(own, keys, offers)
+    label = F.struct(
+        F.expr("min(value) FILTER (WHERE forward) AS ancestor"),
+        F.expr("min(value) FILTER (WHERE NOT forward) AS descendant"),
     )
-    label = F.expr("struct(min(value) FILTER (WHERE forward) AS ancestor, min(value) FILTER (WHERE NOT forward) AS descendant)")
     return lowest.groupBy("code").agg(label.alias("label"))
 
 
@@ -103,7 +130,8 @@ def trade_blocs(edges: DataFrame, steps: int) -> DataFrame:
     both_ways = edges.where("origin != destination").selectExpr(
         "stack(4, origin, destination, destination, origin, origin, origin, destination, destination) AS (code, voter)"
     )
-    ballots = JoinTable(both_ways.groupBy("code", "voter").agg(F.expr("if(code = voter, 1, count(*)) AS votes")), ["code"])
+    weight = F.expr("if(code = voter, 1, count(*)) AS votes")
+    ballots = JoinTable(both_ways.groupBy("code", "voter").agg(weight), ["code"])
     labels = ballots.rows.where("code = voter").selectExpr("code", "code AS bloc")
     for step in range(1, steps + 1):
         votes = ballots.join(labels).groupBy("voter", "bloc").agg(F.sum("votes").alias("votes"))

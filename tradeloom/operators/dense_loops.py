@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import from_cents
@@ -10,11 +10,19 @@ from tradeloom.operators.graph import distinct_vertices, join_endpoints
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.price_index import edges_upto, next_price, price_pages
 from tradeloom.operators.propagation import lowest_values
-from tradeloom.operators.skew import JoinTable
+from tradeloom.operators.skew import JoinTable, heavy_keys
 from tradeloom.operators.windows import running, with_tallies
 from tradeloom.schemas import PRICE_TYPE, ROUTE
 from tradeloom.session import shuffle_partitions
 
+# Each route of a circuit, and the range of middle prices for which one of its pages answers. A row narrows
+# to the range that its three pages share, so the rows of a circuit cover each possible middle price once.
+_TRIANGLE_LEGS = (
+    ("middle", "via_1", "via_2", "entry.prices[0]", "element_at(entry.prices, -1) + 1"),
+    ("opening", "root", "via_1", "entry.prices[0]", "entry.high"),
+    ("closing", "via_2", "root", "entry.low", "least(entry.high, entry.route_top)"),
+)
+
 
 def count_round_trips(edges: DataFrame) -> DataFrame:
     """The number of two-hop loops from each `root` by way of each `partner`, and their widest spread.
@@ -23,20 +31,25 @@ def count_round_trips(edges: DataFrame) -> DataFrame:
     many outward edges were cheaper. No two edges are ever paired.
     """
     pair = ["first", "second"]
-    levels = checkpoint(
-        edges.where("price > 0 AND origin != destination")
-        .groupBy(F.least(*ROUTE).alias("first"), F.greatest(*ROUTE).alias("second"), "price")
-        .agg(F.expr("count_if(origin < destination) AS there"), F.expr("count_if(origin > destination) AS back"))
+    usable = edges.where("price > 0 AND origin != destination").withColumns(
+        {"first": F.least(*ROUTE), "second": F.greatest(*ROUTE)}
     )
-    tallied = with_tallies(levels, pair, ["price"], there_upto=running("sum", "there"), back_upto=running("sum", "back"))
-
-    def trips(root: str, partner: str, out: str, home: str) -> str:
-        return (
-            f"struct({root} AS root, {partner} AS partner, sum({home} * ({out}_upto - {out})) AS loop_count, "
-            f"CAST(max(if({home} > 0, price, NULL)) - min(if({out} > 0, price, NULL)) AS {PRICE_TYPE}) AS widest_spread)"
+    levels = usable.groupBy(*pair, "price").agg(
+        F.expr("count_if(origin < destination) AS there"), F.expr("count_if(origin > destination) AS back")
+    )
+    so_far = {"there_upto": running("sum", "there"), "back_upto": running("sum", "back")}
+    tallied = with_tallies(levels, pair, ["price"], heavy_keys(usable, pair), **so_far)
+
+    def trips(root: str, partner: str, out: str, home: str) -> Column:
+        widest = F.expr(f"max(if({home} > 0, price, NULL)) - min(if({out} > 0, price, NULL))")
+        return F.struct(
+            F.col(root).alias("root"),
+            F.col(partner).alias("partner"),
+            F.expr(f"sum({home} * ({out}_upto - {out})) AS loop_count"),
+            widest.cast(PRICE_TYPE).alias("widest_spread"),
         )
 
-    both = F.expr(f"array({trips('first', 'second', 'there', 'back')}, {trips('second', 'first', 'back', 'there')})")
+    both = F.array(trips("first", "second", "there", "back"), trips("second", "first", "back", "there"))
     return tallied.groupBy(*pair).agg(both.alias("trips")).select(F.inline("trips")).where("loop_count > 0")
 
 
@@ -51,7 +64,8 @@ def route_triangles(routes: DataFrame) -> DataFrame:
     ranked = checkpoint(join_endpoints(routes, degrees).select(*ROUTE, uphill.alias("uphill")))
     leaving = ranked.where("uphill").selectExpr("origin AS a", "destination AS b")
     arriving = ranked.where("NOT uphill").selectExpr("origin AS c", "destination AS a")
-    return leaving.join(arriving, "a").join(ranked.selectExpr("origin AS b", "destination AS c"), ["b", "c"], "left_semi")
+    across = ranked.selectExpr("origin AS b", "destination AS c")
+    return leaving.join(arriving, "a").join(across, ["b", "c"], "left_semi")
 
 
 def count_triangle_loops(edges: DataFrame) -> DataFrame:
@@ -61,27 +75,25 @@ def count_triangle_loops(edges: DataFrame) -> DataFrame:
     times the dearer edges of the last, both of which are looked up in the price index.
     """
     pages = price_pages(edges)
-    index = JoinTable(pages.select(*ROUTE, F.struct(*pages.drop(*ROUTE).columns).alias("entry")), ROUTE, presort=False)
-    circuits = (
+    index = JoinTable(pages.select(*ROUTE, F.struct(*pages.drop(*ROUTE).columns).alias("entry")), ROUTE)
+    circuits = checkpoint(
         route_triangles(index.rows.where("entry.page = 0").select(*ROUTE))
         .selectExpr("stack(3, a, b, c, b, c, a, c, a, b) AS (root, via_1, via_2)")
         .repartition(shuffle_partitions(edges.sparkSession), "root", "via_1", "via_2")
         .selectExpr("*", "0L AS low", "CAST(NULL AS bigint) AS high")
     )
-    # Each row narrows to the price range that its three pages share, so a circuit's rows tile all prices.
-    for leg, ends in {"middle": ("via_1", "via_2"), "opening": ("root", "via_1"), "closing": ("via_2", "root")}.items():
-        asking = circuits.withColumns({end: F.col(vertex) for end, vertex in zip(ROUTE, ends)})
-        circuits = (
-            index.join(asking, F.expr("greatest(low, entry.low) < least(high, entry.high)"))
-            .withColumns({"low": F.greatest("low", "entry.low"), "high": F.least("high", "entry.high")})
-            .withColumnRenamed("entry", leg)
-        )
+    crowded = index.crowded_keys(circuits.selectExpr("root AS origin", "via_1 AS destination"))
+    for leg, origin, destination, lowest, highest in _TRIANGLE_LEGS:
+        asking = circuits.withColumns({"origin": F.col(origin), "destination": F.col(destination)})
+        low, high = F.expr(f"greatest(low, {lowest})"), F.expr(f"least(high, {highest})")
+        paged = index.join(asking, low < high, crowded=crowded)
+        circuits = paged.withColumns({"low": low, "high": high}).withColumnRenamed("entry", leg)
     through_price = (
         "CAST(middle.counts[i + 1] - middle.counts[i] AS decimal(38,0))"
         f" * {edges_upto('p - 1', 'opening')} * (closing.route_edges - {edges_upto('p', 'closing')})"
     )
     per_price = f"transform(middle.prices, (p, i) -> if(p >= low AND p < high, {through_price}, 0))"
-    loops = F.expr(f"sum(aggregate({per_price}, CAST(0 AS decimal(38,0)), (total, part) -> total + part)) AS loop_count")
+    loops = F.expr(f"sum(aggregate({per_price}, CAST(0 AS decimal(38,0)), (sum, part) -> sum + part)) AS loop_count")
     return circuits.groupBy("root", "via_1", "via_2").agg(loops).where("loop_count > 0")
 
 
@@ -99,7 +111,8 @@ def rising_reach(edges: DataFrame) -> DataFrame:
         "destination != root",
         next_price("value"),
     )
-    return reached.where("tip != root").select("root", "tip", from_cents(F.col("value")).alias("lowest_price"), "min_hops")
+    lowest_price = from_cents(F.col("value")).alias("lowest_price")
+    return reached.where("tip != root").select("root", "tip", lowest_price, "min_hops")
 
 
 def loop_roots(edges: DataFrame) -> DataFrame:
@@ -123,20 +136,26 @@ def loop_roots(edges: DataFrame) -> DataFrame:
     loops = (
         reached.where("tip = root")
         .groupBy(F.col("root").alias("code"))
-        .agg(F.expr("min(min_hops) + 1 AS min_hops"), from_cents(F.expr("max(-value - opening)")).alias("widest_spread"))
+        .agg(
+            F.expr("min(min_hops) + 1 AS min_hops"),
+            from_cents(F.expr("max(-value - opening)")).alias("widest_spread"),
+        )
     )
     return distinct_vertices(edges).join(loops, "code", "left")
 
 
 def _pages_by_tip(edges: DataFrame) -> JoinTable:
-    return JoinTable(price_pages(edges).drop("counts").withColumnRenamed("origin", "tip"), ["tip"], presort=False)
+    return JoinTable(price_pages(edges).drop("counts").withColumnRenamed("origin", "tip"), ["tip"])
 
 
-def _cheapest_arrivals(start: DataFrame, search: Sequence[str], pages: JoinTable, allowed: str, offer: str) -> DataFrame:
+def _cheapest_arrivals(
+    start: DataFrame, search: Sequence[str], pages: JoinTable, allowed: str, offer: str
+) -> DataFrame:
     """Spread arrival prices from `start` along all `allowed` routes that have a dearer edge."""
     fitting_page = F.expr(f"low <= value AND value < least(high, route_top) AND {allowed}")
 
     def offers(improved: DataFrame) -> DataFrame:
-        return pages.join(improved, fitting_page).selectExpr(*search, "destination AS tip", f"{offer} AS value", "hops")
+        onward = pages.join_skewed(improved, fitting_page)
+        return onward.selectExpr(*search, "destination AS tip", f"{offer} AS value", "hops")
 
     return lowest_values(start, [*search, "tip"], offers)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.trades import both_ends
 from tradeloom.operators.skew import HeavyKeys, heavy_keys, lookup
 from tradeloom.operators.windows import number_rows
 from tradeloom.schemas import ROUTE
@@ -73,9 +74,7 @@ def triplets(edges: DataFrame, vertices: DataFrame, default: object = None) -> D
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """For each vertex, its edges and its distinct partners other than itself, in both directions."""
     routes = edges.groupBy(*ROUTE).agg(F.count("*").alias("edges"))
-    ends = routes.selectExpr(
-        "edges", "origin != destination AS partner", "stack(2, origin, true, destination, false) AS (code, sells)"
-    )
+    ends = routes.select("edges", F.expr("origin != destination AS partner"), both_ends("code"))
     return (
         ends.where("code IS NOT NULL")
         .groupBy("code")

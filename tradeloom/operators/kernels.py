@@ -1,6 +1,7 @@
 """NumPy routines that run inside tasks, on graphs whose size the calling operator has checked."""
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,28 @@ def numbered_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, origins, destinations
 
 
+def strong_components(size: int, origins: np.ndarray, destinations: np.ndarray) -> np.ndarray:
+    """For every vertex, one member of its strongly connected component, by Kosaraju's two searches."""
+
+    def search(starts: Iterable[int], tails: np.ndarray, heads: np.ndarray) -> tuple[list[int], list[int]]:
+        unexplored: list[list[int]] = [[] for _ in range(size)]
+        for tail, head in zip(tails.tolist(), heads.tolist()):
+            unexplored[tail].append(head)
+        found_from, finished = [-1] * size, []
+        for start in starts:
+            trail = [start] if found_from[start] < 0 else []
+            while trail:
+                found_from[trail[-1]] = start
+                if not unexplored[trail[-1]]:
+                    finished.append(trail.pop())
+                elif found_from[head := unexplored[trail[-1]].pop()] < 0:
+                    trail.append(head)
+        return found_from, finished
+
+    _, finished = search(range(size), origins, destinations)
+    return np.array(search(reversed(finished), destinations, origins)[0])
+
+
 def matrix_betweenness(size: int, origins: np.ndarray, destinations: np.ndarray) -> np.ndarray:
     """The betweenness of every vertex. Row s of each matrix belongs to the search from source s."""
     linked = np.zeros((size, size))

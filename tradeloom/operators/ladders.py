@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import amount, from_cents, to_cents
 from tradeloom.operators.edges import complete_edges, present
+from tradeloom.operators.skew import heavy_keys
 from tradeloom.operators.windows import ROW_NUMBER, overall, running, top_per_group, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -75,6 +76,7 @@ def ladder_depth(edges: DataFrame) -> DataFrame:
         levels,
         ROUTE,
         [F.desc("price")],
+        heavy_keys(edges, ROUTE),
         depth_quantity=running("sum", "level_quantity"),
         route_quantity=overall("sum", "level_quantity"),
     )
@@ -90,7 +92,7 @@ def ladder_fill(edges: DataFrame, lot: int) -> DataFrame:
         .agg(F.expr(f"sum(least(quantity, {lot})) AS offered"))
     )
     taken = (
-        with_tallies(levels, ROUTE, [F.desc("price")], depth=running("sum", "offered"))
+        with_tallies(levels, ROUTE, [F.desc("price")], heavy_keys(edges, ROUTE), depth=running("sum", "offered"))
         .withColumn("taken", F.expr(f"least(offered, {lot} - (depth - offered))"))
         .where("taken > 0")
     )
@@ -107,7 +109,8 @@ def ladder_quantiles(edges: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     The sketch holds whole cents, so every quantile is a price that occurs on the route.
     """
     sketch = F.kll_sketch_agg_bigint(to_cents(F.col("price")), _QUANTILE_SKETCH_SIZE)
-    routes = present(edges, *ROUTE, "price").groupBy(*ROUTE).agg(F.count("*").alias("edge_count"), sketch.alias("sketch"))
+    priced = present(edges, *ROUTE, "price")
+    routes = priced.groupBy(*ROUTE).agg(F.count("*").alias("edge_count"), sketch.alias("sketch"))
     prices = {name: from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))) for name, q in quantiles.items()}
     return routes.withColumns(prices).drop("sketch")
 

@@ -37,7 +37,8 @@ def loops_by_vertex(loops: DataFrame, vertices: DataFrame) -> DataFrame:
     """
     rooted = loops.groupBy(F.col("root").alias("code")).agg(F.sort_array(F.collect_list(loop_line())).alias("loops"))
     lines = F.coalesce("loops", F.array().cast("array<string>"))
-    return vertices.join(rooted, "code", "left").select("code", F.size(lines).cast("bigint").alias("loop_count"), lines.alias("loops"))
+    count = F.size(lines).cast("bigint")
+    return vertices.join(rooted, "code", "left").select("code", count.alias("loop_count"), lines.alias("loops"))
 
 
 def loop_pages(loops: DataFrame, page_size: int) -> DataFrame:

@@ -39,7 +39,8 @@ def allocate_quantities(loops: DataFrame) -> DataFrame:
         return queued.withColumn("lot", lot).select(*state.columns)
 
     served = union_all(state.where("lot > 0") for state in iterate(claims, serve, "lot = 0"))
-    return served.select("edge_ids", "root", "spread", "lot").distinct().withColumn("gain", amount(F.expr("lot * spread")))
+    lots = served.select("edge_ids", "root", "spread", "lot").distinct()
+    return lots.withColumn("gain", amount(F.expr("lot * spread")))
 
 
 def breaking_edges(loops: DataFrame) -> DataFrame:
@@ -50,14 +51,16 @@ def breaking_edges(loops: DataFrame) -> DataFrame:
     picked; no later pick can lie on that loop, so the edge stays necessary. The least popular edge with
     a vote is always such an edge, so every step makes progress.
     """
-    candidates = checkpoint(loops.select(edge_ids(), F.explode("steps.edge_id").alias("edge_id"), F.lit(False).alias("picked")))
+    members = loops.select(edge_ids(), F.explode("steps.edge_id").alias("edge_id"))
+    candidates = checkpoint(members.withColumn("picked", F.lit(False)))
     heavy = heavy_keys(candidates, ["edge_id"])
     loop = Window.partitionBy("edge_ids")
 
     def vote(state: DataFrame) -> DataFrame:
         unbroken = state.withColumn("broken", F.bool_or("picked").over(loop)).where("NOT broken").drop("picked")
         counted = with_group_totals(unbroken, ["edge_id"], heavy, loops=F.count("*"))
-        ballots = counted.withColumn("choice", F.row_number().over(loop.orderBy(F.desc("loops"), F.xxhash64("edge_id"))))
+        preference = loop.orderBy(F.desc("loops"), F.xxhash64("edge_id"), "edge_id")
+        ballots = counted.withColumn("choice", F.row_number().over(preference))
         standing = with_group_totals(ballots, ["edge_id"], heavy, best_choice=F.min("choice")).where("best_choice = 1")
         rivals = standing.withColumn("alone", F.count("*").over(loop) == 1)
         return with_group_totals(rivals, ["edge_id"], heavy, picked=F.bool_or("alone")).select(*state.columns)

@@ -1,6 +1,9 @@
-"""Unbiased estimates of loop counts that are too large to count. The same input and seed give the same result."""
+"""Unbiased estimates of loop counts that are too large to count. The same input and seed give the same result.
+
+A loop uses each route at most once. So if each route's edges are replaced, independently, by a weighted
+sample, the weighted loops of the samples add up to the true number on average.
+"""
 
-import logging
 import math
 
 import numpy as np
@@ -8,151 +11,145 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.digests import draw_fraction
 from tradeloom.operators.graph import distinct_vertices
 from tradeloom.operators.kernels import numbered_ends, sweep_loop_counts
 from tradeloom.operators.lineage import checkpoint, measured, union_all
-from tradeloom.operators.price_index import edges_upto, entries_upto, price_levels, price_pages
+from tradeloom.operators.price_index import entries_upto, price_levels, price_pages
 from tradeloom.operators.skew import JoinTable
-from tradeloom.operators.windows import with_group_totals
 from tradeloom.schemas import ROUTE
 from tradeloom.session import shuffle_partitions
 
+ITINERARY_BUDGET = 2_000_000
 MAX_SWEEP_VERTICES = 2048
+SWEEP_EDGES = 150_000
 
-_PATH_BUDGETS = (40_000, 320_000, 2_560_000)
-_STANDARD_ERRORS = 3
-_LOOPS_ALWAYS_TOLERATED = 1000
-_SWEEP_EDGES = 150_000
+# The errors of different routes cancel out, so the strata per route fall with the root of their number.
+_STRATA_SCALE, _MIN_STRATA, _MAX_STRATA = 1200, 24, 255
 _SWEEP_STATE_BYTES = 128 * 2**20
+_MIN_SWEEP_TASKS = 8
 # Widths of a price band, in doublings of the price. The last one spans every price.
 _BAND_WIDTHS = (1, 2, 4, 8, 64)
 
-_log = logging.getLogger(__name__)
-
 
-def estimate_short_loops(edges: DataFrame, max_hops: int, seed: int, tolerance: float = 0.1) -> DataFrame:
-    """For each number of `hops` from 2 to `max_hops`, a `loop_estimate` and a bound on its `standard_error`.
+def estimate_short_loops(edges: DataFrame, max_hops: int, seed: int, budget: int = ITINERARY_BUDGET) -> DataFrame:
+    """A `loop_estimate` for each number of `hops` from 2 to `max_hops`; exact if all routes are thin.
 
-    The search runs on a weighted sample of the open paths of each length, and counts the edges that
-    close each of them exactly. If the error may be above `tolerance`, it is repeated with more paths.
+    The search follows itineraries, which are sequences of vertices, and not single paths. An itinerary
+    carries the sampled prices at which it can arrive and how many paths arrive at or below each. Only if
+    one length has more than `budget` itineraries are they sampled as well.
     """
-    pages = JoinTable(price_pages(edges).withColumnRenamed("origin", "tip"), ["tip"], presort=False)
-    lengths = edges.sparkSession.range(2, max_hops + 1, numPartitions=1).selectExpr("int(id) AS hops")
-    allowed = f"greatest({tolerance} * loop_estimate, {_LOOPS_ALWAYS_TOLERATED})"
-    for budget in _PATH_BUDGETS:
-        # Paths with the same first edge rise and fall together, so such a family is one observation.
-        families = _sampled_closings(pages, max_hops, budget, seed).groupBy("hops", "family")
-        totals = (
-            families.agg(F.expr("sum(weight * choices) AS loops"), F.expr("sum((weight - 1) * choices) AS unseen"))
-            .groupBy("hops")
-            .agg(F.expr("sum(loops) AS loop_estimate"), F.expr("sqrt(sum(loops * unseen)) AS standard_error"))
+    routes = JoinTable(_route_samples(edges, seed), ["tip"])
+    dearest_in = routes.rows.groupBy(F.col("destination").alias("tip")).agg(F.max("top").alias("dearest_in"))
+    itineraries = dearest_in.selectExpr("*", "array(tip) AS visited", "array(0L) AS arrivals", "array(0D, 1D) AS paths")
+
+    home = F.expr("destination = visited[0]")
+    cheaper = entries_upto("arrivals", "price - 1", _MAX_STRATA)
+    flows = f"zip_with(prices, weights, (price, weight) -> weight * paths[{cheaper}])"
+    found = [edges.sparkSession.range(2, max_hops + 1, numPartitions=1).selectExpr("int(id) AS hops", "0D AS loops")]
+    for hops in range(2, max_hops + 1):
+        onward = F.expr("top > arrivals[0] AND prices[0] < dearest_in AND NOT array_contains(visited, destination)")
+        longer = _within_budget(routes.join_skewed(itineraries, onward), budget, seed)
+        itineraries = checkpoint(
+            longer.repartition(shuffle_partitions(edges.sparkSession), "visited", "destination").selectExpr(
+                "destination AS tip",
+                "dearest_in",
+                "array_append(visited, destination) AS visited",
+                "filter(prices, price -> price > arrivals[0]) AS arrivals",
+                f"aggregate(filter({flows}, flow -> flow > 0), array(0D), "
+                "(sums, flow) -> array_append(sums, element_at(sums, -1) + flow / chance)) AS paths",
+            )
         )
-        estimates, seen = measured(
-            lengths.join(totals, "hops", "left").fillna(0.0),
-            loose=f"count_if({_STANDARD_ERRORS} * standard_error > {allowed})",
-        )
-        if not seen["loose"]:
-            return estimates
-    _log.warning("With %d paths per hop, some estimates may still be off by more than %s.", budget, tolerance)
-    return estimates
-
-
-def _sampled_closings(pages: JoinTable, max_hops: int, budget: int, seed: int) -> DataFrame:
-    """Sampled paths that can close, each with its `weight` and its number of closing edges in `choices`."""
-    paths = (
-        pages.rows.groupBy(F.col("destination").alias("tip"))
-        .agg(F.max("route_top").alias("dearest_in"))
-        .selectExpr("*", "array(tip) AS visited", "0L AS cents", "1D AS weight", f"xxhash64({seed}L, tip) AS path")
-        .withColumn("family", F.lit(None).cast("bigint"))
-    )
-    home = "destination = visited[0]"
-    closings = []
-    for hop in range(1, max_hops + 1):
-        useful = home if hop == max_hops else f"({home} OR NOT array_contains(visited, destination))"
-        upto = f"if({home} OR element_at(prices, -1) < dearest_in, element_at(counts, -1), {edges_upto('dearest_in - 1')})"
-        options, seen = measured(
-            pages.join(paths, F.expr(f"cents < element_at(prices, -1) AND {useful}"))
-            .selectExpr(*paths.columns, "destination", "page", f"{edges_upto('cents')} AS passed", f"{upto} AS upto")
-            .selectExpr("*", "upto - passed AS choices", "xxhash64(visited, destination) AS itinerary"),
-            longer=f"sum(if({home}, 0, weight * choices))",
-            itineraries="approx_count_distinct(itinerary)",
-        )
-        closings.append(options.where(home).selectExpr("size(visited) AS hops", "family", "weight", "choices"))
-        if not seen["longer"]:
-            break
-        paths = _draw_paths(options.where(f"NOT {home} AND choices > 0"), pages, budget, **seen)
-    return union_all(closings)
+        closing = routes.join_skewed(itineraries, home & F.expr("top > arrivals[0]"))
+        loops = f"aggregate({flows}, 0D, (sum, flow) -> sum + flow)"
+        found.append(closing.selectExpr(f"{hops} AS hops", f"{loops} AS loops"))
+
+    # The last digits of a sum of doubles depend on the order of the tasks.
+    return union_all(found).groupBy("hops").agg(F.expr("double(format_string('%.9e', sum(loops))) AS loop_estimate"))
 
 
-def _draw_paths(options: DataFrame, pages: JoinTable, budget: int, longer: float, itineraries: int) -> DataFrame:
-    """About `budget` of the `longer` paths that `options` offer: every `stride`-th edge from a random start.
+def _route_samples(edges: DataFrame, seed: int) -> DataFrame:
+    """Per route, the ascending `prices` of one random edge from each stratum of its ladder, and the strata's sizes.
 
-    Half of the budget follows the number of paths. The other half is shared evenly among the sequences
-    of vertices, so that loops over thin routes are not drowned out.
+    Strata narrow toward both ends of a ladder, where a few edges can decide whether two routes overlap.
     """
-    share = f"{budget / 2}D * (paths / {longer}D + {1 / max(itineraries, 1)}D)"
-    drawn = (
-        with_group_totals(options, ["itinerary"], paths=F.sum(F.expr("weight * choices")))
-        .withColumn("stride", F.expr(f"greatest(1L, floor(paths / ({share}) / weight))"))
-        .withColumn("start", F.expr("pmod(xxhash64(path, destination, page), stride)"))
-        .where("start < choices")
-        .selectExpr("* EXCEPT (destination, page)", "destination AS next_tip", "page AS next_page")
+    pages, seen = measured(price_pages(edges), routes="greatest(count_if(page = 0), 1)")
+    strata = min(max(int(_STRATA_SCALE / math.sqrt(seen["routes"])), _MIN_STRATA), _MAX_STRATA)
+
+    def border(stratum: str) -> str:
+        spaced = f"bigint(rint(route_edges * (1 - cos(pi() * ({stratum}) / {strata})) / 2))"
+        return f"if(route_edges <= {strata}, least({stratum}, route_edges), {spaced})"
+
+    picks = (
+        pages.selectExpr("*", f"explode(sequence(0, {strata - 1})) AS stratum")
+        .selectExpr("*", f"{border('stratum')} AS first", f"{border('stratum + 1')} - {border('stratum')} AS weight")
+        .withColumn("pick", F.col("first") + F.ceil(F.col("weight") * draw_fraction(seed, *ROUTE, "stratum")) - 1)
+        .where("weight > 0 AND pick >= counts[0] AND pick < element_at(counts, -1)")
+        .selectExpr(*ROUTE, f"struct(prices[{entries_upto('counts', 'pick')} - 1] AS price, weight) AS edge")
     )
-    picks = pages.join(drawn, F.expr("destination = next_tip AND page = next_page")).selectExpr(
-        "*", "explode(sequence(passed + start, upto - 1, stride)) AS pick"
+    samples = picks.groupBy(*ROUTE).agg(F.sort_array(F.collect_list("edge")).alias("sample"))
+    return samples.selectExpr(
+        "origin AS tip",
+        "destination",
+        "sample.price AS prices",
+        "sample.weight AS weights",
+        "array_max(sample.price) AS top",
     )
-    name = "xxhash64(path, pick, destination)"
-    return picks.selectExpr(
-        "destination AS tip",
-        "dearest_in",
-        "array_append(visited, destination) AS visited",
-        f"prices[{entries_upto('counts', 'pick')} - 1] AS cents",
-        "weight * stride AS weight",
-        f"{name} AS path",
-        f"coalesce(family, {name}) AS family",
-    ).repartition(shuffle_partitions(options.sparkSession), "path")
+
+
+def _within_budget(itineraries: DataFrame, budget: int, seed: int) -> DataFrame:
+    """All rows, or about `budget` of them, each with the `chance` that it had: half by its size, half evenly."""
+    size = F.expr("element_at(paths, -1) * array_max(weights)")
+    count, total = itineraries.select(F.count("*"), F.sum(size)).first()
+    if count <= budget:
+        return itineraries.withColumn("chance", F.lit(1.0))
+    chance = F.least(F.lit(1.0), budget / 2 * (size / total + 1 / count))
+    return itineraries.withColumn("chance", chance).where(draw_fraction(seed, "visited", "destination") <= chance)
 
 
 def estimate_all_loops(edges: DataFrame, seed: int, trials: int = 4) -> DataFrame:
     """For each `root` of a graph with few vertices, such as countries, an estimate of its loops of any length.
 
-    The edges are first reduced to one per route and price band, drawn at random and weighted by the
-    band's count, so the result no longer grows with the table. Tasks then sweep it for their share of
-    the roots, `trials` times each. The counts are astronomical and good to about an order of magnitude:
-    compare them by `log10_loops`, which is null where no loop was found.
+    Each trial reduces the edges to one per route and price band, drawn at random and weighted by the
+    band's count, so its graph no longer grows with the table. Tasks sweep that graph for their share of
+    the roots, and the trials are averaged. The counts are astronomical and good to about an order of
+    magnitude: compare them by `log10_loops`, which is null where no loop was found.
     """
     levels = checkpoint(price_levels(edges))
     vertices = distinct_vertices(levels).count()
     if vertices > MAX_SWEEP_VERTICES:
         raise ValueError(f"{vertices} vertices are more than {MAX_SWEEP_VERTICES}; use estimate_short_loops.")
-    state_bytes = trials * vertices**3 / 8
-    batches = max(8, math.ceil(state_bytes / _SWEEP_STATE_BYTES))
+    shares = max(_MIN_SWEEP_TASKS // trials, math.ceil(vertices**3 / 8 / _SWEEP_STATE_BYTES), 1)
 
     def sweep(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        batch = key[0].as_py()
+        task = key[0].as_py()
         graph = graph.sort_by([(name, "ascending") for name in ("cents", "origin", "destination")])
         codes, origins, destinations = numbered_ends(graph)
-        roots = np.arange(batch, len(codes), batches)
+        roots = np.arange(task % shares, len(codes), shares)
         prices, weights = graph["cents"].to_numpy(), graph["edges"].to_numpy()
-        random = np.random.default_rng([seed, batch])
-        logs = sweep_loop_counts(len(codes), origins, destinations, prices, weights, roots.repeat(trials), random)
-        mean = np.logaddexp.reduce(logs.reshape(-1, trials), axis=1) - np.log(trials)
-        return pa.table({"root": codes.take(roots), "log10_loops": pa.array(mean / np.log(10), mask=np.isinf(mean))})
-
-    copies = _band_representatives(levels, seed).withColumn("batch", F.expr(f"explode(sequence(0, {batches - 1}))"))
-    estimates = copies.repartitionById(batches, "batch").groupBy("batch").applyInArrow(sweep, "root string, log10_loops double")
-    return estimates.selectExpr("root", "coalesce(pow(10, log10_loops), 0) AS loop_estimate", "log10_loops")
-
-
-def _band_representatives(levels: DataFrame, seed: int) -> DataFrame:
-    """The price levels themselves if they are few, else one per route and the narrowest price band that fits."""
-
-    def band(width: int) -> Column:
-        return F.floor(F.log2("cents") / width)
-
-    bands = [F.col("cents"), *map(band, _BAND_WIDTHS)]
-    sizes = levels.select(*(F.approx_count_distinct(F.xxhash64(*ROUTE, each)) for each in bands)).first()
-    chosen = next((each for each, size in zip(bands, sizes) if size <= _SWEEP_EDGES), bands[-1])
+        random = np.random.default_rng([seed, task])
+        logs = sweep_loop_counts(len(codes), origins, destinations, prices, weights, roots, random)
+        return pa.table({"root": codes.take(roots), "log10_loops": pa.array(logs / np.log(10), mask=np.isinf(logs))})
+
+    tasks = F.expr(f"explode(sequence(trial * {shares}, (trial + 1) * {shares} - 1))")
+    graphs = _band_representatives(levels, seed, trials).withColumn("task", tasks)
+    per_task = graphs.repartitionById(trials * shares, "task").groupBy("task")
+    swept = per_task.applyInArrow(sweep, "root string, log10_loops double")
+
+    # The counts can overflow a double, so they are averaged relative to the largest.
+    logs = swept.groupBy("root").agg(F.sort_array(F.collect_list("log10_loops")).alias("logs"))
+    relative = "aggregate(logs, 0D, (sum, log) -> sum + pow(10, log - array_max(logs)))"
+    means = logs.selectExpr("root", f"array_max(logs) + log10({relative} / {trials}) AS log10_loops")
+    return means.selectExpr("root", "coalesce(pow(10, log10_loops), 0) AS loop_estimate", "log10_loops")
+
+
+def _band_representatives(levels: DataFrame, seed: int, trials: int) -> DataFrame:
+    """Per `trial`, the price levels if they are few, else one per route and the narrowest price band that fits."""
+    bands = [F.col("cents"), *(F.floor(F.log2("cents") / width) for width in _BAND_WIDTHS)]
+    sizes = levels.select(*(F.approx_count_distinct(F.xxhash64(*ROUTE, band)) for band in bands)).first()
+    chosen = next((band for band, size in zip(bands, sizes) if size <= SWEEP_EDGES), bands[-1])
     # The level with the smallest exponential draw of rate `edges` wins in proportion to its edges.
-    race = F.expr(f"-ln((pmod(xxhash64({seed}L, origin, destination, cents), {2**52}L) + 1) / {2**52}D) / edges")
-    return levels.groupBy(*ROUTE, chosen.alias("band")).agg(F.min_by("cents", race).alias("cents"), F.sum("edges").alias("edges"))
+    race = -F.log(draw_fraction(seed, "trial", *ROUTE, "cents")) / F.col("edges")
+    repeated = levels.withColumn("trial", F.expr(f"explode(sequence(0, {trials - 1}))"))
+    cells = repeated.groupBy("trial", *ROUTE, chosen.alias("band"))
+    return cells.agg(F.min_by("cents", race).alias("cents"), F.sum("edges").alias("edges"))

@@ -29,9 +29,14 @@ from tradeloom.sources.saved_table import SavedTable
 
 StepRule = Callable[[Column, Column], Column]
 
-HOPS_PER_STAGE = 4
+CHAINED_HOPS = 4
 NARROW_BELOW_NEW_SHARE = 0.02
 
+# After this edge a path can still go on and come home; `dearest_in` is that of its root.
+_CAN_GO_ON = "edge_onward > 0 AND step.price < dearest_in"
+# This edge can come after another, and then lead on or close a loop.
+_CAN_FOLLOW = "cheapest_in < step.price AND (edge_onward > 0 OR cheapest_out < step.price)"
+
 _log = logging.getLogger(__name__)
 
 
@@ -53,7 +58,7 @@ def find_loops(
 
     All open paths grow by one join per hop until none is left. A path is given up only when it cannot
     close: nothing dearer leaves its tip, or nothing dearer enters its root. Paths are saved after every
-    few hops, so the loss of an executor costs one such stage at most.
+    hop, or every few while the edges fit a broadcast, so a lost executor costs one such stage at most.
 
     Args:
         edges: Rows with `origin`, `destination` and a `price` per unit.
@@ -65,18 +70,19 @@ def find_loops(
         progress_dir: Save the stages here. The same search on the same edges resumes after the last one.
     """
     ranked, seen = measured(
-        rank_edges(edges.where("origin != destination"), by, carry),
-        paths="count_if(edge_onward > 0 AND step.price < dearest_in)",
+        rank_edges(edges.where("origin != destination"), by, carry).where(f"({_CAN_GO_ON}) OR ({_CAN_FOLLOW})"),
+        paths=f"count_if({_CAN_GO_ON})",
         repeated="count_if(edge_copies > 1)",
         checksum=f"bit_xor(xxhash64({', '.join([*by, 'destination', 'step', 'edge_copies'])}))",
     )
-    following = following_edges(ranked.where("edge_onward > 0 OR cheapest_out < step.price"), by)
-    frontier = seed_paths(ranked, [*by, "dearest_in"]).where("onward > 0 AND last_price < dearest_in")
+    following = following_edges(ranked.where(_CAN_FOLLOW), by)
+    frontier = seed_paths(ranked.where(_CAN_GO_ON), [*by, "dearest_in"])
     allowed = F.expr("step.price > last_price")
     if rule:
         frontier = frontier.where(rule(F.slice("steps", 1, 0), F.element_at("steps", 1)))
         allowed &= rule(F.col("steps"), F.col("step"))
-    search = hashlib.sha256(repr((seen["checksum"], by, carry, max_hops, allowed)).encode()).hexdigest()[:16]
+    stages = _Stages(frontier, progress_dir, search=(seen["checksum"], *by, *carry, max_hops, allowed))
+    hops_per_stage = CHAINED_HOPS if following.is_broadcast and max_paths is None else 1
 
     found = [frontier.limit(0)]
     hops, alive = 1, seen["paths"]
@@ -84,11 +90,11 @@ def find_loops(
     while alive and hops < last_hop:
         if max_paths is not None and alive > max_paths:
             raise PathBudgetExceeded(f"{alive} open paths of {hops} hops are more than the budget of {max_paths}.")
-        goal = min(last_hop, hops + (HOPS_PER_STAGE if max_paths is None else 1))
-        paths = spread_paths(frontier, alive)
+        goal = stages.saved_goal(hops) or min(last_hop, hops + hops_per_stage)
+        paths = spread_paths(frontier, alive, following)
         for hop in range(hops + 1, goal + 1):
             paths = _advance(paths, following, allowed, must_close=hop == last_hop)
-        stage, alive = _save_stage(paths, progress_dir, f"{search}-hops-{hops + 1}-to-{goal}")
+        stage, alive = stages.save(paths, hops, goal)
         found.append(closed_paths(stage))
         frontier, hops = stage.where("tip != root"), goal
         _log.info("%d open paths are left after %d hops.", alive, hops)
@@ -126,21 +132,37 @@ def _advance(paths: DataFrame, edges: JoinTable, allowed: Column, must_close: bo
     asking = paths.withColumn("band", F.explode(F.when(F.expr("tip = root"), no_band).otherwise(onward_bands())))
     useful = F.expr("destination = root")
     if not must_close:
-        useful |= F.expr("edge_onward > 0 AND step.price < dearest_in AND NOT array_contains(steps.origin, destination)")
+        useful |= F.expr(f"{_CAN_GO_ON} AND NOT array_contains(steps.origin, destination)")
     changes = after_step()
     columns = (
         f"if(destination IS NULL, {name}, {changes[name]}) AS {name}" if name in changes else name
         for name in paths.columns
     )
-    return edges.join(asking, allowed & useful, "left").where("tip = root OR destination IS NOT NULL").selectExpr(*columns)
-
-
-def _save_stage(paths: DataFrame, progress_dir: str | None, label: str) -> tuple[DataFrame, int]:
-    """Save `paths`, unless an earlier run has done so, and count the open ones."""
-    if progress_dir is None:
-        stage, seen = measured(paths, alive="count_if(tip != root)")
-        return stage, seen["alive"]
-    progress = SavedTable(paths.sparkSession, progress_dir, paths.schema)
-    progress.append(paths, label)
-    stage = progress.read_labelled(label)
-    return stage, stage.where("tip != root").count()
+    joined = edges.join_skewed(asking, allowed & useful, "left")
+    return joined.where("tip = root OR destination IS NOT NULL").selectExpr(*columns)
+
+
+class _Stages:
+    """Where a search saves its paths: in checkpoints, or in a folder from which a later run can resume."""
+
+    def __init__(self, paths: DataFrame, progress_dir: str | None, search: object):
+        self._table = SavedTable(paths.sparkSession, progress_dir, paths.schema) if progress_dir else None
+        self._search = hashlib.sha256(repr(search).encode()).hexdigest()[:16]
+
+    def saved_goal(self, hops: int) -> int | None:
+        """The length to which an earlier run has taken the paths of `hops` edges, if one has."""
+        start = self._label(hops, "")
+        labels = self._table.labels() if self._table else []
+        return next((int(label.removeprefix(start)) for label in labels if label.startswith(start)), None)
+
+    def save(self, paths: DataFrame, hops: int, goal: int) -> tuple[DataFrame, int]:
+        """Save the stage from `hops` to `goal`, unless an earlier run has done so, and count its open paths."""
+        if self._table is None:
+            stage, seen = measured(paths, alive="count_if(tip != root)")
+            return stage, seen["alive"]
+        self._table.append(paths, self._label(hops, goal))
+        stage = self._table.read_labelled(self._label(hops, goal))
+        return stage, stage.where("tip != root").count()
+
+    def _label(self, hops: int, goal: int | str) -> str:
+        return f"{self._search}-hops-{hops + 1}-to-{goal}"

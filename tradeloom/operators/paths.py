@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.trades import both_ends
 from tradeloom.operators.edges import present
 from tradeloom.operators.lineage import checkpoint, measured, union_all
-from tradeloom.operators.skew import JoinTable
+from tradeloom.operators.skew import HeavyKeys, JoinTable, heavy_keys, is_heavy
 from tradeloom.operators.windows import overall, running, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -38,14 +39,22 @@ def rank_edges(edges: DataFrame, by: Sequence[str] = (), carry: Sequence[str] =
     The same pass finds `cheapest_in` and `dearest_in`, the extreme prices into the origin, and
     `cheapest_out`, the lowest price out of the destination.
     """
+    heavy = heavy_keys(edges, *([by] if by else []), *([*by, end] for end in ROUTE))
+    if not by:
+        return _rank(edges, by, carry, heavy)
+    # A small graph that lies in one partition is ranked there, without any further shuffle.
+    small_graphs = _rank(edges.where(~is_heavy(by, heavy)).repartition(*by), by, carry, [])
+    return small_graphs.union(_rank(edges.where(is_heavy(by, heavy)), by, carry, heavy)) if heavy else small_graphs
+
+
+def _rank(edges: DataFrame, by: Sequence[str], carry: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     usable = present(edges, *by, *ROUTE).where("price > 0")
-    ends = usable.select(*by, "destination", F.struct("origin", "price", *carry).alias("step")).selectExpr(
-        "*", "stack(2, step.origin, true, destination, false) AS (vertex, sells)"
-    )
+    ends = usable.select(*by, "destination", F.struct("origin", "price", *carry).alias("step"), both_ends("vertex"))
     tallied = with_tallies(
         ends,
         [*by, "vertex"],
         [F.desc("step.price"), "sells"],
+        heavy,
         sales=running("sum", "int(sells)"),
         cheapest_in=overall("min", "if(sells, NULL, step.price)"),
         dearest_in=overall("max", "if(sells, NULL, step.price)"),
@@ -80,7 +89,7 @@ def following_edges(ranked: DataFrame, by: Sequence[str] = ()) -> JoinTable:
     table = ranked.where("cheapest_in < step.price").selectExpr(
         *by, "step.origin AS tip", "band", "destination", "step", "edge_copies", "edge_onward"
     )
-    return JoinTable(table, [*by, "tip", "band"], presort=False)
+    return JoinTable(table, [*by, "tip", "band"])
 
 
 def onward_bands() -> Column:
@@ -104,9 +113,8 @@ def extend_paths(paths: DataFrame, edges: JoinTable) -> DataFrame:
     """Every path made one hop longer by each of `following_edges` that leaves its tip at a higher price."""
     asking = paths.where("onward > 0").withColumn("band", F.explode(onward_bands()))
     changes = after_step()
-    return edges.join(asking, F.expr("step.price > last_price")).selectExpr(
-        *(f"{changes.get(name, name)} AS {name}" for name in paths.columns)
-    )
+    longer = edges.join_skewed(asking, F.expr("step.price > last_price"))
+    return longer.selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in paths.columns))
 
 
 def is_closed() -> Column:
@@ -129,8 +137,13 @@ def open_paths(paths: DataFrame) -> DataFrame:
     return paths.where(is_open())
 
 
-def spread_paths(paths: DataFrame, count: int) -> DataFrame:
-    """Deal about `count` paths out evenly, so that the many offspring of one path do not stay in one task."""
+def spread_paths(paths: DataFrame, count: int, edges: JoinTable) -> DataFrame:
+    """Deal about `count` paths out evenly before they meet broadcast `edges`.
+
+    Such a join moves no path, so the many offspring of one path would otherwise stay in one task.
+    """
+    if not edges.is_broadcast:
+        return paths
     cores = paths.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, count // _MIN_PATHS_PER_TASK), count // _MAX_PATHS_PER_TASK)
     return paths.repartition(tasks, "steps", "tip")
@@ -148,7 +161,7 @@ def rising_chains(edges: DataFrame, max_hops: int, by: Sequence[str] = (), carry
         frontier, seen = measured(open_paths(levels[-1]).where("onward > 0"), paths="count(*)")
         if not seen["paths"]:
             break
-        levels.append(extend_paths(spread_paths(frontier, seen["paths"]), following))
+        levels.append(extend_paths(spread_paths(frontier, seen["paths"], following), following))
     state = F.when(is_closed(), "closed").when(is_open(), "open").otherwise("revisit")
     return union_all(levels).withColumn("state", state)
 
@@ -159,7 +172,7 @@ def search_profile(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     following = following_edges(ranked, by)
     levels = [seed_paths(ranked, by)]
     while seen["paths"]:
-        frontier = spread_paths(levels[-1].where("tip != root AND onward > 0"), seen["paths"])
+        frontier = spread_paths(levels[-1].where("tip != root AND onward > 0"), seen["paths"], following)
         longer = extend_paths(frontier, following).where(is_closed() | is_open())
         level, seen = measured(longer, paths="count_if(tip != root AND onward > 0)")
         levels.append(level)

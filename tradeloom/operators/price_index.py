@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import to_cents
-from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.skew import heavy_keys
 from tradeloom.operators.windows import ROW_NUMBER, running, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -33,7 +33,9 @@ def price_levels(edges: DataFrame) -> DataFrame:
 
 def price_pages(edges: DataFrame) -> DataFrame:
     """The pages of all routes."""
-    placed = with_tallies(checkpoint(price_levels(edges)), ROUTE, ["cents"], place=ROW_NUMBER, upto=running("sum", "edges"))
+    placed = with_tallies(
+        price_levels(edges), ROUTE, ["cents"], heavy_keys(edges, ROUTE), place=ROW_NUMBER, upto=running("sum", "edges")
+    )
     pages = placed.groupBy(*ROUTE, F.expr(f"(place - 1) div {PAGE_SIZE} AS page")).agg(
         F.expr("sort_array(collect_list(cents)) AS prices"),
         F.expr("array_prepend(sort_array(collect_list(upto)), min(upto - edges)) AS counts"),
@@ -49,16 +51,15 @@ def price_pages(edges: DataFrame) -> DataFrame:
     )
 
 
-def entries_upto(ascending: str, bound: str) -> str:
-    """SQL for the number of entries of a page's array that are at most `bound`, by binary search."""
-    strides = ", ".join(str(2**bit) for bit in reversed(range((PAGE_SIZE + 1).bit_length())))
-    return f"aggregate(array({strides}), 0, (n, stride) -> if(get({ascending}, n + stride - 1) <= {bound}, n + stride, n))"
+def entries_upto(ascending: str, bound: str, longest: int = PAGE_SIZE + 1) -> str:
+    """SQL that counts, by binary search, the entries up to `bound` in a sorted array of at most `longest`."""
+    leaps = ", ".join(str(2**bit) for bit in reversed(range(longest.bit_length())))
+    return f"aggregate(array({leaps}), 0, (n, leap) -> if(get({ascending}, n + leap - 1) <= {bound}, n + leap, n))"
 
 
-def edges_upto(cents: str, page: str = "") -> str:
+def edges_upto(cents: str, page: str) -> str:
     """SQL for the number of a route's edges that cost at most `cents`; `page` names a struct with its page."""
-    prefix = f"{page}." if page else ""
-    return f"{prefix}counts[{entries_upto(f'{prefix}prices', cents)}]"
+    return f"{page}.counts[{entries_upto(f'{page}.prices', cents)}]"
 
 
 def next_price(cents: str) -> str:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import amount
+from tradeloom.functions.trades import both_ends
 from tradeloom.operators.edges import present
 from tradeloom.operators.graph import hubs, join_endpoints
-from tradeloom.operators.lineage import Step, checkpoint, converge, iterate, union_all
+from tradeloom.operators.lineage import Step, checkpoint, converge, iterate, union_all, written
 from tradeloom.operators.skew import JoinTable
 from tradeloom.operators.windows import running, with_tallies
 from tradeloom.schemas import ROUTE
@@ -36,7 +37,8 @@ def lowest_values(start: DataFrame, keys: Sequence[str], offers: Step) -> DataFr
         offered = offers(state.where("improved").select(*keys, "value", "hops")).selectExpr(
             *keys, f"CAST(value AS {value_type}) AS value", "hops + 1 AS min_hops", "hops + 1 AS hops", "NULL AS held"
         )
-        return state.selectExpr(*keys, "value", "min_hops", "hops", "value AS held").union(offered).groupBy(*keys).agg(*totals)
+        kept = state.selectExpr(*keys, "value", "min_hops", "hops", "value AS held")
+        return kept.union(offered).groupBy(*keys).agg(*totals)
 
     first = start.selectExpr(*keys, "value", "0 AS min_hops", "0 AS hops", "true AS improved")
     return converge(first, step, "improved").select(*keys, "value", "min_hops")
@@ -75,7 +77,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     def lengthen(chains: DataFrame) -> DataFrame:
         nonlocal heavy
         heavy = heavy and hubs(chains)
-        ends = chains.selectExpr("*", "stack(2, origin, true, destination, false) AS (vertex, sells)")
+        ends = chains.select("*", both_ends("vertex"))
         dearer = running("max", "if(sells, top_price, NULL)")
         tallied = with_tallies(ends, ["vertex"], [F.desc("price"), "sells"], heavy, best=dearer)
         continued = tallied.where("NOT sells AND best IS NOT NULL")
@@ -108,27 +110,24 @@ def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
 
 
 def edges_around(edges: DataFrame, marked: str) -> DataFrame:
-    """The edges that share a rising chain with an edge that meets the SQL condition `marked`.
+    """The edges that share a rising chain with an edge whose boolean column `marked` is true.
 
     From the marked edges, the lowest arrival price spreads forward and the highest departure price
     backward. Negating the prices turns the second into the first, so both run as one propagation.
     """
     usable = edges.where("price > 0 AND origin != destination")
-    links = JoinTable(
-        usable.selectExpr(
-            f"({marked}) AS marked",
-            "stack(2, true, origin, destination, price, false, destination, origin, -price) AS (forward, code, next, cost)",
-        ),
-        ["forward", "code"],
-    )
+    keys = ["forward", "code"]
+    directions = "stack(2, true, origin, destination, price, false, destination, origin, -price)"
+    links = JoinTable(usable.selectExpr(marked, f"{directions} AS (forward, code, next, cost)"), keys)
     passed_on = ["forward", "next AS code", "cost AS value"]
     reached = lowest_values(
-        links.rows.where("marked").selectExpr(*passed_on).groupBy("forward", "code").agg(F.min("value").alias("value")),
-        ["forward", "code"],
+        links.rows.where(marked).selectExpr(*passed_on).groupBy(*keys).agg(F.min("value").alias("value")),
+        keys,
         lambda improved: links.join(improved, F.expr("cost > value")).selectExpr(*passed_on, "hops"),
     )
     limits = reached.groupBy("code").agg(
-        F.expr("min(value) FILTER (WHERE forward) AS floor"), F.expr("-min(value) FILTER (WHERE NOT forward) AS ceiling")
+        F.expr("min(value) FILTER (WHERE forward) AS floor"),
+        F.expr("-min(value) FILTER (WHERE NOT forward) AS ceiling"),
     )
-    near = join_endpoints(usable, limits, "left").where(f"({marked}) OR price > origin_floor OR price < destination_ceiling")
-    return near.select(*edges.columns)
+    near = f"{marked} OR price > origin_floor OR price < destination_ceiling"
+    return join_endpoints(usable, written(limits), "left").where(near).select(*edges.columns)

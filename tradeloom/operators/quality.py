@@ -39,7 +39,8 @@ def reconcile(source: DataFrame, loaded: DataFrame) -> DataFrame:
     """
 
     def digests(trades: DataFrame, in_source: bool) -> DataFrame:
-        return trades.select("id", content_digest(*TRADE_PROPERTIES).alias("digest"), F.lit(in_source).alias("in_source"))
+        digest = content_digest(*TRADE_PROPERTIES)
+        return trades.select("id", digest.alias("digest"), F.lit(in_source).alias("in_source"))
 
     ids = (
         digests(source, True)

@@ -15,7 +15,11 @@ from tradeloom.session import broadcast_bytes, heavy_key_rows, session_settings,
 HeavyKeys = Sequence[int]
 
 MAX_HEAVY_KEYS = 4096
+
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
+# Lanes are hashed to tasks, and a handful could easily fall on the same one.
+_MIN_LANES = 32
+_TABLE_KEY = "_table_"
 
 
 def heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HeavyKeys:
@@ -75,50 +79,73 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
 class JoinTable:
     """A table with any number of rows per key, saved once to be joined in every step of an iteration.
 
-    It is broadcast if its measured size allows. Otherwise the rows of each heavy key are dealt into as
-    many lanes as there are tasks, and a row that asks for that key visits every lane. A large table is
-    saved partitioned and sorted, so that no step shuffles it again. Pass `presort=False` where the
-    asking rows can be skewed themselves: Spark splits a skewed join only if it shuffles both sides.
+    It is broadcast if its measured size allows. Otherwise it is saved partitioned and sorted, so that no
+    step shuffles it again. The rows of each of its heavy keys are then dealt into at least one lane per
+    task, and a row that asks for such a key visits every lane.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, presort: bool = True):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
-        self.keys = list(keys)
-        self._heavy: HeavyKeys = []
-        self._lanes = shuffle_partitions(spark)
         row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.rows, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
-
-        self._table = self.rows.withColumnsRenamed({key: f"_table_{key}" for key in keys})
-        if size["bytes"] <= broadcast_bytes(spark):
-            self._table = F.broadcast(self._table)
+        self.is_broadcast = size["bytes"] <= broadcast_bytes(spark)
+        self._keys = list(keys)
+        self._lanes = max(shuffle_partitions(spark), _MIN_LANES)
+        if self.is_broadcast:
+            self._heavy, self._table = [], F.broadcast(self._as_table(self.rows))
             return
-        table_keys = [f"_table_{key}" for key in keys]
+
         self._heavy = heavy_keys(self.rows, keys)
-        if self._heavy:
-            lane = F.pmod(F.hash(*self._table.columns), F.lit(self._lanes))
-            self._table = self._table.withColumn(
-                "_table__lane", F.when(is_heavy(table_keys, self._heavy), lane).otherwise(0)
-            )
-            table_keys.append("_table__lane")
-        if presort:
-            # A checkpoint remembers its partitioning only if the plan was fixed in advance.
-            with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-                self._table = checkpoint(self._table.repartition(*table_keys).sortWithinPartitions(*table_keys))
-
-    def join(self, rows: DataFrame, condition: Column | None = None, how: str = "inner") -> DataFrame:
+        table = self._as_table(self._in_one_lane(self.rows, self._heavy))
+        layout = [name for name in table.columns if name.startswith(_TABLE_KEY)]
+        # A checkpoint remembers its partitioning only if the plan was fixed in advance.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            self._table = checkpoint(table.repartition(*layout).sortWithinPartitions(*layout)).hint("merge")
+
+    def crowded_keys(self, rows: DataFrame) -> HeavyKeys:
+        """The keys for which so many of `rows` ask that `join` has to split them."""
+        return [] if self.is_broadcast else [key for key in heavy_keys(rows, self._keys) if key not in self._heavy]
+
+    def join(
+        self, rows: DataFrame, condition: Column | None = None, how: str = "inner", crowded: HeavyKeys = ()
+    ) -> DataFrame:
         """Join `rows`, which have the key columns, to the table's other columns.
 
-        A left join may give a row with a heavy key one unmatched copy per lane.
+        For `crowded` keys the roles swap: the asking rows are dealt into lanes and the table's rows visit
+        each. A left join may give a row that asks for a heavy key one unmatched copy per lane.
         """
-        keys = self.keys
-        if self._heavy:
-            last_lane = F.when(is_heavy(keys, self._heavy), self._lanes - 1).otherwise(0)
-            rows = rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-            keys = [*keys, "_lane"]
-        same_key = F.expr(" AND ".join(f"`{key}` = `_table_{key}`" for key in keys))
-        joined = rows.join(self._table, same_key if condition is None else same_key & condition, how)
-        return joined.drop("_lane", *(f"_table_{key}" for key in keys))
+        if self.is_broadcast:
+            return _match(rows, self._table, condition, how)
+        if not crowded:
+            return _match(self._in_every_lane(rows, self._heavy), self._table, condition, how)
+        busy = is_heavy(self._keys, crowded)
+        partners = self._as_table(self._in_every_lane(self.rows.where(busy), crowded))
+        salted = _match(self._in_one_lane(rows.where(busy), crowded), partners, condition, how)
+        return self.join(rows.where(~busy), condition, how).unionByName(salted)
+
+    def join_skewed(self, rows: DataFrame, condition: Column | None = None, how: str = "inner") -> DataFrame:
+        """`join` for saved `rows` of which any number may share a key."""
+        return self.join(rows, condition, how, self.crowded_keys(rows))
+
+    def _in_one_lane(self, rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+        lane = F.pmod(F.xxhash64(*rows.columns), F.lit(self._lanes)).cast("int")
+        return rows.withColumn("_lane", F.when(is_heavy(self._keys, heavy), lane).otherwise(0)) if heavy else rows
+
+    def _in_every_lane(self, rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+        if not heavy:
+            return rows
+        last_lane = F.when(is_heavy(self._keys, heavy), self._lanes - 1).otherwise(0)
+        return rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+
+    def _as_table(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({key: _TABLE_KEY + key for key in [*self._keys, "_lane"]})
+
+
+def _match(rows: DataFrame, table: DataFrame, condition: Column | None, how: str) -> DataFrame:
+    """Join on the table's renamed key columns, and drop them."""
+    table_keys = [name for name in table.columns if name.startswith(_TABLE_KEY)]
+    same_key = F.expr(" AND ".join(f"`{name.removeprefix(_TABLE_KEY)}` = `{name}`" for name in table_keys))
+    return rows.join(table, same_key if condition is None else same_key & condition, how).drop("_lane", *table_keys)
 
 
 def _value_bytes(value: str, kind: DataType) -> str:

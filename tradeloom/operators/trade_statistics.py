@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import amount, unit_value
-from tradeloom.functions.trades import heading
+from tradeloom.functions.trades import both_ends, heading
 from tradeloom.operators.edges import distinct_trades, prepare_edges, present
 from tradeloom.operators.graph import join_endpoints
 from tradeloom.operators.lineage import checkpoint
@@ -43,9 +43,7 @@ def route_summary(trades: DataFrame) -> DataFrame:
 def trade_balance(trades: DataFrame) -> DataFrame:
     """Each country's exports, imports and their difference per calendar year, without self-trades."""
     used = present(trades, "price", "transaction_date").where("origin != destination")
-    ends = used.selectExpr(
-        "stack(2, origin, true, destination, false) AS (country, sells)", "year(transaction_date) AS trade_year", "price"
-    )
+    ends = used.select(both_ends("country"), F.year("transaction_date").alias("trade_year"), "price")
     exports, imports = F.expr("sum(if(sells, price, 0))"), F.expr("sum(if(sells, 0, price))")
     return ends.groupBy("country", "trade_year").agg(
         amount(exports).alias("exports"), amount(imports).alias("imports"), amount(exports - imports).alias("balance")
@@ -84,7 +82,8 @@ def monthly_unit_values(trades: DataFrame) -> DataFrame:
         )
     )
     # A window holds one row per month, however many trades the heading has.
-    before = F.lag(F.struct("month_start", "unit_value")).over(Window.partitionBy("heading", "unit").orderBy("month_start"))
+    series = Window.partitionBy("heading", "unit").orderBy("month_start")
+    before = F.lag(F.struct("month_start", "unit_value")).over(series)
     ratio = F.expr("if(add_months(before.month_start, 1) = month_start, unit_value / before.unit_value, NULL)")
     return months.withColumn("before", before).withColumn("ratio", ratio).drop("before")
 
@@ -94,12 +93,16 @@ def region_flows(trades: DataFrame, countries: DataFrame) -> DataFrame:
     routes = checkpoint(trades.groupBy(*ROUTE).agg(F.count("*").alias("trades"), F.sum("price").alias("price")))
     regions = [f"{end}_region" for end in ROUTE]
     placed = join_endpoints(routes, countries.select("code", "region"), "left").fillna(UNKNOWN_REGION, regions)
-    totals = placed.rollup(*regions).agg(
+    # A row of no trades makes sure that even an empty table has its grand total.
+    nothing = trades.sparkSession.range(1).select(F.lit(0).alias("trades"))
+    levels = placed.unionByName(nothing, allowMissingColumns=True).rollup(*regions)
+    totals = levels.agg(
         F.expr("2 - grouping(origin_region) - grouping(destination_region) AS detail"),
         F.sum("trades").alias("trade_count"),
         amount(F.sum("price")).alias("total_price"),
     )
-    return totals.fillna(ALL, regions).select("detail", *regions, "trade_count", "total_price")
+    occurring = totals.where("trade_count > 0 OR detail = 0")
+    return occurring.fillna(ALL, regions).select("detail", *regions, "trade_count", "total_price")
 
 
 def price_outliers(trades: DataFrame, factor: float) -> DataFrame:
@@ -122,12 +125,12 @@ def reexport_markups(trades: DataFrame) -> DataFrame:
         "price > 0 AND quantity > 0 AND origin != destination"
     )
     valued = priced.withColumns({"value": unit_value(), "day": F.unix_date("transaction_date")})
-    ends = checkpoint(distinct_trades(valued, *ROUTE, "product_category", "day", "value")).selectExpr(
-        "id", "product_category", "day", "value", "stack(2, origin, false, destination, true) AS (country, buys)"
+    ends = checkpoint(distinct_trades(valued, *ROUTE, "product_category", "day", "value")).select(
+        "id", "product_category", "day", "value", both_ends("country")
     )
-    latest = running("min", "if(buys, struct(-day AS age, id, value), NULL)")
-    timeline = with_tallies(ends, ["product_category", "country"], ["day", "buys"], bought=latest)
-    return timeline.where("NOT buys AND bought IS NOT NULL").selectExpr(
+    latest = running("min", "if(sells, NULL, struct(-day AS age, id, value))")
+    timeline = with_tallies(ends, ["product_category", "country"], ["day", F.desc("sells")], bought=latest)
+    return timeline.where("sells AND bought IS NOT NULL").selectExpr(
         "id", "bought.id AS import_id", "day + bought.age AS days_held", "value / bought.value AS price_ratio"
     )
 
@@ -163,12 +166,15 @@ def heavy_flows(trades: DataFrame, min_share: float) -> DataFrame:
     """
     counters = math.ceil(5 * _FREQUENT_ITEMS_ERROR / min_share)
     flows = present(trades, *ROUTE, "product_category").select(
-        F.to_json(F.array(*ROUTE, heading())).alias("flow"), (F.spark_partition_id() % _SKETCH_MERGE_TASKS).alias("merger")
+        F.to_json(F.array(*ROUTE, heading())).alias("flow"),
+        (F.spark_partition_id() % _SKETCH_MERGE_TASKS).alias("merger"),
     )
     partial = flows.groupBy("merger").agg(
         F.count("*").alias("trades"), F.expr(f"approx_top_k_accumulate(flow, {counters}) AS sketch")
     )
-    merged = partial.agg(F.sum("trades").alias("trades"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+    merged = partial.groupBy(F.lit(ALL)).agg(
+        F.sum("trades").alias("trades"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    )
     frequent = merged.selectExpr("trades", f"inline(approx_top_k_estimate(sketch, {counters}))")
     parts = F.from_json("item", "array<string>")
     return frequent.where(F.col("count") >= 0.75 * min_share * F.col("trades")).select(

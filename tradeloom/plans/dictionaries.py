@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.edges import in_loads
-from tradeloom.operators.graph import distinct_vertices, index_vertices, label_vertices, number_vertices, unknown_vertices
+from tradeloom.operators.graph import (
+    distinct_vertices,
+    index_vertices,
+    label_vertices,
+    number_vertices,
+    unknown_vertices,
+)
 from tradeloom.sources.saved_table import SavedTable
 
 

@@ -17,7 +17,9 @@ from tradeloom.sources.saved_graph import SavedGraph
 from tradeloom.sources.trade_source import Source, fetch_once, read_trades
 
 
-def save_graph(spark: SparkSession, graph_dir: str, *, vertices_path: str | None = None, trades_path: str | None = None) -> None:
+def save_graph(
+    spark: SparkSession, graph_dir: str, *, vertices_path: str | None = None, trades_path: str | None = None
+) -> None:
     """Start a saved graph from a table of vertices, a table of trades, or both, taken as they are."""
     graph = SavedGraph(spark, graph_dir)
     if vertices_path:

@@ -34,7 +34,9 @@ def sampled_loop_report(
     return report
 
 
-def category_loop_report(spark: SparkSession, source: Source, output_dir: str, *, max_paths: int | None = None) -> DataFrame:
+def category_loop_report(
+    spark: SparkSession, source: Source, output_dir: str, *, max_paths: int | None = None
+) -> DataFrame:
     """Search the country graph of every product category, unsampled, and write the loops to `report`."""
     by = ["product_category"]
     edges = fetch_once(prepare_edges(read_trades(spark, source), keep=by), source)

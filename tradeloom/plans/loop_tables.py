@@ -37,7 +37,8 @@ def write_loop_table(
     Stages are saved in `progress`, so a run that was stopped, or that passed `max_paths`, resumes.
     """
     edges = in_loads(complete_edges(spark.read.parquet(edges_path)), last=last_load)
-    loops = find_loops(edges, carry=CARRIED_COLUMNS, max_hops=max_hops, max_paths=max_paths, progress_dir=f"{output_dir}/progress")
+    progress = f"{output_dir}/progress"
+    loops = find_loops(edges, carry=CARRIED_COLUMNS, max_hops=max_hops, max_paths=max_paths, progress_dir=progress)
     loop_table(spark, output_dir).replace(loop_rows(loops))
 
 

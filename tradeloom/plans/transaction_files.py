@@ -42,7 +42,9 @@ def export_transactions_csv(spark: SparkSession, source: Source, output_dir: str
     write_transactions_csv(transactions, f"{output_dir}/transactions", "overwrite")
 
 
-def validate_transaction_files(spark: SparkSession, input_path: str, output_dir: str, *, layout: Layout = "csv") -> None:
+def validate_transaction_files(
+    spark: SparkSession, input_path: str, output_dir: str, *, layout: Layout = "csv"
+) -> None:
     """Split raw lines into the typed table `transactions` and the table `quarantine`, which names each fault."""
     checked = written(check_transaction_lines(read_lines(spark, input_path, layout)))
     accepted(checked).write.parquet(f"{output_dir}/transactions", "overwrite")

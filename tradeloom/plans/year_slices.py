@@ -38,14 +38,16 @@ def extract_in_slices(
     for names in itertools.islice(passes, stop_after):
         writer = _in_slices(trades, names).withColumn("slice_name", slice_name()).write.partitionBy("slice_name")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/trades", "overwrite")
-        counts = read_slices(spark, f"{output_dir}/trades").where(F.col("slice_name").isin(*names)).groupBy("slice_name").count()
+        copied = read_slices(spark, f"{output_dir}/trades").where(F.col("slice_name").isin(*names))
+        counts = copied.groupBy("slice_name").count()
         _check_counts(dict(counts.collect()), expected, names)
         finished.append(counts)
 
 
 def save_edges_by_year(spark: SparkSession, trades_path: str, table_dir: str) -> None:
     """Start a sliced edge table from a table of trades."""
-    spark.read.parquet(trades_path).select(*TRADE_EDGE_COLUMNS, slice_name()).write.partitionBy("slice_name").parquet(table_dir)
+    edges = spark.read.parquet(trades_path).select(*TRADE_EDGE_COLUMNS, slice_name())
+    edges.write.partitionBy("slice_name").parquet(table_dir)
 
 
 def reload_year(spark: SparkSession, source: Source, table_dir: str, *, year: int) -> None:
@@ -67,5 +69,6 @@ def _in_slices(trades: DataFrame, names: Collection[str]) -> DataFrame:
 
 def _check_counts(copied: dict[str, int], expected: dict[str, int], names: Collection[str]) -> None:
     for name in names:
-        if copied.get(name, 0) != expected.get(name, 0):
-            raise RuntimeError(f"Slice {name} holds {copied.get(name, 0)} rows, but the source has {expected.get(name, 0)}.")
+        held, wanted = copied.get(name, 0), expected.get(name, 0)
+        if held != wanted:
+            raise RuntimeError(f"Slice {name} holds {held} rows, but the source has {wanted}.")

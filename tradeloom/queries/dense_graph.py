@@ -18,13 +18,15 @@ levels AS MATERIALIZED (
 
 _ARRIVALS = f"""
 WITH RECURSIVE {_LEVELS},
+routes AS MATERIALIZED (SELECT origin, destination, list(price) AS prices FROM levels GROUP BY ALL),
 arrivals AS (
     SELECT origin AS root, min(price) AS opening, destination AS tip, min(price) AS cheapest, max(price) AS dearest,
            1 AS hops
     FROM levels GROUP BY origin, destination
     UNION ALL
     SELECT root, opening, destination, min(price), max(price), hops + 1
-    FROM arrivals JOIN levels ON origin = tip AND price > cheapest WHERE tip <> root GROUP BY ALL)"""
+    FROM (SELECT * EXCLUDE (prices), unnest(prices) AS price FROM arrivals JOIN routes ON origin = tip AND tip <> root)
+    WHERE price > cheapest GROUP BY ALL)"""
 
 
 def sample_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ tallied AS (
     SELECT *, sum(n) OVER (route ORDER BY price) AS upto, sum(n) OVER (route ORDER BY price DESC) AS onward
     FROM levels WINDOW route AS (PARTITION BY origin, destination)),
 middles AS (
-    SELECT root, m.* FROM (SELECT DISTINCT origin AS root, destination AS origin FROM levels) JOIN levels m USING (origin))
+    FROM (SELECT DISTINCT origin AS root, destination AS origin FROM levels) JOIN levels USING (origin))
 SELECT root, m.origin AS via_1, m.destination AS via_2, sum(a.upto * m.n * c.onward)::DECIMAL(38,0) AS loop_count
 FROM middles m
 ASOF JOIN tallied a ON a.origin = root AND a.destination = m.origin AND a.price < m.price
@@ -105,7 +107,7 @@ LEFT JOIN arrivals ON root = code AND tip = code GROUP BY code"""
 
 def estimate_loop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many loops of two to five hops there are, which shows how much the sampled report misses."""
-    return estimate_short_loops(_edges(spark, data_dir), max_hops=5, seed=sampling.DEFAULT_SEED).drop("standard_error")
+    return estimate_short_loops(_edges(spark, data_dir), max_hops=5, seed=sampling.DEFAULT_SEED)
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

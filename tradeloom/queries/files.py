@@ -27,7 +27,7 @@ def generate_transaction_file(spark: SparkSession, data_dir: str) -> DataFrame:
         end_date=date(2024, 12, 31),
         count=read_table(spark, data_dir, "trades").count(),
     )
-    transactions = read_transactions_csv(spark, f"{folder}/transactions", multiline=False)
+    transactions = read_transactions_csv(spark, f"{folder}/transactions")
     return transactions.withColumn("price", F.col("price").cast("bigint"))
 
 

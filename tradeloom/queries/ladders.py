@@ -16,7 +16,8 @@ def prepare_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.prepare_edges(read_table(spark, data_dir, "trades"), keep=["id", "product_category"])
 
 
-PREPARE_EDGES_SQL = f"SELECT origin, destination, unit_price AS price, quantity, id, product_category FROM {PRICED_TRADES}"
+PREPARE_EDGES_SQL = f"""
+SELECT origin, destination, unit_price AS price, quantity, id, product_category FROM {PRICED_TRADES}"""
 
 
 def price_ladders(spark: SparkSession, data_dir: str) -> DataFrame:

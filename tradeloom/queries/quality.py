@@ -1,5 +1,7 @@
 """Queries that check trades and loads for faults."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import quality
@@ -63,7 +65,7 @@ def unify_country_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rekeyed.selectExpr("id", *ROUTE, "origin_resolved AND destination_resolved AS resolved")
 
 
-_FOLDED = "translate(regexp_replace({}, '^ +| +$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FOLDED = f"translate(regexp_replace({{}}, '^ +| +$', '', 'g'), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 UNIFY_COUNTRY_KEYS_SQL = f"""
 WITH texts AS (SELECT DISTINCT text, {_FOLDED.format("text")} AS key

@@ -129,7 +129,8 @@ QUALIFY place <= 100"""
 
 def edge_loop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge scored by the loops that pass through it."""
-    return loop_analysis.edge_loop_counts(_loops(spark, data_dir, "edge_id"), read_table(spark, data_dir, "priced_edges"))
+    every_edge = read_table(spark, data_dir, "priced_edges")
+    return loop_analysis.edge_loop_counts(_loops(spark, data_dir, "edge_id"), every_edge)
 
 
 EDGE_LOOP_COUNTS_SQL = f"""{SITE_LOOPS}
@@ -145,7 +146,7 @@ def loop_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOOP_RINGS_SQL = f"""{SITE_LOOPS},
 links AS MATERIALIZED (SELECT DISTINCT a.edge.id AS a, b.edge.id AS b FROM {_STEPS} a JOIN {_STEPS} b USING (edge_ids)),
-reach AS (SELECT a, b FROM links WHERE a <= b UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b AND r.a < l.b),
+reach AS (FROM links WHERE a <= b UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b AND r.a < l.b),
 members AS (SELECT edge, count(*) FILTER (step = 1) AS opened FROM {_STEPS} GROUP BY edge)
 SELECT ring_id, sum(opened)::BIGINT AS loop_count, count(*) AS edge_count, count(DISTINCT edge.origin) AS vertex_count,
        sum(edge.price::DECIMAL(38,2) * edge.quantity) AS total_value

@@ -11,31 +11,20 @@ from tradeloom.queries.sql_parts import CSV_FIELDS, SLICE_NAME, plain_integer, p
 from tradeloom.schemas import ROUTE, TRADE_EDGE_COLUMNS
 from tradeloom.sources.folders import scratch_folder
 from tradeloom.sources.saved_graph import SavedGraph
-from tradeloom.sources.tables import read_table, table_path
+from tradeloom.sources.tables import table_path
 
 _TRADE_COLUMNS = ", ".join(TRADE_EDGE_COLUMNS)
 _HAS_ENDPOINTS = "origin IS NOT NULL AND destination IS NOT NULL"
 _EDGE_ENDS = "(SELECT unnest([origin, destination]) AS code, load_no FROM priced_edges)"
 
 
-def _copy_of_graph(spark: SparkSession, data_dir: str, vertices: str | None = None, trades: str | None = None) -> SavedGraph:
-    """A new saved graph that starts with the named tables, so that no load ever writes to the data folder."""
-    folder = scratch_folder(spark, "graph")
-    graph_loads.save_graph(
-        spark,
-        folder,
-        vertices_path=vertices and table_path(data_dir, vertices),
-        trades_path=trades and table_path(data_dir, trades),
-    )
-    return SavedGraph(spark, folder)
-
-
 def load_graph_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country graph after loading category 1201, with the new edges and the new countries flagged."""
     graph = _copy_of_graph(spark, data_dir, "countries", "graph_trades")
     before = graph.version()
+    source = table_path(data_dir, "trades")
     graph_loads.load_graph_from_table(
-        spark, table_path(data_dir, "trades"), graph.folder, category="1201", start=date(1900, 1, 1), end=date(2100, 12, 31)
+        spark, source, graph.folder, category="1201", start=date(1900, 1, 1), end=date(2100, 12, 31)
     )
     return graph.changes_since(before).withColumnRenamed("total_price", "price")
 
@@ -183,3 +172,17 @@ EXTEND_VERTEX_DICTIONARY_SQL = f"""
 SELECT code, row_number() OVER (ORDER BY added, code) AS vertex_id, added
 FROM (SELECT code, min(load_no) = (SELECT max(load_no) FROM priced_edges) AS added
       FROM {_EDGE_ENDS} WHERE code IS NOT NULL GROUP BY code)"""
+
+
+def _copy_of_graph(
+    spark: SparkSession, data_dir: str, vertices: str | None = None, trades: str | None = None
+) -> SavedGraph:
+    """A new saved graph that starts with the named tables, so that no load ever writes to the data folder."""
+    folder = scratch_folder(spark, "graph")
+    graph_loads.save_graph(
+        spark,
+        folder,
+        vertices_path=vertices and table_path(data_dir, vertices),
+        trades_path=trades and table_path(data_dir, trades),
+    )
+    return SavedGraph(spark, folder)

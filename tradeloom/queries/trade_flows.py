@@ -67,8 +67,9 @@ WHERE m.heading IS NOT NULL AND m.unit IS NOT NULL AND m.month_start IS NOT NULL
 
 
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country graph contracted to regions, with subtotals and a grand total."""
-    return trade_statistics.region_flows(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "countries"))
+    """The country graph summed up by regions, with subtotals and a grand total."""
+    trades, countries = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "countries")
+    return trade_statistics.region_flows(trades, countries)
 
 
 REGION_FLOWS_SQL = """

@@ -29,5 +29,4 @@ FEED_SCHEMA = (
     "price bigint, quantity bigint, transaction_date string, sent_at timestamp"
 )
 
-LINE_COLUMNS = ("file_name", "line_no", "line")
 LINE_SCHEMA = "file_name string, line_no bigint, line string"

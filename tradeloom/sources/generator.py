@@ -14,7 +14,9 @@ LARGEST_NUMBER = 9999
 _ROWS_PER_TASK = 2_000_000
 
 
-def generate_transactions(spark: SparkSession, count: int, *, countries: Iterable[str], seed: int, end_date: date) -> DataFrame:
+def generate_transactions(
+    spark: SparkSession, count: int, *, countries: Iterable[str], seed: int, end_date: date
+) -> DataFrame:
     """`count` transactions between two different `countries`, with uniform prices, quantities and dates.
 
     Every value is a hash of the seed and the row's number, so the rows are the same however the work is
@@ -33,6 +35,7 @@ def generate_transactions(spark: SparkSession, count: int, *, countries: Iterabl
     groups = (F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 3), (16, 3)))
     origin = draw("origin", len(codes))
     destination = (origin + 1 + draw("destination", len(codes) - 1)) % len(codes)
+    day = draw("date", (end_date - FIRST_DATE).days + 1)
     names = F.lit(codes)
     tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
     return spark.range(0, count, numPartitions=tasks).select(
@@ -42,5 +45,5 @@ def generate_transactions(spark: SparkSession, count: int, *, countries: Iterabl
         F.lit("").alias("description"),
         draw("price", LARGEST_NUMBER + 1).alias("price"),
         draw("quantity", LARGEST_NUMBER + 1).alias("quantity"),
-        F.date_add(F.lit(FIRST_DATE), draw("date", (end_date - FIRST_DATE).days + 1).cast("int")).alias("transaction_date"),
+        F.date_add(F.lit(FIRST_DATE), day.cast("int")).alias("transaction_date"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.operators.lineage import written
 from tradeloom.schemas import PRICE_TYPE, TRADE_EDGE_COLUMNS
 
-_NON_TEXT_TYPES = {"price": PRICE_TYPE, "quantity": "bigint", "transaction_date": "date"}
+_NON_TEXT_TYPES = f"price {PRICE_TYPE}, quantity bigint, transaction_date date"
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,10 @@ def read_transactions_jdbc(spark: SparkSession, database: Database) -> DataFrame
         .first()[0]
     )
     borders = sorted({date(1970, 1, 1) + timedelta(days=int(day)) for day in (days or [])[:-1]})
-    rows = spark.read.jdbc(database.url, database.table, predicates=_date_ranges(borders), properties=properties)
-    columns = (*TRADE_EDGE_COLUMNS, "product_category")
-    return rows.selectExpr(*(f"CAST({name} AS {_NON_TEXT_TYPES.get(name, 'string')}) AS {name}" for name in columns))
+    # The reader converts the types itself, because a cast would keep filters from reaching the database.
+    typed = {"customSchema": _NON_TEXT_TYPES, **properties}
+    rows = spark.read.jdbc(database.url, database.table, predicates=_date_ranges(borders), properties=typed)
+    return rows.select(*TRADE_EDGE_COLUMNS, "product_category")
 
 
 def _date_ranges(borders: list[date]) -> list[str]:

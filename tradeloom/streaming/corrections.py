@@ -76,7 +76,8 @@ def _as_versions(messages: DataFrame) -> DataFrame:
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return complete_edges(versions).selectExpr(*ROUTE, *(f"{sign} * {value} AS {name}" for name, value in _TOTALS.items()))
+    signed = (f"{sign} * {value} AS {name}" for name, value in _TOTALS.items())
+    return complete_edges(versions).selectExpr(*ROUTE, *signed)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tradeloom.schemas import FEED_SCHEMA
 from tradeloom.session import session_settings
+from tradeloom.sources.folders import scratch_scope
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -80,6 +81,7 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None], mode:
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream-{stream}-batch-{number}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"stream-{stream}-batch-{number}")
 
     return rows.writeStream.outputMode(mode).foreachBatch(labelled)

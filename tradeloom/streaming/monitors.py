@@ -82,8 +82,10 @@ class LadderTops(StreamJob):
         return ladder_tops(edges, self.entries, ties=["message_id"])
 
     def _table(self) -> UpsertTable:
-        schema = f"{EDGE_SCHEMA}, message_id bigint"
-        return UpsertTable(self.spark, self.output_dir, schema, lambda edges: self._ranked(edges).drop("position"), max_parts=0)
+        def dearest(edges: DataFrame) -> DataFrame:
+            return self._ranked(edges).drop("position")
+
+        return UpsertTable(self.spark, self.output_dir, f"{EDGE_SCHEMA}, message_id bigint", dearest, max_parts=0)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,7 +125,8 @@ class RoundTripAlerts(StreamJob):
         return alerts.writeStream.format("parquet").option("path", self.output_dir)
 
     def result(self) -> DataFrame:
-        schema = f"out_id bigint, back_id bigint, root string, partner string, out_price {PRICE_TYPE}, back_price {PRICE_TYPE}"
+        prices = f"out_price {PRICE_TYPE}, back_price {PRICE_TYPE}"
+        schema = f"out_id bigint, back_id bigint, root string, partner string, {prices}"
         return self.spark.read.schema(schema).parquet(self.output_dir)
 
 
@@ -131,7 +134,8 @@ def _counter_table(job: StreamJob, schema: str, keys: list[str]) -> UpsertTable:
     """A table for the updates of an aggregation. A key's `message_count` only grows, so the highest is the newest."""
 
     def newest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy(*keys).agg(F.max_by(F.struct(*updates.columns), "message_count").alias("row")).select("row.*")
+        row = F.max_by(F.struct(*updates.columns), "message_count")
+        return updates.groupBy(*keys).agg(row.alias("row")).select("row.*")
 
     return UpsertTable(job.spark, job.output_dir, schema, newest)
 
