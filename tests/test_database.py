@@ -40,7 +40,8 @@ def test_connections_share_the_rows_evenly_and_miss_none(spark, tiny_data, datab
 def test_filters_reach_the_database(spark, database, capsys):
     filter_transactions(read_trades(spark, database), "1201", date(1900, 1, 1), date(2100, 12, 31)).explain("formatted")
     plan = capsys.readouterr().out
-    assert "EqualTo(PRODUCT_CATEGORY,1201)" in plan and "GreaterThanOrEqual(TRANSACTION_DATE,1900-01-01)" in plan
+    for column, first, last in [("PRODUCT_CATEGORY", "1201", "1201"), ("TRANSACTION_DATE", "1900-01-01", "2100-12-31")]:
+        assert f"GreaterThanOrEqual({column},{first})" in plan and f"LessThanOrEqual({column},{last})" in plan
 
 
 def test_jobs_give_the_same_from_a_database_as_from_a_file(spark, tiny_data, database, tmp_path):

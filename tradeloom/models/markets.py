@@ -25,7 +25,7 @@ def recommend_markets(trades: DataFrame, count: int) -> DataFrame:
     sold = checkpoint(present(trades, *_SALE).select(*_SALE).distinct())
     depths = sold.groupBy("product_category", heading()).agg((F.count("*") + count).alias("depth"))
     categories, seen = measured(depths, total="greatest(count(*), 1)")
-    ranking = checkpoint(_rank_per_heading(sold, categories, seen["total"]))
+    ranking = _rank_per_heading(sold, categories, seen["total"])
     candidates = lookup(categories.select("product_category", "heading", _ranks()), ranking, ["heading", "rank"])
     likeliest = top_per_group(candidates.join(sold, _SALE, "left_anti"), ["product_category"], ["rank"], count, "place")
     return likeliest.select("product_category", "place", "destination")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import unit_value
 from tradeloom.functions.trades import heading
-from tradeloom.operators.lineage import checkpoint, measured, written
-from tradeloom.operators.skew import heavy_keys, lookup
+from tradeloom.operators.lineage import checkpoint, measured
+from tradeloom.operators.skew import lookup
 
 # How many trades' worth of doubt pulls a group's level toward that of its parent.
 _HEADING_PRIOR = 0.1
@@ -49,7 +49,7 @@ class UnitPriceModel:
         )
         mean = F.lit(seen["mean"])
         per_heading = sums.groupBy("heading").agg(F.sum("total").alias("total"), F.sum("trades").alias("trades"))
-        headings = written(per_heading.select("heading", _pulled_toward(mean, _HEADING_PRIOR).alias("heading_level")))
+        headings = per_heading.select("heading", _pulled_toward(mean, _HEADING_PRIOR).alias("heading_level"))
         rough = lookup(sums, headings, ["heading"]).select(
             "product_category", _pulled_toward(F.col("heading_level"), _CATEGORY_PRIOR).alias("level")
         )
@@ -63,10 +63,8 @@ class UnitPriceModel:
 
     def predict(self, trades: DataFrame) -> DataFrame:
         """Add `predicted`. An unseen category falls back on its heading, and an unseen heading on the mean."""
-        rows = trades.withColumn("heading", heading())
-        heavy = heavy_keys(rows, ["heading"], ["product_category"])
-        rows = lookup(rows, self.headings, ["heading"], "left", heavy)
-        rows = lookup(rows, self.categories, ["product_category"], "left", heavy)
+        rows = lookup(trades.withColumn("heading", heading()), self.headings, ["heading"], "left")
+        rows = lookup(rows, self.categories, ["product_category"], "left")
         predicted = F.coalesce("category_level", "heading_level", self.mean) + self.trend
         return rows.select(*trades.columns, predicted.alias("predicted"))
 

@@ -40,7 +40,11 @@ def filter_transactions(
 ) -> DataFrame:
     """The transactions of one product category from `start` to `end` inclusive. Nulls match no given bound."""
     if category is not None:
-        transactions = transactions.where(F.col("product_category") == category)
+        # A database may ignore case and padding in the test that it takes over, so Spark compares the bytes too.
+        # That test is a range, because from an equality the optimizer would conclude that the bytes agree.
+        stored = F.col("product_category")
+        exactly = stored.between(category, category) & (stored.cast("binary") == category.encode())
+        transactions = transactions.where(exactly)
     if start is not None:
         transactions = transactions.where(f"transaction_date >= DATE'{start.isoformat()}'")
     if end is not None:
@@ -113,8 +117,8 @@ def shipment_transactions(
         ["customer_key"],
     )
     sellers = suppliers.selectExpr("s_suppkey AS supplier_key", "s_nationkey AS origin_key")
-    heavy = heavy_keys(lines, ["supplier_key"], ["order_key"])
-    linked = lookup(lookup(lines, sellers, ["supplier_key"], heavy=heavy), buyers, ["order_key"], heavy=heavy)
+    sold = lookup(lines, sellers, ["supplier_key"])
+    linked = lookup(sold, buyers, ["order_key"], heavy=heavy_keys(lines, ["order_key"]))
     for end in ROUTE:
         linked = linked.join(nations.selectExpr(f"n_nationkey AS {end}_key", f"n_name AS {end}"), f"{end}_key")
     return linked.select("product_id", *EDGE_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.trades import both_ends
-from tradeloom.operators.skew import HeavyKeys, heavy_keys, lookup
+from tradeloom.operators.skew import HeavyKeys, heavy_keys, lookup, save_and_size
 from tradeloom.operators.windows import number_rows
 from tradeloom.schemas import ROUTE
 
@@ -19,11 +19,10 @@ def hubs(edges: DataFrame) -> HeavyKeys:
     return heavy_keys(edges, ["origin"], ["destination"])
 
 
-def join_endpoints(
-    edges: DataFrame, vertices: DataFrame, how: str = "inner", heavy: HeavyKeys | None = None
-) -> DataFrame:
+def join_endpoints(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Join both ends of each edge to `vertices`; a property `x` arrives as `origin_x` and `destination_x`."""
-    heavy = hubs(edges) if heavy is None else heavy
+    saved, is_small = save_and_size(vertices, joins_per_job=2)
+    vertices, heavy = (F.broadcast(saved), []) if is_small else (saved, hubs(edges))
     joined = edges
     for end in ROUTE:
         names = (end if name == "code" else f"{end}_{name}" for name in vertices.columns)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tradeloom.functions.prices import amount, from_cents, to_cents
 from tradeloom.operators.edges import complete_edges, present
 from tradeloom.operators.skew import heavy_keys
-from tradeloom.operators.windows import ROW_NUMBER, overall, running, top_per_group, with_tallies
+from tradeloom.operators.windows import (
+    ROW_NUMBER,
+    overall,
+    running,
+    sorted_arrays,
+    sorted_pages,
+    top_per_group,
+    with_tallies,
+)
 from tradeloom.schemas import ROUTE
 
 # A KLL sketch of this size is off by about 0.15% of the ranks, and exact for routes with fewer edges.
@@ -43,25 +51,18 @@ def ladder_tops(edges: DataFrame, count: int, ties: Sequence[str] = ()) -> DataF
 
 
 def price_ladders(edges: DataFrame) -> DataFrame:
-    """One row per route, with its whole `ladder` as an array of (unit_price, quantity).
+    """One row per route, with its whole `ladder` as an array of (unit_price, quantity) and its number of `entries`.
 
-    Equal entries travel and are sorted as one counted entry. The finished ladder still has to fit into
-    one row, so use `ladder_pages` where a route can have many millions of edges.
+    A ladder has to fit into one row; `ladder_pages` has no such limit.
     """
-    counted = edges.groupBy(*ROUTE, "price", "quantity").agg(F.count("*").cast("int").alias("copies"))
-    runs = F.sort_array(F.collect_list(F.struct(_entry().alias("entry"), "copies")), asc=False)
-    ladder = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["entry"], run["copies"])))
-    return counted.groupBy(*ROUTE).agg(F.sum("copies").alias("entries"), ladder.alias("ladder"))
+    ladders = sorted_arrays(_entries(edges), ROUTE, "ladder", ascending=False)
+    return ladders.selectExpr(*ROUTE, "bigint(size(ladder)) AS entries", "ladder")
 
 
 def ladder_pages(edges: DataFrame, page_size: int) -> DataFrame:
     """The ladders cut into arrays of at most `page_size` entries, numbered from 1 in `page`."""
-    page = F.expr(f"(position - 1) div {page_size} + 1 AS page")
-    return (
-        with_position(edges)
-        .groupBy(*ROUTE, page)
-        .agg(F.count("*").alias("entries"), F.sort_array(F.collect_list(_entry()), asc=False).alias("ladder"))
-    )
+    pages = sorted_pages(_entries(edges), ROUTE, "ladder", page_size, ascending=False)
+    return pages.selectExpr(*ROUTE, "page", "bigint(size(ladder)) AS entries", "ladder")
 
 
 def ladder_depth(edges: DataFrame) -> DataFrame:
@@ -115,5 +116,5 @@ def ladder_quantiles(edges: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     return routes.withColumns(prices).drop("sketch")
 
 
-def _entry() -> Column:
-    return F.struct(F.col("price").alias("unit_price"), "quantity")
+def _entries(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(*ROUTE, "struct(price AS unit_price, quantity) AS ladder")

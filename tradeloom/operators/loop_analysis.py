@@ -9,7 +9,7 @@ from tradeloom.functions.loops import circuit, edge_ids, loop_line, spread
 from tradeloom.functions.prices import amount
 from tradeloom.operators.components import smallest_connected
 from tradeloom.operators.lineage import checkpoint
-from tradeloom.operators.windows import ROW_NUMBER, with_tallies
+from tradeloom.operators.windows import sorted_arrays, sorted_pages
 from tradeloom.schemas import PRICE_TYPE
 
 
@@ -35,7 +35,7 @@ def loops_by_vertex(loops: DataFrame, vertices: DataFrame) -> DataFrame:
 
     The lines of one root must fit into one row; `loop_pages` has no such limit.
     """
-    rooted = loops.groupBy(F.col("root").alias("code")).agg(F.sort_array(F.collect_list(loop_line())).alias("loops"))
+    rooted = sorted_arrays(loops.select(F.col("root").alias("code"), loop_line().alias("loops")), ["code"], "loops")
     lines = F.coalesce("loops", F.array().cast("array<string>"))
     count = F.size(lines).cast("bigint")
     return vertices.join(rooted, "code", "left").select("code", count.alias("loop_count"), lines.alias("loops"))
@@ -43,9 +43,7 @@ def loops_by_vertex(loops: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def loop_pages(loops: DataFrame, page_size: int) -> DataFrame:
     """The sorted lines of each root, cut into arrays of at most `page_size` and numbered from 1 in `page`."""
-    placed = with_tallies(loops.select("root", loop_line()), ["root"], ["line"], place=ROW_NUMBER)
-    page = F.expr(f"(place - 1) div {page_size} + 1 AS page")
-    return placed.groupBy("root", page).agg(F.sort_array(F.collect_list("line")).alias("loops"))
+    return sorted_pages(loops.select("root", loop_line().alias("loops")), ["root"], "loops", page_size)
 
 
 def loop_changes(before: DataFrame, after: DataFrame) -> DataFrame:

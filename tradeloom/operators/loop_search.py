@@ -75,7 +75,7 @@ def find_loops(
         repeated="count_if(edge_copies > 1)",
         checksum=f"bit_xor(xxhash64({', '.join([*by, 'destination', 'step', 'edge_copies'])}))",
     )
-    following = following_edges(ranked.where(_CAN_FOLLOW), by)
+    following = following_edges(ranked.where(_CAN_FOLLOW), by, CHAINED_HOPS)
     frontier = seed_paths(ranked.where(_CAN_GO_ON), [*by, "dearest_in"])
     allowed = F.expr("step.price > last_price")
     if rule:
@@ -148,21 +148,26 @@ class _Stages:
     def __init__(self, paths: DataFrame, progress_dir: str | None, search: object):
         self._table = SavedTable(paths.sparkSession, progress_dir, paths.schema) if progress_dir else None
         self._search = hashlib.sha256(repr(search).encode()).hexdigest()[:16]
+        self._earlier = self._table.labels() if self._table else []
 
     def saved_goal(self, hops: int) -> int | None:
         """The length to which an earlier run has taken the paths of `hops` edges, if one has."""
         start = self._label(hops, "")
-        labels = self._table.labels() if self._table else []
-        return next((int(label.removeprefix(start)) for label in labels if label.startswith(start)), None)
+        return next((int(label.removeprefix(start)) for label in self._earlier if label.startswith(start)), None)
 
     def save(self, paths: DataFrame, hops: int, goal: int) -> tuple[DataFrame, int]:
         """Save the stage from `hops` to `goal`, unless an earlier run has done so, and count its open paths."""
-        if self._table is None:
-            stage, seen = measured(paths, alive="count_if(tip != root)")
-            return stage, seen["alive"]
-        self._table.append(paths, self._label(hops, goal))
-        stage = self._table.read_labelled(self._label(hops, goal))
-        return stage, stage.where("tip != root").count()
+        label = self._label(hops, goal)
+        if label in self._earlier:
+            stage = self._table.read_labelled(label)
+            return stage, stage.where("tip != root").count()
+
+        def keep(rows: DataFrame) -> DataFrame:
+            self._table.append(rows, label)
+            return self._table.read_labelled(label)
+
+        stage, seen = measured(paths, keep if self._table else checkpoint, alive="count_if(tip != root)")
+        return stage, seen["alive"]
 
     def _label(self, hops: int, goal: int | str) -> str:
         return f"{self._search}-hops-{hops + 1}-to-{goal}"

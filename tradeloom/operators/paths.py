@@ -48,19 +48,19 @@ def rank_edges(edges: DataFrame, by: Sequence[str] = (), carry: Sequence[str] =
 
 
 def _rank(edges: DataFrame, by: Sequence[str], carry: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    step = ["origin", "price", *carry]
     usable = present(edges, *by, *ROUTE).where("price > 0")
-    ends = usable.select(*by, "destination", F.struct("origin", "price", *carry).alias("step"), both_ends("vertex"))
     tallied = with_tallies(
-        ends,
+        usable.select(*by, "destination", *step, both_ends("vertex")),
         [*by, "vertex"],
-        [F.desc("step.price"), "sells"],
+        [F.desc("price"), "sells"],
         heavy,
         sales=running("sum", "int(sells)"),
-        cheapest_in=overall("min", "if(sells, NULL, step.price)"),
-        dearest_in=overall("max", "if(sells, NULL, step.price)"),
-        cheapest_out=overall("min", "if(sells, step.price, NULL)"),
+        cheapest_in=overall("min", "if(sells, NULL, price)"),
+        dearest_in=overall("max", "if(sells, NULL, price)"),
+        cheapest_out=overall("min", "if(sells, price, NULL)"),
     )
-    return tallied.groupBy(*by, "destination", "step").agg(
+    ranked = tallied.groupBy(*by, "destination", *step).agg(
         F.expr("count_if(sells) AS edge_copies"),
         F.expr(f"(min(sales) FILTER (WHERE sells) - 1) div {BAND_SIZE} AS band"),
         F.expr("min(sales) FILTER (WHERE NOT sells) AS edge_onward"),
@@ -68,6 +68,7 @@ def _rank(edges: DataFrame, by: Sequence[str], carry: Sequence[str], heavy: Heav
         F.expr("min(dearest_in) FILTER (WHERE sells) AS dearest_in"),
         F.expr("min(cheapest_out) FILTER (WHERE NOT sells) AS cheapest_out"),
     )
+    return ranked.withColumn("step", F.struct(*step)).drop(*step)
 
 
 def seed_paths(ranked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,12 +85,12 @@ def seed_paths(ranked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def following_edges(ranked: DataFrame, by: Sequence[str] = ()) -> JoinTable:
+def following_edges(ranked: DataFrame, by: Sequence[str] = (), hops_per_job: int = 1) -> JoinTable:
     """The edges of `rank_edges` that can follow another edge, ready to be joined to the tips of paths."""
     table = ranked.where("cheapest_in < step.price").selectExpr(
         *by, "step.origin AS tip", "band", "destination", "step", "edge_copies", "edge_onward"
     )
-    return JoinTable(table, [*by, "tip", "band"])
+    return JoinTable(table, [*by, "tip", "band"], hops_per_job)
 
 
 def onward_bands() -> Column:

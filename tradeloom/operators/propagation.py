@@ -9,7 +9,7 @@ from tradeloom.functions.prices import amount
 from tradeloom.functions.trades import both_ends
 from tradeloom.operators.edges import present
 from tradeloom.operators.graph import hubs, join_endpoints
-from tradeloom.operators.lineage import Step, checkpoint, converge, iterate, union_all, written
+from tradeloom.operators.lineage import Step, checkpoint, converge, iterate, union_all
 from tradeloom.operators.skew import JoinTable
 from tradeloom.operators.windows import running, with_tallies
 from tradeloom.schemas import ROUTE
@@ -130,4 +130,4 @@ def edges_around(edges: DataFrame, marked: str) -> DataFrame:
         F.expr("-min(value) FILTER (WHERE NOT forward) AS ceiling"),
     )
     near = f"{marked} OR price > origin_floor OR price < destination_ceiling"
-    return join_endpoints(usable, written(limits), "left").where(near).select(*edges.columns)
+    return join_endpoints(usable, limits, "left").where(near).select(*edges.columns)

@@ -43,16 +43,28 @@ def is_heavy(keys: Sequence[Column | str], heavy: HeavyKeys) -> Column:
     return F.xxhash64(*keys).isin(list(heavy))
 
 
+def save_and_size(table: DataFrame, joins_per_job: int = 1) -> tuple[DataFrame, bool]:
+    """Save `table` and tell whether its size allows a broadcast. One that serves several joins may be larger."""
+    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    saved, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
+    return saved, size["bytes"] <= joins_per_job * broadcast_bytes(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
-    Rows with a heavy key are not shuffled: their few partners, one per heavy key, are broadcast to
-    them. `heavy` is measured on `rows` unless the caller knows it already.
+    Rows with a heavy key are never shuffled. Either the whole table is measured to fit a broadcast, or
+    their few partners, one per heavy key, are broadcast. A caller that knows the `heavy` keys of `rows`
+    passes them, and nothing is measured.
     """
     keys = list(keys)
-    heavy = heavy_keys(rows, keys) if heavy is None else heavy
+    if heavy is None:
+        table, is_small = save_and_size(table)
+        if is_small:
+            return rows.join(F.broadcast(table), keys, how)
+        heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(table, keys, how)
     hot = is_heavy(keys, heavy)
@@ -84,11 +96,9 @@ class JoinTable:
     task, and a row that asks for such a key visits every lane.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], joins_per_job: int = 1):
         spark = table.sparkSession
-        row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        self.rows, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
-        self.is_broadcast = size["bytes"] <= broadcast_bytes(spark)
+        self.rows, self.is_broadcast = save_and_size(table, joins_per_job)
         self._keys = list(keys)
         self._lanes = max(shuffle_partitions(spark), _MIN_LANES)
         if self.is_broadcast:

@@ -90,7 +90,7 @@ def monthly_unit_values(trades: DataFrame) -> DataFrame:
 
 def region_flows(trades: DataFrame, countries: DataFrame) -> DataFrame:
     """Trades and value per pair of regions (`detail` 2), per exporting region (1) and in total (0)."""
-    routes = checkpoint(trades.groupBy(*ROUTE).agg(F.count("*").alias("trades"), F.sum("price").alias("price")))
+    routes = trades.groupBy(*ROUTE).agg(F.count("*").alias("trades"), F.sum("price").alias("price"))
     regions = [f"{end}_region" for end in ROUTE]
     placed = join_endpoints(routes, countries.select("code", "region"), "left").fillna(UNKNOWN_REGION, regions)
     # A row of no trades makes sure that even an empty table has its grand total.

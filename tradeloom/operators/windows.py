@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.skew import HeavyKeys, heavy_keys, is_heavy
-from tradeloom.session import shuffle_partitions
+from tradeloom.session import heavy_key_rows, shuffle_partitions
 
 Kind = Literal["sum", "min", "max"]
 Order = Sequence[Column | str]
@@ -139,6 +139,31 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return placed.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
+def sorted_pages(rows: DataFrame, keys: Sequence[str], value: str, size: int, *, ascending: bool = True) -> DataFrame:
+    """Each group's `value`s in order, as arrays of at most `size` that are numbered from 1 in `page`."""
+    placed = with_tallies(rows, keys, [F.asc(value) if ascending else F.desc(value)], _place=ROW_NUMBER)
+    pages = placed.groupBy(*keys, F.expr(f"(_place - 1) div {size} + 1 AS page"))
+    return pages.agg(F.sort_array(F.collect_list(value), ascending).alias(value))
+
+
+def sorted_arrays(rows: DataFrame, keys: Sequence[str], value: str, *, ascending: bool = True) -> DataFrame:
+    """Each group's `value`s in order, as one array.
+
+    A heavy group is sorted by many tasks and only its finished pages are put together. The array still
+    has to fit into one row, so prefer `sorted_pages` wherever a group can have many millions of values.
+    """
+    heavy = heavy_keys(rows, keys)
+    hot = is_heavy(keys, heavy)
+    # Collecting does not shrink the data, so it is cheaper to shuffle plain rows than partial lists.
+    light = rows.where(~hot).repartition(*keys)
+    arrays = light.groupBy(*keys).agg(F.sort_array(F.collect_list(value), ascending).alias(value))
+    if not heavy:
+        return arrays
+    pages = sorted_pages(rows.where(hot), keys, value, heavy_key_rows(rows.sparkSession), ascending=ascending)
+    in_order = F.sort_array(F.collect_list(F.struct("page", value)))[value]
+    return arrays.union(pages.groupBy(*keys).agg(F.flatten(in_order)))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
     """Number all rows in `order` without gaps, by a distributed sort and one offset per sorted partition."""
     placed = checkpoint(

@@ -118,7 +118,7 @@ def compact_edges(spark: SparkSession, graph_dir: str) -> None:
 
 def unify_country_keys(spark: SparkSession, source: Source, countries_path: str, output_dir: str) -> None:
     """Write each distinct trade with its countries as codes to `trades`, and what did not fit to `unresolved`."""
-    rekeyed = resolve_countries(read_trades(spark, source), spark.read.parquet(countries_path)).dropDuplicates(["id"])
+    rekeyed = resolve_countries(read_trades(spark, source).distinct(), spark.read.parquet(countries_path))
     rekeyed.write.parquet(f"{output_dir}/trades", "overwrite")
     saved = spark.read.schema(rekeyed.schema).parquet(f"{output_dir}/trades")
     unresolved_spellings(saved).write.parquet(f"{output_dir}/unresolved", "overwrite")

@@ -47,7 +47,7 @@ def heavy_key_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured, uncompressed size up to which a table that is joined repeatedly is broadcast."""
+    """The measured, uncompressed size up to which a table is broadcast for one join."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return -1 if switched_off else int(spark.conf.get(BROADCAST_BYTES, str(16 * 2**20)))
 
