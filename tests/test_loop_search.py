@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.helpers import Edge, edge_frame, frame, parse_edges, random_edges
 from tradeloom.functions.loops import edge_ids
 from tradeloom.operators.loop_analysis import format_loops
-from tradeloom.operators.loop_search import PathBudgetExceeded, find_loops, find_new_loops, never_earlier
+from tradeloom.operators.loop_search import PathBudgetExceeded, find_loops, find_loops_through, never_earlier
 from tradeloom.operators.paths import BAND_SIZE, rank_edges
 from tradeloom.operators.propagation import edges_around
 from tradeloom.schemas import LOADED_EDGE_SCHEMA
@@ -105,7 +105,7 @@ def test_progress_is_not_reused_for_other_edges(spark, tmp_path):
 @pytest.mark.parametrize("new_edges", [1, 40])
 def test_new_loops_are_those_with_a_new_edge(spark, new_edges):
     edges = random_edges(4, vertices=12, count=90)
-    loops = find_new_loops(edge_frame(spark, edges), f"edge_id <= {new_edges}", carry=["edge_id"])
+    loops = find_loops_through(edge_frame(spark, edges), f"edge_id <= {new_edges}", carry=["edge_id"])
     assert names(loops) == expected_names(edges, lambda loop: min(loop).edge_id <= new_edges)
 
 

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tradeloom.sources.folders import list_folder, scratch_folder, scratch_scope, shared_folder
+from tradeloom.sources.folders import exists, scratch_folder, scratch_scope, shared_folder
 from tradeloom.sources.saved_table import SavedTable, UpsertTable
 
 
@@ -81,7 +81,7 @@ def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark)
         inside = scratch_folder(spark, "test")
         for folder in (earlier, inside):
             spark.range(1).write.parquet(folder)
-    assert list_folder(spark, earlier) and not list_folder(spark, inside)
+    assert exists(spark, earlier) and not exists(spark, inside)
 
 
 def test_a_cluster_must_name_its_shared_folder():

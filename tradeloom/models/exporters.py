@@ -1,5 +1,7 @@
 """Clusters of countries that export a similar mix of products."""
 
+import itertools
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,8 @@ from tradeloom.operators.edges import present
 from tradeloom.operators.lineage import checkpoint, measured
 from tradeloom.operators.windows import number_rows
 
-_MAX_ATTEMPTS = 20
+_COMPARED_RUNS = 3
+_MAX_RUNS = 20
 _MAX_ITERATIONS = 200
 _PROFILE_PARTITIONS = 2
 
@@ -49,9 +52,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
 
 
 def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """The tightest of the first few runs that leave no cluster empty."""
     estimator = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", tol=0.0, maxIter=_MAX_ITERATIONS)
-    for attempt in range(_MAX_ATTEMPTS):
-        model = estimator.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points)
-    raise RuntimeError(f"{_MAX_ATTEMPTS} starts of k-means all left one of the {clusters} clusters empty.")
+    runs = (estimator.setSeed(seed + run).setInitSteps(2 + run).fit(points) for run in range(_MAX_RUNS))
+    full = list(itertools.islice((model for model in runs if all(model.summary.clusterSizes)), _COMPARED_RUNS))
+    if not full:
+        raise RuntimeError(f"{_MAX_RUNS} runs of k-means all left one of the {clusters} clusters empty.")
+    return min(full, key=lambda model: round(model.summary.trainingCost, 9)).transform(points)

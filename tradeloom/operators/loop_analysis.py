@@ -98,6 +98,16 @@ def loop_exposure(loops: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def count_flagged_loops(loops: DataFrame, by: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """Per group, all its loops, those with a step that carries each of the `flags`, and the sound ones with none."""
+    has = {flag: F.array_contains(f"steps.{flag}", True) for flag in flags}
+    return loops.groupBy(*by).agg(
+        F.count("*").alias("loop_count"),
+        *(F.count_if(has[flag]).alias(f"{flag}_loops") for flag in flags),
+        F.count_if(~F.array_contains(F.array(*has.values()), True)).alias("sound_loops"),
+    )
+
+
 def recurring_circuits(loops: DataFrame, min_categories: int) -> DataFrame:
     """The circuits, written 'A>B>C' from their smallest code, with loops in at least `min_categories` products."""
     per_category = loops.groupBy(circuit().alias("countries"), "product_category").count()

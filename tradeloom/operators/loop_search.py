@@ -30,7 +30,7 @@ from tradeloom.sources.saved_table import SavedTable
 StepRule = Callable[[Column, Column], Column]
 
 CHAINED_HOPS = 4
-NARROW_BELOW_NEW_SHARE = 0.02
+NARROW_BELOW_SHARE = 0.02
 
 # After this edge a path can still go on and come home; `dearest_in` is that of its root.
 _CAN_GO_ON = "edge_onward > 0 AND step.price < dearest_in"
@@ -103,17 +103,17 @@ def find_loops(
     return (repeat_rows(loops) if seen["repeated"] else loops).select(*by, "root", "hops", "steps")
 
 
-def find_new_loops(edges: DataFrame, is_new: str, *, carry: Sequence[str] = ()) -> DataFrame:
-    """The loops with at least one edge that meets the SQL condition `is_new`.
+def find_loops_through(edges: DataFrame, marked: str, *, carry: Sequence[str] = ()) -> DataFrame:
+    """The loops with an edge that meets the SQL condition `marked`, such as being new. Steps say if they do.
 
-    If few edges are new, only those that share a rising chain with one of them are searched. If many
+    If few edges are marked, only those that share a rising chain with one of them are searched. If many
     are, nearly every edge does, and narrowing would cost more than it saves.
     """
-    flagged = edges.withColumn("is_new", F.expr(is_new))
-    new, total = flagged.selectExpr("count_if(is_new)", "count(*)").first()
-    if new < total * NARROW_BELOW_NEW_SHARE:
-        flagged = checkpoint(edges_around(flagged, "is_new"))
-    return find_loops(flagged, carry=[*carry, "is_new"]).where("array_contains(steps.is_new, true)")
+    flagged = edges.withColumn("marked", F.expr(marked))
+    count, total = flagged.selectExpr("count_if(marked)", "count(*)").first()
+    if count < total * NARROW_BELOW_SHARE:
+        flagged = checkpoint(edges_around(flagged, "marked"))
+    return find_loops(flagged, carry=[*carry, "marked"]).where("array_contains(steps.marked, true)")
 
 
 def never_earlier(column: str) -> StepRule:

@@ -146,7 +146,7 @@ def spread_paths(paths: DataFrame, count: int, edges: JoinTable) -> DataFrame:
     if not edges.is_broadcast:
         return paths
     cores = paths.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // _MIN_PATHS_PER_TASK), count // _MAX_PATHS_PER_TASK)
+    tasks = max(2, min(cores, count // _MIN_PATHS_PER_TASK), count // _MAX_PATHS_PER_TASK)
     return paths.repartition(tasks, "steps", "tip")
 
 

@@ -3,6 +3,8 @@
 Wherever rows are compared, null equals null and text compares exactly.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,13 @@ def double_entries(trades: DataFrame) -> DataFrame:
     return groups.where("group_size > 1").drop("content")
 
 
+def flag_trades(trades: DataFrame, findings: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to distinct `trades` one boolean column per finding: whether that table lists the trade's id."""
+    for name, found in findings.items():
+        trades = trades.join(found.select("id", F.lit(True).alias(name)), "id", "left")
+    return trades.fillna(False, list(findings))
+
+
 def resolve_countries(trades: DataFrame, countries: DataFrame) -> DataFrame:
     """Replace each endpoint by the code of the one country that it names, and add `<endpoint>_resolved`.
 

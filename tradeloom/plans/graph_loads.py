@@ -76,10 +76,11 @@ def load_graph_from_edge_csv(
     lines = read_lines(spark, input_path, layout).withColumn("batch", F.pmod(F.hash("line_no", "line"), F.lit(batches)))
     todo = dict(missing[:stop_after])
     checked = written(check_edge_lines(lines).where(F.col("batch").isin(list(todo))), partition_by=["batch"])
+    graph.merge_vertices(distinct_vertices(accepted(checked)))
     for batch, label in todo.items():
         part = checked.where(F.col("batch") == batch).drop("batch")
         graph.quarantine("lines").append(rejected_lines(part), label)
-        graph.add_edges(price_only_edges(accepted(part)), label)
+        graph.edges.append(price_only_edges(accepted(part)), label)
 
 
 def merge_edge_vertices(spark: SparkSession, edges_path: str, graph_dir: str) -> None:

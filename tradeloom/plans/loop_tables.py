@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.loops import edge_ids, loop_line
 from tradeloom.operators.edges import complete_edges, in_loads
-from tradeloom.operators.loop_search import find_loops, find_new_loops
+from tradeloom.operators.loop_search import find_loops, find_loops_through
 from tradeloom.sources.saved_table import SavedTable
 
 CARRIED_COLUMNS = ("edge_id", "quantity", "load_no")
@@ -49,5 +49,5 @@ def refresh_loop_table(spark: SparkSession, edges_path: str, output_dir: str, *,
     """
     table = loop_table(spark, output_dir)
     edges = in_loads(complete_edges(spark.read.parquet(edges_path)), expired + 1, arrived)
-    added = loop_rows(find_new_loops(edges, f"load_no = {arrived}", carry=CARRIED_COLUMNS))
+    added = loop_rows(find_loops_through(edges, f"load_no = {arrived}", carry=CARRIED_COLUMNS))
     table.replace(table.read().where(f"first_load > {expired} AND last_load != {arrived}").unionByName(added))

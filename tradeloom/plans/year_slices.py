@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tradeloom.functions.trades import UNDATED, slice_name
 from tradeloom.operators.edges import present
 from tradeloom.schemas import ROUTE, TRADE_EDGE_COLUMNS, TRADE_EDGE_SCHEMA
-from tradeloom.sources.folders import list_folder
+from tradeloom.sources.folders import exists
 from tradeloom.sources.saved_table import SavedTable, no_rows
-from tradeloom.sources.trade_source import Source, read_trades
+from tradeloom.sources.trade_source import Source, fetch_once, read_trades
 
 
 def read_slices(spark: SparkSession, table_dir: str, schema: str = TRADE_EDGE_SCHEMA) -> DataFrame:
     """The trades of a sliced table, with their `slice_name` as text."""
     sliced = f"{schema}, slice_name string"
-    return spark.read.schema(sliced).parquet(table_dir) if list_folder(spark, table_dir) else no_rows(spark, sliced)
+    return spark.read.schema(sliced).parquet(table_dir) if exists(spark, table_dir) else no_rows(spark, sliced)
 
 
 def extract_in_slices(
@@ -51,8 +51,11 @@ def save_edges_by_year(spark: SparkSession, trades_path: str, table_dir: str) ->
 
 
 def reload_year(spark: SparkSession, source: Source, table_dir: str, *, year: int) -> None:
-    """Replace one year of a sliced edge table by the source's trades. No other year is read or rewritten."""
-    incoming = present(_in_slices(read_trades(spark, source), [str(year)]), *ROUTE)
+    """Replace one year of a sliced edge table by the source's trades. No other year is read or rewritten.
+
+    The year is incomplete while it is being written, so run the job again if it was stopped.
+    """
+    incoming = fetch_once(present(_in_slices(read_trades(spark, source), [str(year)]), *ROUTE), source)
     incoming.select(*TRADE_EDGE_COLUMNS).write.parquet(f"{table_dir}/slice_name={year}", "overwrite")
 
 

@@ -18,15 +18,15 @@ levels AS MATERIALIZED (
 
 _ARRIVALS = f"""
 WITH RECURSIVE {_LEVELS},
-routes AS MATERIALIZED (SELECT origin, destination, list(price) AS prices FROM levels GROUP BY ALL),
-arrivals AS (
-    SELECT origin AS root, min(price) AS opening, destination AS tip, min(price) AS cheapest, max(price) AS dearest,
-           1 AS hops
-    FROM levels GROUP BY origin, destination
+arrivals(root, opening, tip, cheapest, hops, min_hops) USING KEY (root, opening, tip) AS (
+    SELECT origin, min(price), destination, min(price), 1, 1 FROM levels GROUP BY origin, destination
     UNION ALL
-    SELECT root, opening, destination, min(price), max(price), hops + 1
-    FROM (SELECT * EXCLUDE (prices), unnest(prices) AS price FROM arrivals JOIN routes ON origin = tip AND tip <> root)
-    WHERE price > cheapest GROUP BY ALL)"""
+    SELECT offer.*, coalesce(known.min_hops, offer.hops)
+    FROM (SELECT root, opening, destination AS tip, min(price) AS cheapest, max(hops) + 1 AS hops
+          FROM arrivals a JOIN levels ON origin = a.tip AND price > a.cheapest AND destination <> root
+          GROUP BY root, opening, destination) offer
+    LEFT JOIN recurring.arrivals known USING (root, opening, tip)
+    WHERE known.cheapest IS NULL OR offer.cheapest < known.cheapest)"""
 
 
 def sample_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def rising_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISING_REACH_SQL = f"""{_ARRIVALS}
-SELECT root, tip, min(cheapest) AS lowest_price, min(hops) AS min_hops FROM arrivals WHERE tip <> root GROUP BY ALL"""
+SELECT root, tip, min(cheapest) AS lowest_price, min(min_hops) AS min_hops FROM arrivals GROUP BY ALL"""
 
 
 def loop_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,10 @@ def loop_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOP_ROOTS_SQL = f"""{_ARRIVALS}
-SELECT code, min(hops) AS min_hops, max(dearest - opening)::DECIMAL(18,2) AS widest_spread
+SELECT code, min(min_hops) + 1 AS min_hops, max(price - opening)::DECIMAL(18,2) AS widest_spread
 FROM (SELECT DISTINCT unnest([origin, destination]) AS code FROM edge_list WHERE {COMPLETE})
-LEFT JOIN arrivals ON root = code AND tip = code GROUP BY code"""
+LEFT JOIN (arrivals JOIN levels ON origin = tip AND destination = root AND price > cheapest) ON root = code
+GROUP BY code"""
 
 
 def estimate_loop_counts(spark: SparkSession, data_dir: str) -> DataFrame:

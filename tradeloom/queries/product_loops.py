@@ -6,12 +6,16 @@ from tradeloom.functions.loops import first_step, joined, last_step
 from tradeloom.models.suspicious_loops import score_loops
 from tradeloom.operators.edges import prepare_edges, present, shipment_transactions
 from tradeloom.operators.lineage import checkpoint
-from tradeloom.operators.loop_analysis import format_loops, loop_exposure, recurring_circuits
+from tradeloom.operators.loop_analysis import count_flagged_loops, format_loops, loop_exposure, recurring_circuits
 from tradeloom.operators.loop_estimates import estimate_all_loops
 from tradeloom.operators.loop_search import find_loops, never_earlier
+from tradeloom.operators.quality import double_entries, flag_trades
 from tradeloom.operators.sampling import DEFAULT_SEED
+from tradeloom.operators.trade_statistics import price_outliers
 from tradeloom.plans import loop_reports
+from tradeloom.queries.quality import DOUBLE_ENTERED_TRADES_SQL
 from tradeloom.queries.sql_parts import PRICED_TRADES, TRANSACTION_LINES, UNIT_PRICE, with_loops
+from tradeloom.queries.trade_flows import PRICE_OUTLIERS_SQL
 from tradeloom.sources.folders import scratch_folder
 from tradeloom.sources.tables import read_table, table_path
 
@@ -87,6 +91,28 @@ FROM (SELECT *, list_position(origins, list_min(origins)) AS start FROM loops)
 GROUP BY ALL HAVING category_count >= 2"""
 
 
+def loops_from_faulty_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, how many loops rest on a mispriced or double-entered trade, and how many are sound."""
+    trades = read_table(spark, data_dir, "trades")
+    faults = {
+        "mispriced": price_outliers(trades, factor=5),
+        "double_entered": double_entries(trades).where("id != first_id"),
+    }
+    edges = checkpoint(flag_trades(_distinct_edges(spark, data_dir), faults))
+    return count_flagged_loops(find_loops(edges, by=_BY_CATEGORY, carry=list(faults)), _BY_CATEGORY, list(faults))
+
+
+LOOPS_FROM_FAULTY_TRADES_SQL = f"""{_DISTINCT_TRADE_LOOPS},
+flagged AS (
+    SELECT graph, edge_ids, bool_or(id IN (SELECT id FROM ({PRICE_OUTLIERS_SQL}))) AS mispriced,
+           bool_or(id IN (SELECT id FROM ({DOUBLE_ENTERED_TRADES_SQL}) WHERE id <> first_id)) AS double_entered
+    FROM (SELECT graph, edge_ids, unnest(steps).id AS id FROM loops) GROUP BY ALL)
+SELECT graph AS product_category, count(*) AS loop_count, count(*) FILTER (mispriced) AS mispriced_loops,
+       count(*) FILTER (double_entered) AS double_entered_loops,
+       count(*) FILTER (NOT mispriced AND NOT double_entered) AS sound_loops
+FROM flagged GROUP BY ALL"""
+
+
 def shipment_loops_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's loops between nations, with the trades derived from order data."""
     tables = (read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "supplier", "nation"))

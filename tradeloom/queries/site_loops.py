@@ -7,6 +7,8 @@ from tradeloom.functions.loops import edge_ids, first_step, last_step
 from tradeloom.operators import loop_analysis, loop_decisions, loop_search, paths
 from tradeloom.operators.edges import complete_edges
 from tradeloom.operators.graph import distinct_vertices
+from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.skew import lookup
 from tradeloom.plans import loop_tables
 from tradeloom.queries.sql_parts import SITE_LOOPS
 from tradeloom.schemas import EDGE_COLUMNS, ROUTE
@@ -114,6 +116,20 @@ SELECT edge_ids, root, hops,
 FROM marked WHERE NOT (oldest IN loads AND newest IN loads)"""
 
 
+def loops_through_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops that pass through a site that is not on record, as they would through a missing trader."""
+    on_record = read_table(spark, data_dir, "sites").selectExpr("code AS origin", "true AS on_record")
+    edges = lookup(_edges(spark, data_dir), on_record, ["origin"], "left")
+    loops = loop_search.find_loops_through(checkpoint(edges), "on_record IS NULL", carry=["edge_id"])
+    unknown_sites = F.expr("filter(steps, step -> step.marked).origin AS unknown_sites")
+    return loops.select(edge_ids(), "root", "hops", unknown_sites)
+
+
+LOOPS_THROUGH_UNKNOWN_SITES_SQL = f"""{SITE_LOOPS}
+SELECT edge_ids, root, hops, list(edge.origin ORDER BY step) AS unknown_sites
+FROM {_STEPS} ANTI JOIN sites ON code = edge.origin GROUP BY ALL"""
+
+
 def top_loops_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred loops that gain most when the largest possible lot travels all the way."""
     return loop_analysis.top_gains(_loops(spark, data_dir, "edge_id", "quantity"), count=100)

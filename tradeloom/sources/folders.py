@@ -52,18 +52,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside `folder`; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in `folder` that match a glob, highest first. Each is fetched from the JVM only when asked for."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    for entry in reversed(file_system.globStatus(path) or []):
+        yield entry.getPath().getName()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` holds the marker that Spark writes after all the data files."""
-    file_system, path = _locate(spark, f"{folder}/{_FINISHED_MARKER}")
-    return file_system.exists(path)
+    return exists(spark, f"{folder}/{_FINISHED_MARKER}")
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
@@ -74,5 +78,5 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

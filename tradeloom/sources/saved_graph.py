@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.graph import distinct_vertices, join_endpoints, unknown_vertices
+from tradeloom.operators.lineage import measured
 from tradeloom.sources.saved_table import SavedTable
 
 
@@ -38,7 +39,9 @@ class SavedGraph:
 
     def merge_vertices(self, incoming: DataFrame) -> None:
         """Store those of `incoming` whose code is not stored yet, each once."""
-        self.vertices.append(unknown_vertices(self._codes.read(), incoming))
+        unknown, seen = measured(unknown_vertices(self._codes.read(), incoming), rows="count(*)")
+        if seen["rows"]:
+            self.vertices.append(unknown)
 
     def add_edges(self, edges: DataFrame, label: str | None = None) -> None:
         """Merge the endpoints of `edges` into the vertices and append the edges, once per `label`."""

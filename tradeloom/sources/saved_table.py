@@ -1,14 +1,14 @@
 """Parquet tables that a stopped job never leaves half changed."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.sources.folders import is_finished, list_folder, mark_finished
+from tradeloom.sources.folders import is_finished, mark_finished, names_descending
 
 _PART_NAME = re.compile(r"(?P<version>\d{8})\.(?P<kind>append|replace)(?:\.(?P<label>[\w-]+))?")
 
@@ -51,15 +51,15 @@ class SavedTable:
 
     def version(self) -> int:
         """The number of the newest finished write, or 0."""
-        return max((part.version for part in self._live_parts()), default=0)
+        return next((part.version for part in self._finished()), 0)
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
-        return [part.label for part in self._parts() if part.label and is_finished(self.spark, part.folder)]
+        return [part.label for part in self._finished() if part.label][::-1]
 
     def has(self, label: str) -> bool:
         """Whether a write under `label` has finished."""
-        return bool(self._labelled(label))
+        return any(self._finished(f"*.*.{label}"))
 
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned frame."""
@@ -67,7 +67,7 @@ class SavedTable:
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were written under `label`."""
-        return self._read(self._labelled(label))
+        return self._read(list(self._finished(f"*.*.{label}")))
 
     def read_flagged(self, flag: str, since: int) -> DataFrame:
         """The present content, with the column `flag` true for rows written after version `since`."""
@@ -79,14 +79,13 @@ class SavedTable:
         return self._read(older).withColumn(flag, F.lit(False)).unionByName(newer, allowMissingColumns=True)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and self.has(label):
-            return
-        version = max((part.version for part in self._parts()), default=0) + 1
+        version = next((part.version for part in self._newest_first()), 0) + 1
         name = f"{version:08d}.{kind}" + (f".{label}" if label else "")
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
-        rows.write.parquet(f"{self.folder}/{name}")
-        mark_finished(self.spark, f"{self.folder}/{name}")
+        if not (label and self.has(label)):
+            rows.write.parquet(f"{self.folder}/{name}")
+            mark_finished(self.spark, f"{self.folder}/{name}")
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if parts:
@@ -96,23 +95,20 @@ class SavedTable:
             raise FileNotFoundError(f"Nothing has been saved in {self.folder}.")
         return no_rows(self.spark, self.schema)
 
-    def _parts(self) -> list[_Part]:
-        names = filter(None, map(_PART_NAME.fullmatch, list_folder(self.spark, self.folder)))
-        return [
-            _Part(int(name["version"]), name["kind"] == "replace", name["label"], f"{self.folder}/{name[0]}")
-            for name in names
-        ]
+    def _newest_first(self, pattern: str = "*") -> Iterator[_Part]:
+        for name in names_descending(self.spark, self.folder, pattern):
+            if part := _PART_NAME.fullmatch(name):
+                yield _Part(int(part["version"]), part["kind"] == "replace", part["label"], f"{self.folder}/{name}")
 
-    def _labelled(self, label: str) -> list[_Part]:
-        return [part for part in self._parts() if part.label == label and is_finished(self.spark, part.folder)]
+    def _finished(self, pattern: str = "*") -> Iterator[_Part]:
+        return (part for part in self._newest_first(pattern) if is_finished(self.spark, part.folder))
 
     def _live_parts(self) -> list[_Part]:
         live = []
-        for part in reversed(self._parts()):
-            if is_finished(self.spark, part.folder):
-                live.append(part)
-                if part.replaces:
-                    break
+        for part in self._finished():
+            live.append(part)
+            if part.replaces:
+                break
         return live[::-1]
 
 
