@@ -50,6 +50,7 @@ def crashes(monkeypatch):
         streams.stream_route_totals,
         streams.stream_weekly_exports,
         streams.stream_ladder_tops,
+        streams.stream_round_trip_alerts,
         streams.stream_loops,
     ],
 )

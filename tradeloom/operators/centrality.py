@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tradeloom.operators.edges import present
 from tradeloom.operators.kernels import matrix_betweenness, numbered_ends
 from tradeloom.operators.lineage import checkpoint, iterate, measured, union_all, written
-from tradeloom.operators.skew import JoinTable, lookup
+from tradeloom.operators.skew import JoinTable, apply_to_small_groups, lookup
 from tradeloom.operators.windows import with_group_totals
 from tradeloom.schemas import ROUTE
-from tradeloom.session import shuffle_partitions
 
 MAX_MATRIX_VERTICES = 512
 
@@ -69,24 +68,30 @@ def betweenness(edges: DataFrame, by: str, max_matrix_vertices: int = MAX_MATRIX
     outward from every source, then pass dependencies back. A graph measured to have at most
     `max_matrix_vertices` is solved with small matrices inside a task, and any larger one with joins.
     """
-    links = checkpoint(present(edges, by).where("origin != destination").select(by, *ROUTE).distinct())
+    distinct = present(edges, by).where("origin != destination").select(by, *ROUTE).distinct()
+    links, total = measured(distinct, links="count(*)")
     sizes = links.selectExpr(by, "explode(array(origin, destination)) AS code").distinct().groupBy(by).count()
     large, seen = measured(sizes.where(F.col("count") > max_matrix_vertices).select(by), graphs="count(*)")
 
-    result = _betweenness_by_matrices(lookup(links, large, [by], "left_anti") if seen["graphs"] else links, by)
+    small = lookup(links, large, [by], "left_anti") if seen["graphs"] else links
+    result = _betweenness_by_matrices(small, by, total["links"])
     if seen["graphs"]:
         result = result.unionByName(_betweenness_by_joins(lookup(links, large, [by], "left_semi"), by))
     return result.where("betweenness > 0")
 
 
-def _betweenness_by_matrices(links: DataFrame, by: str) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        codes, origins, destinations = numbered_ends(graph)
-        scores = matrix_betweenness(len(codes), origins, destinations)
-        return pa.table({by: pa.repeat(graph[by][0], len(codes)), "code": codes, "betweenness": scores})
+def _betweenness_by_matrices(links: DataFrame, by: str, link_count: int) -> DataFrame:
+    def solve(batch: pa.Table) -> pa.Table:
+        rest, results = batch.sort_by(by), []
+        for size in rest[by].value_counts().field("counts").to_pylist():
+            graph, rest = rest[:size], rest[size:]
+            codes, origins, destinations = numbered_ends(graph)
+            scores = matrix_betweenness(len(codes), origins, destinations)
+            results.append(pa.table({by: pa.repeat(graph[by][0], len(codes)), "code": codes, "betweenness": scores}))
+        return pa.concat_tables(results).combine_chunks()
 
     schema = links.selectExpr(by, "origin AS code", "0D AS betweenness").schema.toNullable()
-    return links.repartition(shuffle_partitions(links.sparkSession), by).groupBy(by).applyInArrow(solve, schema)
+    return apply_to_small_groups(links, by, link_count, solve, schema)
 
 
 def _betweenness_by_joins(links: DataFrame, by: str) -> DataFrame:

@@ -9,10 +9,9 @@ from tradeloom.operators.graph import distinct_vertices, index_vertices, join_en
 from tradeloom.operators.kernels import numbered_ends, strong_components
 from tradeloom.operators.lineage import checkpoint, converge, measured, union_all, written
 from tradeloom.operators.propagation import lowest_values
-from tradeloom.operators.skew import JoinTable, heavy_keys
+from tradeloom.operators.skew import JoinTable, apply_to_small_groups, heavy_keys
 from tradeloom.operators.windows import number_rows, with_group_totals
 from tradeloom.schemas import ROUTE
-from tradeloom.session import shuffle_partitions
 
 MAX_TASK_LINKS = 200_000
 
@@ -98,9 +97,7 @@ def _finish_in_tasks(pieces: DataFrame, total_links: int) -> DataFrame:
         components = vertices.take(strong_components(len(vertices), origins, destinations))
         return pa.table({"vertex_id": vertices, "component": components})
 
-    batches = max(shuffle_partitions(pieces.sparkSession), total_links // MAX_TASK_LINKS)
-    batched = pieces.select(*ROUTE, F.pmod(F.xxhash64("piece"), F.lit(batches)).alias("batch"))
-    return batched.groupBy("batch").applyInArrow(solve, "vertex_id bigint, component bigint")
+    return apply_to_small_groups(pieces, "piece", total_links, solve, "vertex_id bigint, component bigint")
 
 
 def _lowest_in_both_directions(links: DataFrame) -> DataFrame:

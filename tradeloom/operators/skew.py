@@ -3,8 +3,9 @@
 A sample decides only how the work is split. It never decides which rows are in a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -19,6 +20,8 @@ MAX_HEAVY_KEYS = 4096
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 # Lanes are hashed to tasks, and a handful could easily fall on the same one.
 _MIN_LANES = 32
+_ROWS_PER_PYTHON_CALL = 100_000
+_MIN_ROWS_PER_PYTHON_TASK = 5_000
 _TABLE_KEY = "_table_"
 
 
@@ -88,6 +91,19 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return short.unionByName(long).withColumn("copy_no", numbers).drop("_first", copies)
 
 
+def apply_to_small_groups(
+    rows: DataFrame, key: str, row_count: int, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Call `solve` on batches of whole groups, which the caller has measured to be small.
+
+    One call per group would spend most of its time on the way to Python and back.
+    """
+    batches = max(shuffle_partitions(rows.sparkSession), row_count // _ROWS_PER_PYTHON_CALL)
+    batched = rows.withColumn("_batch", F.pmod(F.xxhash64(key), F.lit(batches)).cast("int"))
+    tasks = min(shuffle_partitions(rows.sparkSession), 2 + row_count // _MIN_ROWS_PER_PYTHON_TASK)
+    return batched.repartitionById(tasks, "_batch").groupBy("_batch").applyInArrow(solve, schema)
+
+
 class JoinTable:
     """A table with any number of rows per key, saved once to be joined in every step of an iteration.
 

@@ -23,7 +23,6 @@ _COMBINE: dict[Kind, Callable[[Column, Column], Column]] = {
     "min": F.least,
     "max": F.greatest,
 }
-_RANGES_PER_TASK = 4
 
 
 class Tally(NamedTuple):
@@ -70,11 +69,12 @@ def with_tallies(
 
 
 def _tally_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, tallies: Mapping[str, Tally]) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
     # The input partition breaks ties, so that even a run of equal rows is cut. Range bounds come from a
     # sample; the checkpoint makes both readers below see the same ones.
     ranges = checkpoint(
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *order, "_input")
+        .repartitionByRange(tasks, *keys, *order, "_input")
         .withColumn("_range", F.spark_partition_id())
     ).withColumn("_group", F.struct(*keys))
 
@@ -90,9 +90,8 @@ def _tally_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, tallies
         earlier = F.col("_carried")[name]
         return (earlier if tally.whole_group else _COMBINE[tally.kind](earlier, tally.over(within))).alias(name)
 
-    return ranges.join(F.broadcast(carried), ["_group", "_range"]).select(
-        *rows.columns, *(finished(name, tally) for name, tally in tallies.items())
-    )
+    told = ranges.repartitionById(tasks, "_range").join(F.broadcast(carried), ["_group", "_range"])
+    return told.select(*rows.columns, *(finished(name, tally) for name, tally in tallies.items()))
 
 
 def with_group_totals(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tradeloom.schemas import FEED_SCHEMA
-from tradeloom.session import session_settings
+from tradeloom.session import session_settings, shuffle_partitions
 from tradeloom.sources.folders import scratch_scope
+from tradeloom.sources.saved_table import SavedTable
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,6 +30,8 @@ class StreamJob(ABC):
 
     It resumes from `progress_dir`, and every input row takes effect exactly once. With an `interval`
     such as '1 minute' it runs until it is stopped; without one it ends when it has caught up.
+    A job with state splits it into `state_partitions`, by default the session's shuffle partitions;
+    that number is fixed at its first start.
     """
 
     input_schema: ClassVar[str] = FEED_SCHEMA
@@ -39,6 +43,7 @@ class StreamJob(ABC):
     _: KW_ONLY
     interval: str | None = None
     max_batch_bytes: int = 64 * 2**30
+    state_partitions: int | None = None
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -57,7 +62,8 @@ class StreamJob(ABC):
         rows = self.read(self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes))
         writer = self.writer(rows).option("checkpointLocation", self.progress_dir)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(self.spark, _STATE_SETTINGS):
+        partitions = str(self.state_partitions or shuffle_partitions(self.spark))
+        with session_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return writer.trigger(**trigger).start()
 
     def run(self) -> None:
@@ -85,3 +91,9 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None], mode:
             handle(batch, f"stream-{stream}-batch-{number}")
 
     return rows.writeStream.outputMode(mode).foreachBatch(labelled)
+
+
+def with_history(batch: DataFrame, history: SavedTable, label: str) -> DataFrame:
+    """Append `batch` to `history` and return all its rows, with `arrived` true for those of this batch."""
+    history.append(batch, label)
+    return history.read_flagged("arrived", since=history.version() - 1)

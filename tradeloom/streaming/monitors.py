@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.edges import prepare_edges, present
 from tradeloom.operators.ladders import ladder_tops
+from tradeloom.operators.round_trips import quick_round_trips
 from tradeloom.schemas import EDGE_SCHEMA, PRICE_TYPE
-from tradeloom.sources.saved_table import UpsertTable
-from tradeloom.streaming.job import StreamJob, each_batch
+from tradeloom.sources.saved_table import SavedTable, UpsertTable
+from tradeloom.streaming.job import StreamJob, each_batch, with_history
 
 _SECONDS_PER_DAY = 86_400
 
@@ -92,42 +93,26 @@ class LadderTops(StreamJob):
 class RoundTripAlerts(StreamJob):
     """Append an alert when a sale is soon followed by a dearer one in the opposite direction.
 
-    The feed is joined to itself on route and time slot. A slot is as long as the allowed delay, so an
-    answer lies in the sale's slot or the next, and a busy route is spread over all its slots.
+    Either sale may arrive first and any time later, so all of them are kept, in a table and not as state.
     """
 
     within_seconds: int = 600
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        delay = self.within_seconds * 1_000_000
-        sales = (
-            prepare_edges(rows.where("origin != destination"), keep=["message_id", "unix_micros(sent_at) AS sent"])
-            .where("price > 0")
-            .withColumn("slot", F.expr(f"(sent - pmod(sent, {delay + 1})) div {delay + 1}"))
-        )
-
-        def leg(name: str, root: str, partner: str, slot: str) -> DataFrame:
-            return sales.selectExpr(
-                f"{root} AS root",
-                f"{partner} AS partner",
-                f"{slot} AS slot",
-                f"message_id AS {name}_id",
-                f"price AS {name}_price",
-                f"sent AS {name}_sent",
-            )
-
-        alerts = (
-            leg("out", "origin", "destination", "explode(array(slot, slot + 1))")
-            .join(leg("back", "destination", "origin", "slot"), ["root", "partner", "slot"])
-            .where(f"back_price > out_price AND back_sent - out_sent BETWEEN 0 AND {delay}")
-            .select("out_id", "back_id", "root", "partner", "out_price", "back_price")
-        )
-        return alerts.writeStream.format("parquet").option("path", self.output_dir)
+        return each_batch(prepare_edges(rows, keep=["message_id", "sent_at"]), self._store)
 
     def result(self) -> DataFrame:
+        return self._alerts().read()
+
+    def _alerts(self) -> SavedTable:
         prices = f"out_price {PRICE_TYPE}, back_price {PRICE_TYPE}"
         schema = f"out_id bigint, back_id bigint, root string, partner string, {prices}"
-        return self.spark.read.schema(schema).parquet(self.output_dir)
+        return SavedTable(self.spark, f"{self.output_dir}/alerts", schema)
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        schema = f"{EDGE_SCHEMA}, message_id bigint, sent_at timestamp"
+        sales = SavedTable(self.spark, f"{self.output_dir}/sales", schema)
+        self._alerts().append(quick_round_trips(with_history(batch, sales, label), self.within_seconds), label)
 
 
 def _counter_table(job: StreamJob, schema: str, keys: list[str]) -> UpsertTable:
