@@ -6,18 +6,16 @@ new batch finds its unseen lines by a merge anti-join that never shuffles the hi
 """
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.documents import WHITESPACE, ascii_lower, document_key, once, text_or_empty, with_findings
-from tradeloom.operators.lineage import measured, union_all, written
+from tradeloom.operators.lineage import measured, written
 from tradeloom.operators.skew import lookup
 from tradeloom.session import shuffle_partitions
+from tradeloom.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
 from tradeloom.sources.folders import is_finished, names_descending, scratch_folder
 
 _ENTRY = "hash binary, documents bigint, keeper bigint"
@@ -87,34 +85,17 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Only a hash's oldest entry names a keeper."""
-        entries = union_all(map(self._read, runs)).groupBy("hash")
+        entries = union_bucketed([self._read(run) for run in runs], ["hash"]).groupBy("hash")
         return entries.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def _path(self, run: Run) -> str:
         return f"{self._folder}/{_RUN_NAME.format(*run)}"
 
     def _write(self, run: Run, entries: DataFrame) -> None:
-        writer = entries.write.mode("overwrite").bucketBy(run.buckets, "hash").sortBy("hash")
-        with self._table_name() as table:
-            writer.saveAsTable(table, "parquet", path=self._path(run))
+        write_bucketed(entries, self._path(run), ["hash"], run.buckets, "overwrite")
 
     def _read(self, run: Run) -> DataFrame:
-        location = self._path(run).replace("\\", "\\\\").replace("'", "\\'")
-        with self._table_name() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_ENTRY}) USING parquet "
-                f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table leaves its files and readers."""
-        table = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return read_bucketed(self._spark, self._path(run), _ENTRY, ["hash"], run.buckets)
 
 
 def hashed_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
