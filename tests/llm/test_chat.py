@@ -80,7 +80,8 @@ def test_the_state_machine_names_each_faulty_turn(spark):
 
 def test_a_template_can_train_on_its_end_marker(spark):
     roles = {**INSTRUCTION_TEMPLATE.roles, "assistant": Role("<|bot|>", "<|end|>", loss=True, closing_loss=True)}
-    segments = format_segments(turn_frame(spark, [(1, 0, "assistant", "Hi")]), replace(INSTRUCTION_TEMPLATE, roles=roles))
+    template = replace(INSTRUCTION_TEMPLATE, roles=roles)
+    segments = format_segments(turn_frame(spark, [(1, 0, "assistant", "Hi")]), template)
     assert [row.text for row in segments.where("loss").orderBy("part").collect()] == ["Hi", "<|end|>"]
 
 

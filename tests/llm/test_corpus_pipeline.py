@@ -18,7 +18,8 @@ LEAK = Doc(300, f"{prose('host', 100)} {QUESTION}")
 
 
 def write_tables(spark, folder, docs):
-    documents(spark, docs).withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{folder}/documents.parquet")
+    measured = documents(spark, docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    measured.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc.doc_id, 1) for doc in docs[:30] + docs[:1]] + [(-7, 1), (None, 1), (100, None), (101, 0)]
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -56,7 +56,8 @@ def verdict(doc):
         tiles = [] if runs.isdisjoint(zip(*(item[shift:] for shift in range(4)))) else plain_tiles(item, text, 4)
         if tiles and (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.5:
             leaks.append((item_id, coverage, len(tiles)))
-    return doc.doc_id, bool(leaks), len(leaks), *min(leaks, key=lambda leak: (-leak[1], leak[0]), default=(None, 0.0, 0))
+    best = min(leaks, key=lambda leak: (-leak[1], leak[0]), default=(None, 0.0, 0))
+    return doc.doc_id, bool(leaks), len(leaks), *best
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def verdicts():
 
 
 def benchmark(spark, items=ITEMS):
-    return frame(spark, [(*item, "own", "own") for item in items], "item_id bigint, text string, item string, seeds string")
+    rows = [(*item, "own", "own") for item in items]
+    return frame(spark, rows, "item_id bigint, text string, item string, seeds string")
 
 
 @settings(deadline=None, database=None, max_examples=300)

@@ -15,7 +15,7 @@ LANGUAGES = {f"l{number}": " ".join(random.Random(number).sample(SYLLABLES, 12))
 
 
 def texts(seeds, length):
-    return [Doc(seed, prose(f"{lang}{seed}", length, parts), lang) for lang, parts in LANGUAGES.items() for seed in seeds]
+    return [Doc(n, prose(f"{lang}{n}", length, parts), lang) for lang, parts in LANGUAGES.items() for n in seeds]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,8 @@ def test_decoding_corrects_fewer_wrong_bits_than_half_the_code_distance(language
 @pytest.mark.parametrize(("examples", "expected"), [([], ("und", 0.0)), ([Doc(1, "only one")], ("en", 1.0))])
 def test_models_of_no_or_one_language(spark, examples, expected):
     model = fit_language_model(documents(spark, examples))
-    assert rows_of(identify_languages(documents(spark, [Doc(1, "word")]), model).select("lang_pred", "score")) == {expected: 1}
+    predicted = identify_languages(documents(spark, [Doc(1, "word")]), model)
+    assert predicted.select("lang_pred", "score").collect() == [expected]
 
 
 def test_a_tie_goes_to_the_first_language_and_an_empty_table_has_no_rows(spark):

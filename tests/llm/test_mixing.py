@@ -58,7 +58,8 @@ def test_the_blocks_hold_exactly_the_words_reported_as_taken(mixed):
     assert Counter(int(word.split(".")[0]) for word in uses.elements()) == +Counter({r.doc_id: r.taken for r in usage})
     for block in blocks:
         assert sum(len(text.split()) for text in block.texts) == block.n_words
-        assert all(text in DOCS[n].text and DOCS[n].source == block.source for n, text in zip(block.doc_ids, block.texts))
+        for doc_id, text in zip(block.doc_ids, block.texts):
+            assert text in DOCS[doc_id].text and DOCS[doc_id].source == block.source
     assert max(Counter(block.source for block in blocks if block.n_words != 8).values()) <= 3
 
 

@@ -92,7 +92,8 @@ def test_long_runs_and_many_matches_take_no_recursion(spark):
 def test_em_recovers_reliabilities_and_beats_a_majority_vote():
     draw, reliabilities = np.random.default_rng(1), np.array([0.97, 0.9, 0.62, 0.6, 0.6])
     truth = draw.choice([-1, 1], 20_000, p=[0.6, 0.4])
-    votes = np.where(draw.random((20_000, 5)) < reliabilities, 1, -1) * truth[:, None] * (draw.random((20_000, 5)) < 0.7)
+    votes = np.where(draw.random((20_000, 5)) < reliabilities, 1, -1) * truth[:, None]
+    votes *= draw.random(votes.shape) < 0.7
     estimated, posteriors = estimate_reliabilities(votes, np.zeros(20_000, int), np.ones(20_000))
     assert estimated == pytest.approx(reliabilities, abs=0.03)
     majority = np.where(votes.sum(axis=1) > 0, 1, -1)

@@ -56,7 +56,8 @@ def test_unlabelled_good_text_stays_and_junk_that_passes_the_rules_goes(spark, l
 def test_a_score_is_per_ngram_and_depends_on_no_other_row(spark, log_ratios):
     text = JUNK[0].text
     docs = [Doc(0, text), Doc(1, text.split()[0]), Doc(2, text), Doc(3, f"{text} " * 50)]
-    scores = dict(judge_quality(documents(spark, docs, partitions=1), log_ratios).select("doc_id", "log_ratio").collect())
+    verdicts = judge_quality(documents(spark, docs, partitions=1), log_ratios)
+    scores = dict(verdicts.select("doc_id", "log_ratio").collect())
     assert scores[0] == scores[2] == pytest.approx(scores[3], rel=0.01)
 
 

@@ -74,7 +74,7 @@ def test_document_languages(spark, tiny_data, docs):
 
 
 def test_benchmark_leaks(spark, small_data):
-    quoting = run_sql(small_data, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    quoting = run_sql(small_data, "SELECT doc_id FROM documents d SEMI JOIN benchmark b ON contains(d.text, b.text)")
     assert rows_of(queries.benchmark_leaks(spark, small_data).where("contaminated").select("doc_id")) >= bag(quoting)
     assert quoting
 

@@ -40,7 +40,9 @@ def components(docs):
     return [(doc, own, [d for d, p in zip(docs, prints) if p in group[own]]) for doc, own in zip(docs, prints)]
 
 
-@pytest.mark.parametrize("text", ["a" + " " * 2 * BATCH_BYTES + "B", "a b" + " " * BATCH_BYTES + "c " + "d" * BATCH_BYTES + " e"], ids=len)
+@pytest.mark.parametrize(
+    "text", ["a" + " " * 2 * BATCH_BYTES + "B", "a b" + " " * BATCH_BYTES + "c " + "d" * BATCH_BYTES + " e"], ids=len
+)
 def test_shingles_run_across_the_stretches_of_a_long_text(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 

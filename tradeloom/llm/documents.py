@@ -19,7 +19,8 @@ def text_or_empty() -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def in_fold(folds: int, fold: int) -> Column:

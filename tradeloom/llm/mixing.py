@@ -68,9 +68,8 @@ class Mix:
             .agg(F.sort_array(F.collect_list(passage)).alias("passages"))
         )
         named = self.slots.join(F.broadcast(self.sources), "source_no")
-        return filled.join(named, ["shard", "slot"]).selectExpr(
-            "shard", "slot", "source", "epoch", "block", "n_words", "passages.doc_id AS doc_ids", "passages.text AS texts"
-        )
+        contents = filled.selectExpr("shard", "slot", "passages.doc_id AS doc_ids", "passages.text AS texts")
+        return named.select("shard", "slot", "source", "epoch", "block", "n_words").join(contents, ["shard", "slot"])
 
     def _pieces(self) -> DataFrame:
         """For each slot and each document in its block: the `offset` in the block, `first_word` and `length`."""

@@ -39,15 +39,16 @@ def find_personal_data(docs: DataFrame, *, min_probability: float = 0.5) -> Pers
     votes, features = labelers(), shape_features()
     candidates = written(_candidates(docs))
     is_match = F.col("value").isNotNull()
-    described = written(_located(candidates.where(is_match)).withColumns(votes | features).drop("before", "after", "value"))
+    matches = _located(candidates.where(is_match))
+    described = written(matches.withColumns(votes | features).drop("before", "after", "value"))
     classifier = fit_weak_classifier(described, "kind", list(votes), list(features))
 
-    judged = described.withColumns({"certain": F.col("kind").isin(CERTAIN_KINDS), "probability": classifier.probability()})
-    accepted = _without_overlaps(judged.where(F.col("certain") | (F.col("probability") > min_probability)))
+    verdict = {"certain": F.col("kind").isin(CERTAIN_KINDS), "probability": classifier.probability()}
+    accepted = described.withColumns(verdict).where(F.col("certain") | (F.col("probability") > min_probability))
     span = F.struct("start", "end", "kind", "certain", "probability")
-    spans = accepted.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    documents = candidates.where(~is_match).select("row", "key").join(spans, "row", "left")
-    return PersonalData(documents.select("key.doc_id", "key", F.coalesce("spans", F.array()).alias("spans")), classifier)
+    spans = _without_overlaps(accepted).groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    joined = candidates.where(~is_match).select("row", "key").join(spans, "row", "left")
+    return PersonalData(joined.select("key.doc_id", "key", F.coalesce("spans", F.array()).alias("spans")), classifier)
 
 
 def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
@@ -55,13 +56,14 @@ def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
     marked = with_findings(docs, found.documents.where("size(spans) > 0").select("key", "spans").distinct())
     text, spans = F.col("doc.text"), F.col("spans")
 
+    def label(span: Column) -> Column:
+        return F.struct(span["start"].alias("at"), F.format_string("[%s]", F.upper(span["kind"])).alias("text"))
+
     def masked(characters: Column) -> Column:
         hidden = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
         visible = F.array_except(F.sequence(F.lit(0), F.size(characters) - 1), hidden)
         kept = F.transform(visible, lambda at: F.struct(at.alias("at"), characters[at].alias("text")))
-        label = lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        labels = F.transform(spans, lambda span: F.struct(span["start"].alias("at"), label(span).alias("text")))
-        return F.array_join(F.sort_array(F.concat(kept, labels))["text"], "")
+        return F.array_join(F.sort_array(F.concat(kept, F.transform(spans, label)))["text"], "")
 
     cleaned = F.when(spans.isNull(), text).otherwise(once(F.split(text, ""), masked))
     return marked.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")

@@ -87,7 +87,9 @@ FINDERS = {
     "spelled_email": Finder(
         r"(?i)(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", r"[\[(]"
     ),
-    "address": Finder(rf"(?=[0-9])(?<![\w.-])[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}? {any_of(STREET_TYPES)}", "[0-9]"),
+    "address": Finder(
+        rf"(?=[0-9])(?<![\w.-])[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}? {any_of(STREET_TYPES)}", "[0-9]"
+    ),
     "name": Finder(
         rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?<!\p{{L}})(?!{any_of(NAME_CUES)})"
         r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?!\p{L})",

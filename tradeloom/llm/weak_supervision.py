@@ -5,6 +5,7 @@ however many rows are counted, and both fits below work on those counts.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,8 @@ class WeakClassifier(NamedTuple):
         """The probability that a row is positive. Values that training never saw weigh nothing."""
         logit = F.lit(0.0)
         for column in dict.fromkeys(column for column, _ in self.weights):
-            pairs = (part for (name, value), weight in self.weights.items() if name == column for part in (value, weight))
-            logit += F.coalesce(F.create_map(*map(F.lit, pairs))[F.col(column)], F.lit(0.0))
+            pairs = ((value, weight) for (name, value), weight in self.weights.items() if name == column)
+            logit += F.coalesce(F.create_map(*map(F.lit, chain(*pairs)))[F.col(column)], F.lit(0.0))
         return 1 / (1 + F.exp(-logit))
 
 
@@ -77,7 +78,8 @@ def estimate_reliabilities(votes: np.ndarray, groups: np.ndarray, counts: np.nda
         right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
         estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)
         reliabilities, before = np.clip(estimate, *_RELIABILITY_RANGE), reliabilities
-        shares = np.clip((np.bincount(groups, voted * posteriors) + 1) / (np.bincount(groups, voted) + 2), *_SHARE_RANGE)
+        positives = np.bincount(groups, voted * posteriors)
+        shares = np.clip((positives + 1) / (np.bincount(groups, voted) + 2), *_SHARE_RANGE)
         if np.abs(reliabilities - before).max() < _TOLERANCE:
             break
     return reliabilities, posteriors
