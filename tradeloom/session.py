@@ -41,6 +41,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of `spark` and these, for plans that must not disturb the caller's other queries."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def heavy_key_rows(spark: SparkSession) -> int:
     """The number of rows up to which one key is always left to one task."""
     return int(spark.conf.get(HEAVY_KEY_ROWS, "25000"))
