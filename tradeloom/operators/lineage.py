@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradeloom.session import shuffle_partitions
+from tradeloom.sources.bucketed import write_bucketed
 from tradeloom.sources.folders import scratch_folder, shared_folder
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,6 +31,12 @@ def written(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `written`, but partitioned and sorted so that later joins on `keys` move only their other side."""
+    spark = frame.sparkSession
+    return write_bucketed(frame, scratch_folder(spark, "buckets"), keys, shuffle_partitions(spark))
+
+
 def measured(frame: DataFrame, save: Step = checkpoint, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Save `frame` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()

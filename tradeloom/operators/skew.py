@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tradeloom.operators.lineage import checkpoint, measured
-from tradeloom.session import broadcast_bytes, heavy_key_rows, session_settings, shuffle_partitions
+from tradeloom.operators.lineage import bucketed, measured
+from tradeloom.session import broadcast_bytes, heavy_key_rows, shuffle_partitions
 
 HeavyKeys = Sequence[int]
 
@@ -46,10 +46,15 @@ def is_heavy(keys: Sequence[Column | str], heavy: HeavyKeys) -> Column:
     return F.xxhash64(*keys).isin(list(heavy))
 
 
+def total_bytes(table: DataFrame, condition: str = "true") -> str:
+    """A SQL aggregate for the memory that the columns of `table` take in the rows that meet `condition`."""
+    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return f"coalesce(sum(if({condition}, {row_bytes}, 0)), 0)"
+
+
 def save_and_size(table: DataFrame, joins_per_job: int = 1) -> tuple[DataFrame, bool]:
     """Save `table` and tell whether its size allows a broadcast. One that serves several joins may be larger."""
-    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    saved, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
+    saved, size = measured(table, bytes=total_bytes(table))
     return saved, size["bytes"] <= joins_per_job * broadcast_bytes(table.sparkSession)
 
 
@@ -75,6 +80,13 @@ def lookup(
     return rows.where(~hot).join(table, keys, how).unionByName(rows.where(hot).join(F.broadcast(partners), keys, how))
 
 
+def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` for a `table` that is read straight from files. It is measured by a scan and not copied."""
+    if table.selectExpr(total_bytes(table)).first()[0] <= broadcast_bytes(table.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, heavy_keys(rows, keys))
+
+
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """Each row as often as its column `copies` says, numbered from 1 in `copy_no`.
 
@@ -110,11 +122,16 @@ class JoinTable:
     It is broadcast if its measured size allows. Otherwise it is saved partitioned and sorted, so that no
     step shuffles it again. The rows of each of its heavy keys are then dealt into at least one lane per
     task, and a row that asks for such a key visits every lane.
+
+    A caller that has already saved the table passes the `size` that it measured, and no copy is made.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], joins_per_job: int = 1):
+    def __init__(self, table: DataFrame, keys: Sequence[str], joins_per_job: int = 1, size: int | None = None):
         spark = table.sparkSession
-        self.rows, self.is_broadcast = save_and_size(table, joins_per_job)
+        if size is None:
+            self.rows, self.is_broadcast = save_and_size(table, joins_per_job)
+        else:
+            self.rows, self.is_broadcast = table, size <= joins_per_job * broadcast_bytes(spark)
         self._keys = list(keys)
         self._lanes = max(shuffle_partitions(spark), _MIN_LANES)
         if self.is_broadcast:
@@ -124,9 +141,7 @@ class JoinTable:
         self._heavy = heavy_keys(self.rows, keys)
         table = self._as_table(self._in_one_lane(self.rows, self._heavy))
         layout = [name for name in table.columns if name.startswith(_TABLE_KEY)]
-        # A checkpoint remembers its partitioning only if the plan was fixed in advance.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            self._table = checkpoint(table.repartition(*layout).sortWithinPartitions(*layout)).hint("merge")
+        self._table = bucketed(table, layout).hint("merge")
 
     def crowded_keys(self, rows: DataFrame) -> HeavyKeys:
         """The keys for which so many of `rows` ask that `join` has to split them."""
