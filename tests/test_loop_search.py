@@ -97,6 +97,15 @@ def test_a_search_that_passes_its_budget_fails_and_then_resumes(spark, tmp_path)
     assert list(tmp_path.glob("*hops-2-*")) == [first_stage]
 
 
+def test_a_resumed_search_is_complete_after_dead_ends_have_arrived(spark, tmp_path):
+    edges = parse_edges("A>B:1 A>B:1.1 A>B:1.2 A>B:1.3 B>C:2 B>C:2.1 B>C:2.2 B>C:2.3 C>A:3")
+    search = {"carry": ["edge_id"], "progress_dir": str(tmp_path)}
+    with pytest.raises(PathBudgetExceeded):
+        find_loops(edge_frame(spark, edges), **search, max_paths=5)
+    dead_ends = [Edge(100 + number, "C", f"Z{number}", Decimal(50 + number)) for number in range(70)]
+    assert find_loops(edge_frame(spark, edges + dead_ends), **search).count() == 16
+
+
 def test_progress_is_not_reused_for_other_edges(spark, tmp_path):
     for size in (3, 4):
         assert find_loops(edge_frame(spark, ring(size)), progress_dir=str(tmp_path)).first()["hops"] == size

@@ -24,7 +24,7 @@ from tradeloom.operators.paths import (
     spread_paths,
 )
 from tradeloom.operators.propagation import edges_around
-from tradeloom.operators.skew import JoinTable, repeat_rows
+from tradeloom.operators.skew import JoinTable, repeat_rows, total_bytes
 from tradeloom.sources.saved_table import SavedTable
 
 StepRule = Callable[[Column, Column], Column]
@@ -69,19 +69,24 @@ def find_loops(
         rule: A further condition on taking an edge, given the `steps` so far and the new `step`.
         progress_dir: Save the stages here. The same search on the same edges resumes after the last one.
     """
+    ranked = rank_edges(edges.where("origin != destination"), by, carry)
+    # Dead ends are dropped only after the fingerprint is taken, because they count in the bands of the others.
     ranked, seen = measured(
-        rank_edges(edges.where("origin != destination"), by, carry).where(f"({_CAN_GO_ON}) OR ({_CAN_FOLLOW})"),
+        ranked,
+        lambda rows: checkpoint(rows.where(f"({_CAN_GO_ON}) OR ({_CAN_FOLLOW})")),
         paths=f"count_if({_CAN_GO_ON})",
         repeated="count_if(edge_copies > 1)",
+        edges="sum(edge_copies)",
         checksum=f"bit_xor(xxhash64({', '.join([*by, 'destination', 'step', 'edge_copies'])}))",
+        following_bytes=total_bytes(ranked, _CAN_FOLLOW),
     )
-    following = following_edges(ranked.where(_CAN_FOLLOW), by, CHAINED_HOPS)
+    following = following_edges(ranked.where(_CAN_FOLLOW), by, CHAINED_HOPS, seen["following_bytes"])
     frontier = seed_paths(ranked.where(_CAN_GO_ON), [*by, "dearest_in"])
     allowed = F.expr("step.price > last_price")
     if rule:
         frontier = frontier.where(rule(F.slice("steps", 1, 0), F.element_at("steps", 1)))
         allowed &= rule(F.col("steps"), F.col("step"))
-    stages = _Stages(frontier, progress_dir, search=(seen["checksum"], *by, *carry, max_hops, allowed))
+    stages = _Stages(frontier, progress_dir, search=(seen["edges"], seen["checksum"], *by, *carry, max_hops, allowed))
     hops_per_stage = CHAINED_HOPS if following.is_broadcast and max_paths is None else 1
 
     found = [frontier.limit(0)]
@@ -113,7 +118,12 @@ def find_loops_through(edges: DataFrame, marked: str, *, carry: Sequence[str] =
     count, total = flagged.selectExpr("count_if(marked)", "count(*)").first()
     if count < total * NARROW_BELOW_SHARE:
         flagged = checkpoint(edges_around(flagged, "marked"))
-    return find_loops(flagged, carry=[*carry, "marked"]).where("array_contains(steps.marked, true)")
+    return find_marked_loops(flagged, carry)
+
+
+def find_marked_loops(edges: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Search all `edges` and keep the loops with an edge whose boolean column `marked` is true."""
+    return find_loops(edges, carry=[*carry, "marked"]).where("array_contains(steps.marked, true)")
 
 
 def never_earlier(column: str) -> StepRule:

@@ -85,12 +85,14 @@ def seed_paths(ranked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def following_edges(ranked: DataFrame, by: Sequence[str] = (), hops_per_job: int = 1) -> JoinTable:
+def following_edges(
+    ranked: DataFrame, by: Sequence[str] = (), hops_per_job: int = 1, size: int | None = None
+) -> JoinTable:
     """The edges of `rank_edges` that can follow another edge, ready to be joined to the tips of paths."""
     table = ranked.where("cheapest_in < step.price").selectExpr(
         *by, "step.origin AS tip", "band", "destination", "step", "edge_copies", "edge_onward"
     )
-    return JoinTable(table, [*by, "tip", "band"], hops_per_job)
+    return JoinTable(table, [*by, "tip", "band"], hops_per_job, size)
 
 
 def onward_bands() -> Column:
