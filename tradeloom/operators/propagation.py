@@ -1,6 +1,7 @@
 """Values that spread along edges: cheapest routes, the longest chains and the size of neighbourhoods."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,39 +10,49 @@ from tradeloom.functions.prices import amount
 from tradeloom.functions.trades import both_ends
 from tradeloom.operators.edges import present
 from tradeloom.operators.graph import hubs, join_endpoints
-from tradeloom.operators.lineage import Step, checkpoint, converge, iterate, union_all
-from tradeloom.operators.skew import JoinTable
+from tradeloom.operators.lineage import Step, bucketed, checkpoint, iterate, measured, union_all
+from tradeloom.operators.skew import JoinTable, total_bytes
 from tradeloom.operators.windows import running, with_tallies
 from tradeloom.schemas import ROUTE
+from tradeloom.session import broadcast_bytes
+from tradeloom.sources.bucketed import union_bucketed
 
 # 2^11 registers give a standard error of 2.3%; sets of up to a few hundred are counted almost exactly.
 _REACH_SKETCH_BITS = 11
+_HOPS_PER_MERGE = 8
 
 
 def lowest_values(start: DataFrame, keys: Sequence[str], offers: Step) -> DataFrame:
-    """Lower each key's `value` until no offer improves any, as in the Bellman-Ford algorithm.
+    """Lower each non-null key's `value` until no offer improves any, as in the Bellman-Ford algorithm.
 
     `offers` gets the rows that have just improved, with the columns `keys`, `value` and `hops`, and
     returns what they offer one hop further in the same columns, `hops` unchanged. The result has
     `keys`, the lowest `value`, and `min_hops`, the hop at which the key got its first offer.
-    """
-    value_type = start.schema["value"].dataType.simpleString()
-    totals = [
-        F.expr("min(value) AS value"),
-        F.expr("min(min_hops) AS min_hops"),
-        F.expr("max(hops) AS hops"),
-        F.expr("NOT min(value) <=> min(held) AS improved"),
-    ]
-
-    def step(state: DataFrame) -> DataFrame:
-        offered = offers(state.where("improved").select(*keys, "value", "hops")).selectExpr(
-            *keys, f"CAST(value AS {value_type}) AS value", "hops + 1 AS min_hops", "hops + 1 AS hops", "NULL AS held"
-        )
-        kept = state.selectExpr(*keys, "value", "min_hops", "hops", "value AS held")
-        return kept.union(offered).groupBy(*keys).agg(*totals)
 
-    first = start.selectExpr(*keys, "value", "0 AS min_hops", "0 AS hops", "true AS improved")
-    return converge(first, step, "improved").select(*keys, "value", "min_hops")
+    A hop saves only its improvements and shuffles only its offers. What is known so far is broadcast while
+    its measured size allows, and after that lies in buckets of the keys.
+    """
+    value_type, limit = start.schema["value"].dataType, broadcast_bytes(start.sparkSession)
+    beaten = F.expr(" AND ".join([*(f"{key} = held_{key}" for key in keys), "held_value <= value"]))
+    in_buckets = partial(bucketed, keys=keys)
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("value").cast(value_type).alias("value"), F.min("hops").alias("hops"))
+
+    improved, known, size, save = start.selectExpr(*keys, "value", "0 AS hops"), [], 0, checkpoint
+    while True:
+        improved, seen = measured(improved, save, bytes=total_bytes(improved))
+        known.append(improved)
+        if not seen["bytes"]:
+            return checkpoint(lowest(union_bucketed(known, keys)).withColumnRenamed("hops", "min_hops"))
+        size += seen["bytes"]
+        fitting = checkpoint if size <= limit else in_buckets
+        if fitting is not save or len(known) > _HOPS_PER_MERGE:
+            save, known = fitting, [fitting(lowest(union_bucketed(known, keys)))]
+        held = [F.broadcast(union_all(known))] if save is checkpoint else [part.hint("merge") for part in known]
+        improved = lowest(offers(improved)).withColumn("hops", F.col("hops") + 1)
+        for part in held:
+            improved = improved.join(part.toDF(*(f"held_{name}" for name in part.columns)), beaten, "left_anti")
 
 
 def busiest_origin(edges: DataFrame) -> DataFrame:
@@ -109,22 +120,31 @@ def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
     return reach.select("code", (F.hll_sketch_estimate("sketch") - 1).alias("reach_estimate"))
 
 
-def edges_around(edges: DataFrame, marked: str) -> DataFrame:
-    """The edges that share a rising chain with an edge whose boolean column `marked` is true.
+def directed_links(edges: DataFrame) -> DataFrame:
+    """Each edge that can lie on a rising chain twice, as a link from `code` to `next` at a `cost`.
 
-    From the marked edges, the lowest arrival price spreads forward and the highest departure price
-    backward. Negating the prices turns the second into the first, so both run as one propagation.
+    It leads `forward` at its price, and backward at its negated price, so that costs rise in both directions.
     """
-    usable = edges.where("price > 0 AND origin != destination")
-    keys = ["forward", "code"]
     directions = "stack(2, true, origin, destination, price, false, destination, origin, -price)"
-    links = JoinTable(usable.selectExpr(marked, f"{directions} AS (forward, code, next, cost)"), keys)
-    passed_on = ["forward", "next AS code", "cost AS value"]
-    reached = lowest_values(
-        links.rows.where(marked).selectExpr(*passed_on).groupBy(*keys).agg(F.min("value").alias("value")),
-        keys,
-        lambda improved: links.join(improved, F.expr("cost > value")).selectExpr(*passed_on, "hops"),
-    )
+    usable = edges.where("price > 0 AND origin != destination")
+    return usable.selectExpr("*", f"{directions} AS (forward, code, next, cost)")
+
+
+def chain_limits(first_links: DataFrame, leaving: Step) -> DataFrame:
+    """For each direction and `code`, the lowest `value` at which a chain from `first_links` arrives there.
+
+    `leaving` joins such rows to the links that leave their code at a higher cost.
+    """
+    keys, passed_on = ["forward", "code"], ["forward", "next AS code", "cost AS value"]
+    start = first_links.selectExpr(*passed_on).groupBy(*keys).agg(F.min("value").alias("value"))
+    return lowest_values(start, keys, lambda improved: leaving(improved).selectExpr(*passed_on, "hops"))
+
+
+def edges_around(edges: DataFrame, marked: str) -> DataFrame:
+    """The edges that share a rising chain with an edge whose boolean column `marked` is true."""
+    usable = edges.where("price > 0 AND origin != destination")
+    links = JoinTable(directed_links(edges).select(marked, "forward", "code", "next", "cost"), ["forward", "code"])
+    reached = chain_limits(links.rows.where(marked), lambda improved: links.join(improved, F.expr("cost > value")))
     limits = reached.groupBy("code").agg(
         F.expr("min(value) FILTER (WHERE forward) AS floor"),
         F.expr("-min(value) FILTER (WHERE NOT forward) AS ceiling"),
