@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.schemas import PRICE_TYPE
+from tradeloom.schemas import PRICE_TYPE, WIDE_PRICE_TYPE
 
 
 def unit_value(total: str = "price", quantity: str = "quantity") -> Column:
@@ -11,12 +11,12 @@ def unit_value(total: str = "price", quantity: str = "quantity") -> Column:
     return F.try_divide(F.col(total).cast("double"), F.col(quantity).cast("double"))
 
 
-def unit_price(total: str = "price", quantity: str = "quantity") -> Column:
+def unit_price(total: str = "price", quantity: str = "quantity", price_type: str = PRICE_TYPE) -> Column:
     """The price per unit in cents: 107/40 gives 2.67, 1/40 gives 0.03 and 1/8 gives 0.12."""
-    return nearest_cent(unit_value(total, quantity))
+    return nearest_cent(unit_value(total, quantity), price_type)
 
 
-def nearest_cent(value: Column) -> Column:
+def nearest_cent(value: Column, price_type: str = PRICE_TYPE) -> Column:
     """The cent nearest to the exact binary value of a double, ties to even; null if it is too large.
 
     Spark's own rounding starts from the shortest decimal text of a double, so it sees a tie in 2.675
@@ -30,7 +30,7 @@ def nearest_cent(value: Column) -> Column:
     half_cent = F.floor(fraction * 100) + 0.5
     side = F.signum((high * 100 - half_cent) + (fraction - high) * 100)
     cents = F.rint(half_cent + side * 0.25).cast("bigint")
-    return (whole.try_cast("bigint") + from_cents(cents)).try_cast(PRICE_TYPE)
+    return (whole.try_cast("bigint") + from_cents(cents)).try_cast(price_type)
 
 
 def to_cents(price: Column) -> Column:
@@ -50,4 +50,4 @@ def amount(value: Column) -> Column:
 
 def price_text(price: Column) -> Column:
     """A price as reports print it, without a second decimal of zero: 1.25, 2.5, 3.0."""
-    return F.regexp_replace(price.cast(PRICE_TYPE).cast("string"), "0$", "")
+    return F.regexp_replace(price.cast(WIDE_PRICE_TYPE).cast("string"), "0$", "")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import unit_price
-from tradeloom.operators.skew import heavy_keys, lookup
+from tradeloom.operators.skew import heavy_keys, lookup, lookup_stored
 from tradeloom.schemas import EDGE_COLUMNS, PRICE_TYPE, ROUTE
 
 DEFAULT_UNIT = "kg"
@@ -57,17 +57,18 @@ def drop_zero_quantity(transactions: DataFrame) -> DataFrame:
     return transactions.where("quantity != 0")
 
 
-def with_unit_price(transactions: DataFrame) -> DataFrame:
+def with_unit_price(transactions: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
     """Add `unit_price`: the total price divided by the quantity, to the cent."""
-    return transactions.withColumn("unit_price", unit_price())
+    return transactions.withColumn("unit_price", unit_price(price_type=price_type))
 
 
-def prepare_edges(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def prepare_edges(transactions: DataFrame, keep: Sequence[str] = (), price_type: str = PRICE_TYPE) -> DataFrame:
     """One edge for each transaction that has both endpoints, a price and a quantity other than zero.
 
     `keep` names further columns to pass on; the transaction's own price is among them as `total_price`.
+    A unit price that does not fit `price_type` is null.
     """
-    priced = with_unit_price(drop_zero_quantity(complete_edges(transactions)))
+    priced = with_unit_price(drop_zero_quantity(complete_edges(transactions)), price_type)
     return priced.withColumnRenamed("price", "total_price").selectExpr(*ROUTE, "unit_price AS price", "quantity", *keep)
 
 
@@ -111,13 +112,13 @@ def shipment_transactions(
         "price",
         "quantity",
     )
-    buyers = lookup(
+    buyers = lookup_stored(
         orders.selectExpr("o_orderkey AS order_key", "o_custkey AS customer_key"),
         customers.selectExpr("c_custkey AS customer_key", "c_nationkey AS destination_key"),
         ["customer_key"],
     )
     sellers = suppliers.selectExpr("s_suppkey AS supplier_key", "s_nationkey AS origin_key")
-    sold = lookup(lines, sellers, ["supplier_key"])
+    sold = lookup_stored(lines, sellers, ["supplier_key"])
     linked = lookup(sold, buyers, ["order_key"], heavy=heavy_keys(lines, ["order_key"]))
     for end in ROUTE:
         linked = linked.join(nations.selectExpr(f"n_nationkey AS {end}_key", f"n_name AS {end}"), f"{end}_key")

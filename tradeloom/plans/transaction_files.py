@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.operators.edges import prepare_edges
 from tradeloom.operators.ladders import sort_within_pairs
 from tradeloom.operators.lineage import checkpoint, written
-from tradeloom.operators.validation import accepted, check_transaction_lines, rejected_lines
-from tradeloom.schemas import EDGE_COLUMNS
+from tradeloom.operators.validation import accepted, check_edge_lines, check_transaction_lines, rejected_lines
+from tradeloom.schemas import EDGE_COLUMNS, WIDE_PRICE_TYPE
 from tradeloom.sources.csv_files import (
     Layout,
     read_lines,
@@ -51,6 +51,13 @@ def validate_transaction_files(
     rejected_lines(checked).write.parquet(f"{output_dir}/quarantine", "overwrite")
 
 
+def validate_edge_files(spark: SparkSession, input_path: str, output_dir: str, *, layout: Layout = "csv") -> None:
+    """Read edge files, each by its own header, into the typed table `edges` and the table `quarantine`."""
+    checked = written(check_edge_lines(read_lines(spark, input_path, layout)))
+    accepted(checked).write.parquet(f"{output_dir}/edges", "overwrite")
+    rejected_lines(checked).write.parquet(f"{output_dir}/quarantine", "overwrite")
+
+
 def prepare_edge_file(spark: SparkSession, input_path: str, output_dir: str, *, layout: Layout = "csv") -> None:
     """Turn raw transaction lines into unit-priced edges, each route together and dearest first.
 
@@ -61,15 +68,20 @@ def prepare_edge_file(spark: SparkSession, input_path: str, output_dir: str, *,
     _write_edge_files(accepted(checked), output_dir, ties=["line_no", "file_name"])
 
 
-def prepare_exported_edges(spark: SparkSession, input_path: str, output_dir: str) -> None:
-    """Like `prepare_edge_file` for well-formed files, whose records may span lines. A bad record fails the job."""
-    named = read_transactions_csv(spark, input_path).where("origin != '' AND destination != ''")
+def prepare_exported_edges(spark: SparkSession, input_path: str, output_dir: str, *, multiline: bool = False) -> None:
+    """Like `prepare_edge_file` for well-formed files. A bad record fails the job.
+
+    Records may span lines only with `multiline`, which gives each file to one task. An export of this library
+    needs that and keeps its files small enough.
+    """
+    named = read_transactions_csv(spark, input_path, multiline=multiline).where("origin != '' AND destination != ''")
     numbered = written(named.selectExpr(*EDGE_COLUMNS, "monotonically_increasing_id() AS record"))
     _write_edge_files(numbered, output_dir, ties=["record"])
 
 
 def _write_edge_files(transactions: DataFrame, output_dir: str, ties: list[str]) -> None:
     # `ties` lets the sort split even a long run of equal edges. One sort serves both outputs.
-    edges = checkpoint(sort_within_pairs(prepare_edges(transactions, keep=ties), ties).select(*EDGE_COLUMNS))
+    priced = prepare_edges(transactions, keep=ties, price_type=WIDE_PRICE_TYPE)
+    edges = checkpoint(sort_within_pairs(priced, ties).select(*EDGE_COLUMNS))
     write_edges_csv(edges, f"{output_dir}/edges", "overwrite")
     write_edges_csv(edges, f"{output_dir}/edge_list", "overwrite", header=False)

@@ -9,9 +9,17 @@ from tradeloom.functions.prices import amount
 from tradeloom.operators.ladders import with_position
 from tradeloom.operators.sampling import DEFAULT_SEED
 from tradeloom.plans import transaction_files, year_slices
-from tradeloom.queries.sql_parts import PRICED_TRADES, SLICE_NAME, TRANSACTION_LINES, UNIT_PRICE
+from tradeloom.queries.sql_parts import (
+    CSV_FIELDS,
+    PRICEABLE,
+    SLICE_NAME,
+    TRANSACTION_LINES,
+    WIDE_UNIT_PRICE,
+    plain_integer,
+    plain_price,
+)
 from tradeloom.schemas import ROUTE
-from tradeloom.sources.csv_files import read_edges_csv, read_transactions_csv
+from tradeloom.sources.csv_files import read_prepared_edges, read_transactions_csv
 from tradeloom.sources.folders import scratch_folder
 from tradeloom.sources.tables import read_table, table_path
 
@@ -35,7 +43,7 @@ def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade after a trip through the seven-column CSV format."""
     folder = scratch_folder(spark, "export")
     transaction_files.export_transactions_csv(spark, table_path(data_dir, "trades"), folder)
-    return read_transactions_csv(spark, f"{folder}/transactions")
+    return read_transactions_csv(spark, f"{folder}/transactions", multiline=True)
 
 
 EXPORT_TRANSACTIONS_CSV_SQL = """
@@ -48,9 +56,7 @@ def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw transaction line with its status and, if that is 'ok', its typed values."""
     folder = scratch_folder(spark, "validation")
     transaction_files.validate_transaction_files(spark, table_path(data_dir, "trade_csv"), folder, layout="line-table")
-    good = spark.read.parquet(f"{folder}/transactions").withColumn("status", F.lit("ok")).drop("file_name", "line_no")
-    bad = spark.read.parquet(f"{folder}/quarantine").select("line_id", "status")
-    return bad.unionByName(good, allowMissingColumns=True)
+    return _all_lines(spark, folder, "transactions")
 
 
 VALIDATE_TRANSACTION_FILES_SQL = f"""
@@ -62,6 +68,33 @@ UNION ALL BY NAME
 SELECT line_id, status FROM checked WHERE status <> 'ok'"""
 
 
+def read_edges_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw edge line, read by its own file's header, with its status and, if that is 'ok', its typed values."""
+    folder = scratch_folder(spark, "validation")
+    transaction_files.validate_edge_files(spark, table_path(data_dir, "edge_csv"), folder, layout="line-table")
+    return _all_lines(spark, folder, "edges")
+
+
+READ_EDGES_CSV_SQL = f"""
+WITH lines AS (SELECT line_id, file_name, line_no, {CSV_FIELDS} AS f FROM edge_csv),
+headers AS (SELECT DISTINCT ON (file_name) file_name, f AS names FROM lines WHERE line_no = 1 ORDER BY line_id),
+texts AS (
+    SELECT *, [nullif(f[list_position(names, name)], '') FOR name IN ['origin', 'destination', 'price', 'quantity']] t
+    FROM lines LEFT JOIN headers USING (file_name) WHERE line_no <> 1),
+checked AS (
+    SELECT line_id, t[1] AS origin, t[2] AS destination, {plain_price("t[3]")} AS price,
+           {plain_integer("t[4]")} AS quantity,
+           CASE WHEN names IS NULL THEN 'no_header'
+                WHEN len(f) IS DISTINCT FROM len(names) THEN 'bad_shape'
+                WHEN origin IS NULL OR destination IS NULL THEN 'no_country'
+                WHEN price IS NULL AND t[3] IS NOT NULL THEN 'bad_price'
+                WHEN quantity IS NULL AND t[4] IS NOT NULL THEN 'bad_quantity' ELSE 'ok' END AS status
+    FROM texts)
+SELECT line_id, status, origin, destination, price, quantity FROM checked WHERE status = 'ok'
+UNION ALL BY NAME
+SELECT line_id, status FROM checked WHERE status <> 'ok'"""
+
+
 def prepare_edge_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-priced edges of the raw transaction lines, read back from the edge CSV and numbered per route."""
     folder = scratch_folder(spark, "edge-file")
@@ -73,20 +106,20 @@ _POSITION = "row_number() OVER (PARTITION BY origin, destination ORDER BY unit_p
 
 PREPARE_EDGE_FILE_SQL = f"""
 SELECT origin, destination, {_POSITION}, unit_price AS price, quantity
-FROM (SELECT *, {UNIT_PRICE} AS unit_price FROM {TRANSACTION_LINES} WHERE fault IS NULL AND quantity <> 0)"""
+FROM (SELECT *, {WIDE_UNIT_PRICE} AS unit_price FROM {TRANSACTION_LINES} WHERE fault IS NULL AND quantity <> 0)"""
 
 
 def prepare_exported_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge CSV made from an export of the trades, whose descriptions may run over several lines."""
     folder = scratch_folder(spark, "exported-edges")
     transaction_files.export_transactions_csv(spark, table_path(data_dir, "trades"), folder)
-    transaction_files.prepare_exported_edges(spark, f"{folder}/transactions", folder)
+    transaction_files.prepare_exported_edges(spark, f"{folder}/transactions", folder, multiline=True)
     return _numbered_edges(spark, folder)
 
 
 PREPARE_EXPORTED_EDGES_SQL = f"""
 SELECT origin, destination, {_POSITION}, unit_price AS price, quantity
-FROM {PRICED_TRADES} WHERE origin <> '' AND destination <> ''"""
+FROM (SELECT *, {WIDE_UNIT_PRICE} AS unit_price FROM trades WHERE {PRICEABLE} AND origin <> '' AND destination <> '')"""
 
 
 def extract_trades_in_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +146,12 @@ SELECT {SLICE_NAME}, count(*) AS row_count, count(DISTINCT id) AS id_count, sum(
 FROM trades GROUP BY ALL"""
 
 
+def _all_lines(spark: SparkSession, folder: str, typed: str) -> DataFrame:
+    good = spark.read.parquet(f"{folder}/{typed}").withColumn("status", F.lit("ok")).drop("file_name", "line_no")
+    bad = spark.read.parquet(f"{folder}/quarantine").select("line_id", "status")
+    return bad.unionByName(good, allowMissingColumns=True)
+
+
 def _numbered_edges(spark: SparkSession, folder: str) -> DataFrame:
-    edges = read_edges_csv(spark, f"{folder}/edges", multiline=True)
+    edges = read_prepared_edges(spark, f"{folder}/edges", multiline=True)
     return with_position(edges).select(*ROUTE, "position", "price", "quantity")

@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that the statements beside several queries share."""
 
 UNIT_PRICE = "TRY_CAST(printf('%.2f', price::DOUBLE / quantity) AS DECIMAL(18,2))"
+WIDE_UNIT_PRICE = "printf('%.2f', price::DOUBLE / nullif(quantity, 0))::DECIMAL(19,2)"
 
 PRICEABLE = "origin IS NOT NULL AND destination IS NOT NULL AND price IS NOT NULL AND quantity <> 0"
 

@@ -4,6 +4,8 @@ On a transaction, `price` is the total paid. On an edge, `price` is per unit.
 """
 
 PRICE_TYPE = "decimal(18,2)"
+# In double precision the largest totals become 10^16, so their unit price can need one more digit.
+WIDE_PRICE_TYPE = "decimal(19,2)"
 
 ROUTE = ("origin", "destination")
 
