@@ -44,6 +44,15 @@ def test_filters_reach_the_database(spark, database, capsys):
         assert f"GreaterThanOrEqual({column},{first})" in plan and f"LessThanOrEqual({column},{last})" in plan
 
 
+def test_the_ranges_of_a_filtered_read_come_from_the_filtered_rows(spark, tiny_data, database):
+    year = {"start": date(2020, 1, 1), "end": date(2020, 12, 31)}
+    trades = read_trades(spark, database, **year)
+    assert rows_of(trades) == rows_of(read_trades(spark, table_path(tiny_data, "trades"), **year))
+    sizes = [row["count"] for row in trades.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
+    assert read_trades(spark, database, category="o'clock").isEmpty()
+
+
 def test_jobs_give_the_same_from_a_database_as_from_a_file(spark, tiny_data, database, tmp_path):
     results = []
     for name, source in {"file": table_path(tiny_data, "trades"), "database": database}.items():

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import rows_of, run_sql
+from tests.helpers import bag, rows_of, run_sql
 from tradeloom.plans import dictionaries, graph_loads, loop_tables, year_slices
 from tradeloom.sources.saved_graph import SavedGraph
 from tradeloom.sources.tables import table_path
@@ -78,6 +78,22 @@ def test_upserts_and_compactions_repeat_safely_and_spare_edges_without_id(spark,
     assert graph.edges.read().where("id IS NULL").count() == anonymous > 0
 
 
+def test_upsert_load_and_compaction_leave_one_row_per_id(spark, awkward_data, trades, graph):
+    for job in (graph_loads.upsert_trades, graph_loads.load_graph_from_table):
+        job(spark, trades, graph.folder)
+    graph_loads.compact_edges(spark, graph.folder)
+    expected = run_sql(awkward_data, "SELECT DISTINCT id, false FROM trades WHERE origin || destination IS NOT NULL")
+    assert rows_of(graph.edges.read().select("id", "conflicting")) == bag(expected)
+
+
+def test_a_second_upsert_adds_nothing_to_the_quarantine(spark, trades, graph):
+    held = []
+    for _ in range(2):
+        graph_loads.upsert_trades(spark, trades, graph.folder)
+        held.append(rows_of(graph.quarantine("trades").read()))
+    assert held[0] and held[0] == held[1]
+
+
 def test_extending_a_dictionary_again_adds_nothing_and_a_shared_number_fails(spark, edges, tmp_path):
     dictionary = dictionaries.saved_dictionary(spark, str(tmp_path))
     dictionaries.extend_dictionary(spark, edges, str(tmp_path))

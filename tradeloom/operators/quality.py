@@ -20,14 +20,17 @@ from tradeloom.schemas import EDGE_COLUMNS, ROUTE, TRADE_PROPERTIES
 def collapse_copies(edges: DataFrame) -> DataFrame:
     """Each distinct stored edge once, with its number of `copies` and whether its id is `conflicting`.
 
+    Copies agree in id and all properties of the trade. Of what loads note beside those, the least value stays.
     An id conflicts if different rows have it; all of them are kept. Counts from an earlier call add up.
     Edges without an id cannot be told from real parallel edges and stay as they are.
     """
     earlier = F.coalesce("copies", F.lit(1)) if "copies" in edges.columns else F.lit(1).cast("bigint")
     values = [name for name in edges.columns if name not in ("copies", "conflicting")]
+    identity = [name for name in values if name in ("id", "total_price", *TRADE_PROPERTIES)]
+    notes = (F.min(name).alias(name) for name in values if name not in identity)
     counted = edges.select(*values, earlier.alias("copies"))
     identified = counted.where("id IS NOT NULL")
-    distinct = identified.groupBy(*values).agg(F.sum("copies").alias("copies"))
+    distinct = identified.groupBy(*identity).agg(*notes, F.sum("copies").alias("copies"))
     versions = with_group_totals(distinct, ["id"], heavy_keys(identified, ["id"]), versions=F.count("*"))
     anonymous = counted.where("id IS NULL").withColumn("conflicting", F.lit(False))
     return versions.withColumn("conflicting", F.col("versions") > 1).drop("versions").unionByName(anonymous)

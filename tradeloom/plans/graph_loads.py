@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.edges import filter_transactions, present, price_only_edges, transaction_edges
+from tradeloom.operators.edges import present, price_only_edges, transaction_edges
 from tradeloom.operators.graph import append_edges, distinct_vertices
 from tradeloom.operators.lineage import written
 from tradeloom.operators.quality import collapse_copies, resolve_countries, unresolved_spellings
@@ -43,7 +43,7 @@ def load_graph_from_table(
     Loading twice doubles the edges, unless both runs give the same `load` name.
     """
     graph = SavedGraph(spark, graph_dir)
-    checked = check_trades(fetch_once(filter_transactions(read_trades(spark, source), category, start, end), source))
+    checked = check_trades(fetch_once(read_trades(spark, source, category, start, end), source))
     graph.quarantine("trades").append(rejected(checked), load)
     graph.add_edges(transaction_edges(accepted(checked)), load)
 
@@ -97,10 +97,13 @@ def upsert_trades(spark: SparkSession, source: Source, graph_dir: str) -> None:
     """Replace all stored edges of each incoming id by the source's trade, and insert the other trades.
 
     Each edge's `action` says what the latest upsert did with it: 'replaced', 'inserted' or 'kept'.
+    A rejected trade is quarantined only if its id is not there yet, so a rerun adds nothing.
     """
     graph = SavedGraph(spark, graph_dir)
     checked = check_trades(fetch_once(read_trades(spark, source), source))
-    graph.quarantine("trades").append(rejected(checked))
+    quarantine = graph.quarantine("trades")
+    held = quarantine.read().select("id").distinct() if quarantine.version() else None
+    quarantine.append(rejected(checked) if held is None else lookup(rejected(checked), held, ["id"], "left_anti"))
     trades = transaction_edges(accepted(checked))
     graph.merge_vertices(distinct_vertices(trades))
 

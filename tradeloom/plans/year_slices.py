@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def reload_year(spark: SparkSession, source: Source, table_dir: str, *, year: in
 
     The year is incomplete while it is being written, so run the job again if it was stopped.
     """
-    incoming = fetch_once(present(_in_slices(read_trades(spark, source), [str(year)]), *ROUTE), source)
+    trades = read_trades(spark, source, start=date(year, 1, 1), end=date(year, 12, 31))
+    incoming = fetch_once(present(trades, *ROUTE), source)
     incoming.select(*TRADE_EDGE_COLUMNS).write.parquet(f"{table_dir}/slice_name={year}", "overwrite")
 
 

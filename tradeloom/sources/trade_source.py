@@ -1,11 +1,13 @@
 """The relational table of transactions, as a Parquet table or in the caller's database."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.operators.edges import filter_transactions
 from tradeloom.operators.lineage import written
 from tradeloom.schemas import PRICE_TYPE, TRADE_EDGE_COLUMNS
 
@@ -25,9 +27,15 @@ class Database:
 Source = str | Database
 
 
-def read_trades(spark: SparkSession, source: Source) -> DataFrame:
-    """The trades of `source`. Filters on category and date reach the scan or the database."""
-    return read_transactions_jdbc(spark, source) if isinstance(source, Database) else spark.read.parquet(source)
+def read_trades(
+    spark: SparkSession, source: Source, category: str | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The trades of `source`, or those of a category from `start` to `end`. Filters reach the scan or the database."""
+    if isinstance(source, Database):
+        trades = read_transactions_jdbc(spark, source, _remote_condition(category, start, end))
+    else:
+        trades = spark.read.parquet(source)
+    return filter_transactions(trades, category, start, end)
 
 
 def fetch_once(trades: DataFrame, source: Source) -> DataFrame:
@@ -35,13 +43,15 @@ def fetch_once(trades: DataFrame, source: Source) -> DataFrame:
     return written(trades) if isinstance(source, Database) else trades
 
 
-def read_transactions_jdbc(spark: SparkSession, database: Database) -> DataFrame:
+def read_transactions_jdbc(spark: SparkSession, database: Database, wanted: str = "1 = 1") -> DataFrame:
     """Read the table over several connections, each with a date range of about equally many rows.
 
     Ranges of equal length would not do: a few placeholder dates stretch them over centuries.
+    Only rows that meet the SQL condition `wanted` are counted for the ranges, which still cover all rows.
     """
     properties = {"fetchsize": "10000", **database.options}
-    daily = f"(SELECT transaction_date, COUNT(*) AS trades FROM {database.table} GROUP BY transaction_date) daily"
+    counted = f"SELECT transaction_date, COUNT(*) AS trades FROM {database.table} WHERE {wanted}"
+    daily = f"({counted} GROUP BY transaction_date) daily"
     shares = ", ".join(f"{part / database.connections}D" for part in range(1, database.connections + 1))
     days = (
         spark.read.jdbc(database.url, daily, properties=properties)
@@ -55,6 +65,15 @@ def read_transactions_jdbc(spark: SparkSession, database: Database) -> DataFrame
     return rows.select(*TRADE_EDGE_COLUMNS, "product_category")
 
 
+def _remote_condition(category: str | None, start: date | None, end: date | None) -> str:
+    """The filter as SQL for any database. Dialects escape differently, so an odd category is left to Spark."""
+    tests = ["1 = 1"]
+    if category is not None and re.fullmatch(r"[\w .-]*", category, re.ASCII):
+        tests.append(f"product_category = '{category}'")
+    tests += [f"transaction_date {sign} '{day.isoformat()}'" for sign, day in ((">=", start), ("<=", end)) if day]
+    return " AND ".join(tests)
+
+
 def _date_ranges(borders: list[date]) -> list[str]:
     """SQL conditions of which every row meets exactly one."""
     after = ["transaction_date IS NOT NULL", *(f"transaction_date > '{day}'" for day in borders)]
