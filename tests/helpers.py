@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -80,6 +81,22 @@ def rows_of(result):
     return bag(result.toArrow().to_pylist())
 
 
+@contextmanager
+def spark_work(spark):
+    """Count the `jobs`, `rows_read` and `rows_shuffled` of everything that runs inside a `with` block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in range(first_job, context.dagScheduler().numTotalJobs())]
+    work["jobs"] = len(jobs)
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL with each table of the folder as a view."""
     connection = duckdb.connect()

@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tradeloom.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
 from tradeloom.sources.folders import exists, scratch_folder, scratch_scope, shared_folder
 from tradeloom.sources.saved_table import SavedTable, UpsertTable
 
@@ -88,3 +90,24 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_bucketed_tables_aggregate_each_key_once_and_a_join_needs_no_shuffle(spark, tmp_path, capsys):
+    first = write_bucketed(spark.range(100), f"{tmp_path}/it's first", ["id"], 4)
+    second = read_bucketed(spark, f"{tmp_path}/it's first", "id bigint", ["id"], 4)
+    counts = union_bucketed([first, second], ["id"]).groupBy("id").count()
+    assert dict(counts.collect()) == dict.fromkeys(range(100), 2)
+    first.join(second.hint("merge"), "id").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_hundred_appends_are_read_from_a_few_folders_and_keep_their_labels(spark, table):
+    for batch in range(100):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+    table.append(spark.range(5), "batch-3")
+    assert ids(table.read()) == list(range(100))
+    live = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(live) == 9 and not live & {Path(folder).name for folder in table.superseded()}
+    assert ids(table.read_flagged("new", table.version() - 1).where("new")) == [99]
+    with pytest.raises(ValueError, match="merged"):
+        table.read_flagged("new", 3)

@@ -3,15 +3,18 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import bag, rows_of, run_sql
+from tests.helpers import bag, rows_of, run_sql, spark_work
 from tradeloom.plans import graph_loads
 from tradeloom.queries import streams
+from tradeloom.session import shuffle_partitions
 from tradeloom.sources.saved_graph import SavedGraph
 from tradeloom.sources.saved_table import SavedTable
 from tradeloom.sources.tables import read_table, table_path
-from tradeloom.streaming.corrections import CurrentTrades
-from tradeloom.streaming.ingest import FeedIngestion, TransactionFileStream
+from tradeloom.streaming import history
+from tradeloom.streaming.corrections import CurrentTrades, RouteTotals
+from tradeloom.streaming.ingest import FeedIngestion, LoopStream, TransactionFileStream
 from tradeloom.streaming.job import StreamJob
+from tradeloom.streaming.monitors import RoundTripAlerts
 
 
 def new_job(kind, spark, folder, **options):
@@ -90,3 +93,58 @@ def test_the_feed_and_a_table_load_share_one_graph(spark, awkward_data, tmp_path
     edges = rows_of(job.replay(feed, "message_id", deliveries=2))
     assert edges.total() == loaded + feed.count() - graph.quarantine("messages").read().count()
     assert set(rows_of(graph.vertices.read()).values()) == {1}
+
+
+def messages(spark, first, last):
+    """One sale per minute, back and forth between two countries."""
+    return spark.range(first, last).selectExpr(
+        "id AS message_id",
+        "concat('t', id % 20000) AS tid",
+        "if(id % 2 = 0, 'B', 'C') AS origin",
+        "if(id % 2 = 0, 'C', 'B') AS destination",
+        "1 + id div 20000 AS price",
+        "1L AS quantity",
+        "timestamp_seconds(id * 60) AS sent_at",
+    )
+
+
+def triangles(spark, first, last):
+    """Two sides of ten thousand triangles, and then their third sides."""
+    side, triangle = "id div 10000", "id % 10000"
+    return spark.range(first, last).selectExpr(
+        "id AS edge_id",
+        f"concat({triangle}, '.', {side}) AS origin",
+        f"concat({triangle}, '.', ({side} + 1) % 3) AS destination",
+        f"CAST(1 + {side} AS decimal(18,2)) AS price",
+        "1L AS quantity",
+        "1 AS load_no",
+    )
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows", "summary", "expected"),
+    [
+        (RoundTripAlerts, messages, "count(*)", 5),
+        (RouteTotals, messages, "sum(total_price)", 20_001),
+        (LoopStream, triangles, "max(edge_ids)", "0,10000,20000"),
+    ],
+)
+def test_a_small_batch_does_not_reread_the_history(spark, tmp_path, monkeypatch, kind, rows, summary, expected):
+    monkeypatch.setattr(history, "ROW_GROUP_BYTES", 4096)
+    job = new_job(kind, spark, tmp_path)
+    rows(spark, 0, 20_000).write.parquet(job.input_dir)
+    job.run()
+    rows(spark, 20_000, 20_001).write.parquet(job.input_dir, "append")
+    with spark_work(spark) as work:
+        job.run()
+    assert work["rows_read"] < 4000
+    assert job.result().selectExpr(summary).first()[0] == expected
+
+
+def test_only_a_job_with_state_takes_its_state_partitions(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(FeedIngestion, "_store", lambda job, batch, label: seen.append(batch.sparkSession))
+    job = new_job(FeedIngestion, spark, tmp_path, state_partitions=1)
+    messages(spark, 0, 1).write.parquet(job.input_dir)
+    job.run()
+    assert list(map(shuffle_partitions, seen)) == [shuffle_partitions(spark)]

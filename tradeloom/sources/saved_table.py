@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 
 from tradeloom.sources.folders import is_finished, mark_finished, names_descending
 
-_PART_NAME = re.compile(r"(?P<version>\d{8})\.(?P<kind>append|replace)(?:\.(?P<label>[\w-]+))?")
+MERGE_FANOUT = 8
+
+_PART_NAME = re.compile(
+    r"(?P<version>\d{8})\."
+    r"(?P<kind>append|replace|merge-(?P<level>\d+)-from-(?P<first>\d+))"
+    r"(?:\.(?P<label>[\w-]+))?"
+)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -19,7 +25,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class _Part(NamedTuple):
+    """One write. It stands for the versions from `first` to its own, and has been through `level` merges."""
+
     version: int
+    first: int
+    level: int
     replaces: bool
     label: str | None
     folder: str
@@ -30,8 +40,11 @@ class SavedTable:
 
     A write counts only once it has finished, so readers see the table before or after it and never a
     mix. The table is its newest `replace` plus the appends after it. A write may carry a label, and a
-    second write under the same label does nothing, which makes a repeated step harmless. Nothing is
-    deleted: folders older than the newest `replace` are left to the owner's retention rules.
+    second write under the same label does nothing, which makes a repeated step harmless.
+
+    Appends are merged `MERGE_FANOUT` at a time, and so are the results, so a reader opens only a few folders
+    however many batches a stream has written. Nothing is deleted: `superseded` lists the folders that the
+    owner's retention rules may take, together with the memory of their labels.
 
     There must be one writer at a time. Without `schema`, the columns of all writes are merged.
     """
@@ -42,12 +55,15 @@ class SavedTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add `rows` and leave the stored files untouched."""
-        self._write(rows, "append", label)
+        """Add `rows` and leave the stored files untouched. The newest append is never part of a merge."""
+        if not (label and self.has(label)):
+            self._merge_appends()
+            self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from its present content."""
-        self._write(rows, "replace", label)
+        if not (label and self.has(label)):
+            self._write(rows, "replace", label)
 
     def version(self) -> int:
         """The number of the newest finished write, or 0."""
@@ -61,6 +77,11 @@ class SavedTable:
         """Whether a write under `label` has finished."""
         return any(self._finished(f"*.*.{label}"))
 
+    def superseded(self) -> list[str]:
+        """The finished folders that the present content no longer needs."""
+        live = set(self._live_parts())
+        return [part.folder for part in self._finished() if part not in live]
+
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned frame."""
         return self._read(self._live_parts())
@@ -72,7 +93,9 @@ class SavedTable:
     def read_flagged(self, flag: str, since: int) -> DataFrame:
         """The present content, with the column `flag` true for rows written after version `since`."""
         parts = self._live_parts()
-        older = [part for part in parts if part.version <= since]
+        if any(part.first <= since < part.version - 1 for part in parts):
+            raise ValueError(f"Version {since} of {self.folder} has been merged with later writes.")
+        older = [part for part in parts if part.first <= since]
         if len(older) in (0, len(parts)):
             return self._read(parts).withColumn(flag, F.lit(not older))
         newer = self._read(parts[len(older) :]).withColumn(flag, F.lit(True))
@@ -83,9 +106,18 @@ class SavedTable:
         name = f"{version:08d}.{kind}" + (f".{label}" if label else "")
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
-        if not (label and self.has(label)):
-            rows.write.parquet(f"{self.folder}/{name}")
-            mark_finished(self.spark, f"{self.folder}/{name}")
+        self._save(rows, f"{self.folder}/{name}")
+        mark_finished(self.spark, f"{self.folder}/{name}")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _merge_appends(self) -> None:
+        while len(parts := self._live_parts()[-MERGE_FANOUT:]) == MERGE_FANOUT:
+            if parts[0].replaces or parts[0].level != parts[-1].level:
+                return
+            rows = self.spark.read.option("mergeSchema", True).parquet(*(part.folder for part in parts))
+            self._write(rows, f"merge-{parts[0].level + 1}-from-{parts[0].first}", None)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if parts:
@@ -98,17 +130,19 @@ class SavedTable:
     def _newest_first(self, pattern: str = "*") -> Iterator[_Part]:
         for name in names_descending(self.spark, self.folder, pattern):
             if part := _PART_NAME.fullmatch(name):
-                yield _Part(int(part["version"]), part["kind"] == "replace", part["label"], f"{self.folder}/{name}")
+                numbers = map(int, (part["version"], part["first"] or part["version"], part["level"] or 0))
+                yield _Part(*numbers, part["kind"] == "replace", part["label"], f"{self.folder}/{name}")
 
     def _finished(self, pattern: str = "*") -> Iterator[_Part]:
         return (part for part in self._newest_first(pattern) if is_finished(self.spark, part.folder))
 
     def _live_parts(self) -> list[_Part]:
-        live = []
-        for part in self._finished():
-            live.append(part)
-            if part.replaces:
-                break
+        live: list[_Part] = []
+        for part in self._newest_first():
+            if (not live or part.version < live[-1].first) and is_finished(self.spark, part.folder):
+                live.append(part)
+                if part.replaces or part.first == 1:
+                    break
         return live[::-1]
 
 
@@ -135,7 +169,7 @@ class UpsertTable(SavedTable):
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge `rows` into the table, once per label."""
         parts = self._live_parts()
-        if len(parts) < self.max_parts:
+        if sum(MERGE_FANOUT**part.level for part in parts) < self.max_parts:
             self.append(rows, label)
         else:
             self.replace(self.merge(self._read(parts).unionByName(rows)), label)

@@ -12,6 +12,7 @@ from tradeloom.operators.edges import complete_edges
 from tradeloom.operators.skew import JoinTable
 from tradeloom.schemas import ROUTE
 from tradeloom.sources.saved_table import UpsertTable
+from tradeloom.streaming.history import History, key_bucket
 from tradeloom.streaming.job import StreamJob, each_batch
 
 _VERSION_SCHEMA = (
@@ -57,14 +58,14 @@ class RouteTotals(StreamJob):
         return UpsertTable(self.spark, f"{self.output_dir}/totals", schema, _add_up, max_parts=0)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        trades = _trades(self)
+        trades = History(self.spark, f"{self.output_dir}/versions", _VERSION_SCHEMA)
         arrived = JoinTable(current_versions(batch).selectExpr("tid", "struct(*) AS version"), ["tid"])
-        incoming = arrived.rows.select("version.*")
-        before = current_versions(arrived.join(trades.read_unmerged()))
-        after = current_versions(before.unionByName(incoming))
+        incoming = arrived.rows.select("version.*").select("*", key_bucket("tid"))
+        before = current_versions(arrived.join(trades.read_buckets(incoming)))
+        after = current_versions(before.unionByName(incoming.drop("bucket")))
         # The totals go first: once the trades hold this batch, the versions to withdraw are gone.
         self._totals().upsert(_contributions(after, 1).unionByName(_contributions(before, -1)), label)
-        trades.upsert(incoming, label)
+        trades.append(incoming, label)
 
 
 def _trades(job: StreamJob) -> UpsertTable:

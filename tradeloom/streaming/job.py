@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from tradeloom.schemas import FEED_SCHEMA
 from tradeloom.session import session_settings, shuffle_partitions
 from tradeloom.sources.folders import scratch_scope
-from tradeloom.sources.saved_table import SavedTable
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -35,6 +34,7 @@ class StreamJob(ABC):
     """
 
     input_schema: ClassVar[str] = FEED_SCHEMA
+    has_state: ClassVar[bool] = False
 
     spark: SparkSession
     input_dir: str
@@ -62,7 +62,7 @@ class StreamJob(ABC):
         rows = self.read(self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes))
         writer = self.writer(rows).option("checkpointLocation", self.progress_dir)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = str(self.state_partitions or shuffle_partitions(self.spark))
+        partitions = str((self.has_state and self.state_partitions) or shuffle_partitions(self.spark))
         with session_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return writer.trigger(**trigger).start()
 
@@ -91,9 +91,3 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None], mode:
             handle(batch, f"stream-{stream}-batch-{number}")
 
     return rows.writeStream.outputMode(mode).foreachBatch(labelled)
-
-
-def with_history(batch: DataFrame, history: SavedTable, label: str) -> DataFrame:
-    """Append `batch` to `history` and return all its rows, with `arrived` true for those of this batch."""
-    history.append(batch, label)
-    return history.read_flagged("arrived", since=history.version() - 1)

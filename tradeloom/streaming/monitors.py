@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.edges import prepare_edges, present
 from tradeloom.operators.ladders import ladder_tops
+from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.round_trips import quick_round_trips
 from tradeloom.schemas import EDGE_SCHEMA, PRICE_TYPE
 from tradeloom.sources.saved_table import SavedTable, UpsertTable
-from tradeloom.streaming.job import StreamJob, each_batch, with_history
+from tradeloom.streaming.history import History
+from tradeloom.streaming.job import StreamJob, each_batch
 
 _SECONDS_PER_DAY = 86_400
 
@@ -20,6 +22,8 @@ _SECONDS_PER_DAY = 86_400
 class SlidingExports(StreamJob):
     """Count and total each origin's messages in windows of some days, one starting at every midnight UTC."""
 
+    has_state = True
+
     days: int = 7
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -43,6 +47,8 @@ class SlidingExports(StreamJob):
 class NewCountries(StreamJob):
     """Report each spelling that is no code of the country table, with its first and last message."""
 
+    has_state = True
+
     countries_path: str
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -94,6 +100,7 @@ class RoundTripAlerts(StreamJob):
     """Append an alert when a sale is soon followed by a dearer one in the opposite direction.
 
     Either sale may arrive first and any time later, so all of them are kept, in a table and not as state.
+    A batch reads only the days on which its own sales could have a partner.
     """
 
     within_seconds: int = 600
@@ -110,9 +117,17 @@ class RoundTripAlerts(StreamJob):
         return SavedTable(self.spark, f"{self.output_dir}/alerts", schema)
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        schema = f"{EDGE_SCHEMA}, message_id bigint, sent_at timestamp"
-        sales = SavedTable(self.spark, f"{self.output_dir}/sales", schema)
-        self._alerts().append(quick_round_trips(with_history(batch, sales, label), self.within_seconds), label)
+        def day(shift: int) -> str:
+            return f"(unix_seconds(sent_at) + {shift}) div {_SECONDS_PER_DAY}"
+
+        sales = History(self.spark, f"{self.output_dir}/sales", f"{EDGE_SCHEMA}, message_id bigint, sent_at timestamp")
+        arrived, reach = checkpoint(batch), self.within_seconds
+        days = arrived.selectExpr(f"explode(sequence({day(-reach)}, {day(reach)})) AS bucket")
+        earlier = sales.read_buckets(days).selectExpr(*arrived.columns, "false AS arrived")
+        known = arrived.selectExpr("*", "true AS arrived").unionByName(earlier)
+        # The alerts go first, so the history never holds the batch that is being matched.
+        self._alerts().append(quick_round_trips(known, self.within_seconds), label)
+        sales.append(arrived.selectExpr("*", f"{day(0)} AS bucket"), label)
 
 
 def _counter_table(job: StreamJob, schema: str, keys: list[str]) -> UpsertTable:
