@@ -67,6 +67,16 @@ def test_headings_ignore_case_and_read_to_the_end_of_a_text(spark):
     assert dict(predicted.collect()) == expected
 
 
+def test_a_word_seen_once_decides_a_heading_among_very_many_words_and_headings(spark):
+    common = spark.range(90_000).selectExpr("concat('goods w', id % 30000)", "string(id % 1000)")
+    rare = frame(spark, [("goods zeolite", "530")], "description string, heading string")
+    asked = frame(spark, [["Zeolite goods"], ["goods w29999"]], "description string")
+    assert dict(HeadingModel.fit(rare.union(common)).predict(asked).collect()) == {
+        "Zeolite goods": "530",
+        "goods w29999": "999",
+    }
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_new_markets_are_unsold_and_do_as_well_as_the_most_popular(request, spark, data):
     data = request.getfixturevalue(data)

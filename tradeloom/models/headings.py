@@ -2,49 +2,74 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import ascii_lower
-from tradeloom.operators.lineage import measured
-
-# The model holds one weight per word and heading and goes to every task, so their product is bounded.
-MAX_WEIGHTS = 2**23
+from tradeloom.operators.lineage import checkpoint, measured
+from tradeloom.operators.skew import JoinTable, lookup
 
 _SMOOTHING = 0.05
+# Logarithms are kept as whole millionths, so that their sums do not depend on the order of the tasks.
+_UNITS = 1_000_000
 
 
 @dataclass(frozen=True)
 class HeadingModel:
-    """Naive Bayes over the words of the whole description, without regard to the case of A to Z."""
+    """Naive Bayes over the words of the whole description, without regard to the case of A to Z.
+
+    The model is a table with a row for each word and heading that occurred together, so it keeps every word
+    however rare. The headings that share a word with a description compete for it, and the commonest heading
+    takes the descriptions without a known word.
+    """
 
-    pipeline: PipelineModel | None
+    weights: JoinTable | None
+    commonest: str | None
 
     @classmethod
     def fit(cls, trades: DataFrame) -> "HeadingModel":
-        """Learn from trades with a `description` and a `heading`. Equal examples become one weighted row."""
+        """Learn from trades with a `description` and a `heading`."""
         examples, seen = measured(trades.groupBy(_words(), "heading").count(), rows="count(*)")
         if not seen["rows"]:
-            return cls(None)
-        labels = StringIndexer(inputCol="heading", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-        vocabulary = max(1, MAX_WEIGHTS // len(labels.labels))
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary),
-            NaiveBayes(weightCol="count", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-        ]
-        return cls(Pipeline(stages=stages).fit(labels.transform(examples)))
+            return cls(None, None)
+        headings = examples.groupBy("heading").agg(
+            F.sum("count").alias("trades"), F.expr("sum(count * size(words)) AS all_words")
+        )
+        headings, seen = measured(headings, commonest="min(struct(-trades, heading)).heading")
+        uses = examples.selectExpr("explode(words) AS word", "heading", "count")
+        # The rollup adds one row without a heading for each word, which only counts the word as known.
+        pairs = uses.rollup("word", "heading").agg(F.sum("count").alias("count")).where("word IS NOT NULL")
+        pairs, vocabulary = measured(pairs, words="count_if(heading IS NULL)")
+        weights = lookup(pairs, headings, ["heading"], "left").selectExpr(
+            "word",
+            "heading AS candidate",
+            f"bigint({_UNITS} * ln(trades)) AS prior",
+            f"bigint({_UNITS} * ln(all_words / {_SMOOTHING}D + {vocabulary['words']})) AS cost_per_word",
+            f"bigint({_UNITS} * ln(1 + count / {_SMOOTHING}D)) AS gain",
+        )
+        return cls(JoinTable(weights, ["word"]), seen["commonest"])
 
     def predict(self, trades: DataFrame) -> DataFrame:
         """Add `predicted`, always a heading that the model has seen. A model that saw none fails on any row."""
-        if self.pipeline is None:
+        if self.weights is None:
             failure = F.raise_error("There were no described trades with a heading to learn from.")
             return trades.withColumn("predicted", failure.cast("string"))
-        return self.pipeline.transform(trades.select("*", _words())).select(*trades.columns, "predicted")
+        keyed = checkpoint(trades.withColumn("_text", F.unhex(F.md5("description"))))
+        texts = checkpoint(keyed.select("_text", "description").distinct())
+        evidence = self.weights.join_skewed(texts.select("_text", F.explode(_words()).alias("word")))
+        candidates = evidence.groupBy("_text", "candidate", "prior", "cost_per_word").agg(
+            F.sum("gain").alias("gain"), F.count("*").alias("words")
+        )
+        choices = candidates.groupBy("_text").agg(
+            F.max("words").alias("known_words"),
+            F.expr("collect_list(struct(* EXCEPT (_text))) FILTER (WHERE candidate IS NOT NULL) AS options"),
+        )
+        loss = "known_words * option.cost_per_word - option.prior - option.gain"
+        best = f"array_min(transform(options, option -> struct({loss}, option.candidate AS heading))).heading"
+        predicted = lookup(keyed, choices.selectExpr("_text", f"{best} AS predicted"), ["_text"], "left")
+        return predicted.fillna(self.commonest, ["predicted"]).select(*trades.columns, "predicted")
 
 
 def _words() -> Column:
-    return F.array_distinct(F.split(ascii_lower(F.col("description")), r"[^\p{L}\p{N}]+")).alias("words")
+    words = F.split(ascii_lower(F.col("description")), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.array_distinct(words), "").alias("words")
