@@ -8,9 +8,15 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.helpers import Edge, bag, edge_frame, parse_edges, random_edges, rows_of
+from tests.helpers import Edge, all_lines, bag, edge_frame, parse_edges, random_edges, rows_of, run_sql
 from tradeloom.operators import dense_loops, loop_estimates, price_index
+from tradeloom.operators.loop_evidence import shortest_loops
+from tradeloom.operators.loop_search import PathBudgetExceeded
+from tradeloom.operators.loop_walks import estimate_all_loops
+from tradeloom.operators.sampling import DEFAULT_SEED
+from tradeloom.plans.loop_reports import loop_evidence_report
 from tradeloom.queries import dense_graph, product_loops
+from tradeloom.sources.tables import table_path
 
 EDGES = random_edges(8, vertices=6, count=170) + parse_edges("V1>W:2 W>X:3 X>V1:4 X>END:9 START>V2:1")
 LOOPS = brute_force.loops(EDGES)
@@ -23,6 +29,12 @@ def edges(spark, monkeypatch):
     return edge_frame(spark, EDGES)
 
 
+def complete_graph(spark, vertices, prices):
+    """Every route has each price once, so a circuit of k routes has C(prices, k) loops."""
+    routes = [(f"V{origin}", f"V{destination}") for origin in range(vertices) for destination in range(vertices)]
+    return edge_frame(spark, [Edge(0, *route, Decimal(price)) for route in routes for price in range(1, prices + 1)])
+
+
 def grouped(paths, key):
     groups = defaultdict(list)
     for path in paths:
@@ -44,6 +56,35 @@ def test_triangles(edges):
     assert rows_of(dense_loops.count_triangle_loops(edges)) == bag((*codes, len(loops)) for codes, loops in circuits(3))
 
 
+@pytest.mark.usefixtures("either_size")
+def test_short_loops_per_edge(spark):
+    listed = EDGES + [edge._replace(edge_id=-edge.edge_id) for edge in EDGES[:20]]
+    uses = Counter((edge, len(loop)) for loop in brute_force.loops(listed) for edge in loop)
+    copies = Counter((*edge[1:5], uses[edge, 2], uses[edge, 3]) for edge in listed)
+    expected = bag((*row[:4], count, *row[4:]) for row, count in copies.items())
+    assert rows_of(dense_loops.short_loops_per_edge(edge_frame(spark, listed))) == expected
+
+
+def test_each_route_that_starts_a_loop_gets_one_of_its_shortest(spark, monkeypatch):
+    monkeypatch.setattr(price_index, "PAGE_SIZE", 1)
+    listed = random_edges(3, vertices=14, count=110) + parse_edges("A>B:1 B>C:2 C>D:3 D>B:4 D>E:5 E>F:6 F>A:7")
+    by_route = dict(grouped(brute_force.loops(listed), lambda loop: loop[0][1:3]))
+    rows = shortest_loops(edge_frame(spark, listed + listed[:9]), carry=["edge_id"]).collect()
+    assert bag(row[:3] for row in rows) == bag((*route, min(map(len, loops))) for route, loops in by_route.items())
+    assert all(brute_force.name(row.steps) in map(brute_force.name, by_route[row[:2]]) for row in rows)
+    assert max(row.hops for row in rows) > 4
+
+
+def test_the_evidence_report_names_real_trades(spark, awkward_data, tmp_path):
+    rows = loop_evidence_report(spark, table_path(awkward_data, "trades"), str(tmp_path)).collect()
+    routes = {name: route for name, *route in run_sql(awkward_data, "SELECT id, origin, destination FROM trades")}
+    assert rows and bag(all_lines(tmp_path / "report")) == bag(part for row in rows for part in row.line.splitlines())
+    for row in rows:
+        origins, destinations = zip(*map(routes.get, row.trade_ids))
+        assert origins[:2] == (row.root, row.partner) and destinations == (*origins[1:], row.root)
+
+
+@pytest.mark.usefixtures("either_size")
 def test_rising_reach(edges):
     simple = (path for path in brute_force.rising_paths(EDGES) if len(brute_force.vertices(path)) > len(path))
     assert rows_of(dense_loops.rising_reach(edges)) == bag(
@@ -66,10 +107,8 @@ def test_short_loop_estimates_are_exact_on_thin_routes(edges):
 
 
 def test_short_loop_estimates_of_a_graph_that_must_be_sampled(spark):
-    # Every route between four vertices has each price once, so a circuit of k routes has C(prices, k) loops.
     prices = 600
-    routes = [(origin, destination) for origin in "ABCD" for destination in "ABCD"]
-    edges = edge_frame(spark, [Edge(0, *route, Decimal(price)) for route in routes for price in range(1, prices + 1)])
+    edges = complete_graph(spark, 4, prices)
     estimates = dict(loop_estimates.estimate_short_loops(edges, 5, seed=1).collect())
     exact = {hops: math.perm(4, hops) * math.comb(prices, hops) for hops in range(2, 6)}
     assert estimates == pytest.approx(exact, rel=0.01)
@@ -77,11 +116,12 @@ def test_short_loop_estimates_of_a_graph_that_must_be_sampled(spark):
     assert dict(again.collect()) == estimates
 
 
-def test_short_loop_estimates_with_more_itineraries_than_the_budget(spark):
-    routes = [(origin, destination) for origin in "ABCDEFGHIJKL" for destination in "ABCDEFGHIJKL"]
-    edges = edge_frame(spark, [Edge(0, *route, Decimal(price)) for route in routes for price in range(1, 7)])
-    estimates = dict(loop_estimates.estimate_short_loops(edges, 5, seed=1, budget=5000).collect())
-    assert estimates == pytest.approx({hops: math.perm(12, hops) * math.comb(6, hops) for hops in range(2, 6)}, rel=0.1)
+def test_short_loop_estimates_follow_every_itinerary_or_fail_on_a_budget(spark):
+    edges = complete_graph(spark, vertices=12, prices=6)
+    estimates = dict(loop_estimates.estimate_short_loops(edges, 5, seed=1).collect())
+    assert estimates == {hops: math.perm(12, hops) * math.comb(6, hops) for hops in range(2, 6)}
+    with pytest.raises(PathBudgetExceeded, match="budget of 5000"):
+        loop_estimates.estimate_short_loops(edges, 5, seed=1, max_itineraries=5000)
 
 
 def test_short_loop_estimates_agree_with_exact_counts_of_the_edge_list(spark, small_data):
@@ -91,15 +131,23 @@ def test_short_loop_estimates_agree_with_exact_counts_of_the_edge_list(spark, sm
         assert estimates[hops] == pytest.approx(exact, rel=0.01)
 
 
-@pytest.mark.parametrize("sweep_edges", [150, 10_000])
-def test_estimates_of_all_loops_come_close_to_the_listed_count(spark, monkeypatch, sweep_edges):
-    monkeypatch.setattr(loop_estimates, "SWEEP_EDGES", sweep_edges)
+def test_estimates_of_all_loops_come_close_to_the_listed_count(spark):
     draw = random.Random(9)
     edges = [edge._replace(price=Decimal(2 ** draw.randint(0, 30))) for edge in random_edges(9, vertices=10, count=150)]
     edges += [edge._replace(price=edge.price + Decimal("0.01")) for edge in edges[:60]] + parse_edges("START>V0:1")
     exact = Counter(loop[0].origin for loop in brute_force.loops(edges))
-    estimates = loop_estimates.estimate_all_loops(edge_frame(spark, edges), seed=1, trials=400)
-    assert dict(estimates.drop("log10_loops").collect()) == pytest.approx({**exact, "START": 0}, rel=0.25)
+    estimates = estimate_all_loops(edge_frame(spark, edges), seed=1, trials=400)
+    assert dict(estimates.select("root", "loop_estimate").collect()) == pytest.approx({**exact, "START": 0}, rel=0.25)
+
+
+def test_the_default_walks_meet_the_closed_form_of_a_dense_graph(spark):
+    vertices, prices = 14, 40
+    exact = sum(math.perm(vertices - 1, hops - 1) * math.comb(prices, hops) for hops in range(2, vertices + 1))
+    rows = estimate_all_loops(complete_graph(spark, vertices, prices), DEFAULT_SEED).collect()
+    assert exact > 1e20 and len(rows) == vertices
+    assert all(exact / 3 < row.loop_estimate < exact * 3 for row in rows)
+    error = abs(sum(row.loop_estimate for row in rows) - vertices * exact)
+    assert error < 0.25 * vertices * exact and error < 3 * math.hypot(*(row.standard_error for row in rows))
 
 
 def test_the_country_estimate_is_repeatable(spark, awkward_data):

@@ -12,7 +12,7 @@ from tradeloom.operators.sampling import sample_edges
 from tradeloom.plans import loop_reports, transaction_files
 from tradeloom.queries import files
 from tradeloom.session import session_settings
-from tradeloom.sources.csv_files import read_edges_csv, read_lines
+from tradeloom.sources.csv_files import read_edge_list, read_edges_csv, read_lines, read_transactions_csv
 from tradeloom.sources.generator import generate_transactions
 from tradeloom.sources.tables import read_table, table_path
 
@@ -83,9 +83,40 @@ def test_a_restarted_chain_reuses_its_finished_stages(spark, raw_file, tmp_path)
     with pytest.raises(RuntimeError, match="budget"):
         loop_reports.csv_to_loop_report(spark, str(raw_file), output, max_paths=0)
     for _ in range(2):
-        loop_reports.csv_to_loop_report(spark, str(tmp_path / "never read"), output)
+        loop_reports.csv_to_loop_report(spark, str(raw_file), output)
         assert sorted(all_lines(f"{output}/report")) == REPORT
-    assert len(list((tmp_path / "chain/loops").iterdir())) == 1
+    assert len(list((tmp_path / "chain/edges").iterdir())) == len(list((tmp_path / "chain/loops").iterdir())) == 1
+
+
+def test_the_chain_reports_the_input_that_it_is_given(spark, raw_file, tmp_path):
+    other, output = tmp_path / "other.csv", str(tmp_path / "chain")
+    other.write_text("header\nt1,B,C,,1,1,\nt2,C,B,,2,1,\n")
+    for path, report in [(other, ["B (1.0, 1) -> C (2.0, 1) -> B"]), (raw_file, REPORT)]:
+        loop_reports.csv_to_loop_report(spark, str(path), output)
+        assert sorted(all_lines(f"{output}/report")) == report
+    raw_file.write_text("header\n")
+    assert loop_reports.csv_to_loop_report(spark, str(raw_file), output).isEmpty()
+
+
+def test_the_largest_total_keeps_its_unit_price(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("header\nt1,B,C,,5,1,\nt2,B,C,,9999999999999999.99,1,\n")
+    transaction_files.prepare_edge_file(spark, str(tmp_path / "raw.csv"), str(tmp_path))
+    assert all_lines(tmp_path / "edge_list") == ["B,C,10000000000000000.0,1", "B,C,5.0,1"]
+
+
+def test_a_transaction_file_is_split_among_tasks_unless_records_span_lines(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(TRANSACTIONS.splitlines(keepends=True)[0] + "t,B,C,,1,1,2020-01-01\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+        for multiline, tasks in {False: 5, True: 1}.items():
+            rows = read_transactions_csv(spark, str(tmp_path), multiline=multiline).selectExpr("spark_partition_id()")
+            assert rows.count() == 1000 and min(rows.distinct().count(), 5) == tasks
+
+
+@pytest.mark.parametrize("numbers", ["1.004,1", "1e3,1", "+.5,1", " 5 ,1", "5,+1", "5, 1"])
+def test_an_edge_list_is_never_rounded_or_tidied(spark, tmp_path, numbers):
+    (tmp_path / "edges.csv").write_text(f"B,C,{numbers}\n")
+    with pytest.raises(Exception, match="Malformed"):
+        read_edge_list(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("line", ["B,C,cheap,1", "B,C,1.5,2.5", "B,C,1.5", ",C,cheap,1", 'B,C,"1,5",1'])
@@ -95,9 +126,12 @@ def test_a_malformed_edge_list_fails_the_report(spark, tmp_path, line):
         loop_reports.sampled_loop_report(spark, str(tmp_path / "edges.csv"), str(tmp_path))
 
 
-def test_an_edge_file_with_another_header_is_not_read_by_position(spark, tmp_path):
-    (tmp_path / "edges.csv").write_text("destination,origin,price,quantity\nB,C,1,1\n")
-    with pytest.raises(Exception, match="header"):
+def test_edge_files_are_read_by_their_own_headers_and_a_bad_line_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("destination,origin,price,quantity\nB,C,1,2\n")
+    (tmp_path / "b.csv").write_text("price,note,origin,destination\n3.5,,D,E\n")
+    assert rows_of(read_edges_csv(spark, str(tmp_path))) == bag([("C", "B", 1, 2), ("D", "E", 3.5, None)])
+    (tmp_path / "c.csv").write_text("origin,destination,price\nB,C,1.004\n")
+    with pytest.raises(Exception, match="line 2 of .*c.csv: bad_price"):
         read_edges_csv(spark, str(tmp_path)).collect()
 
 

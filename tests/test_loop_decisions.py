@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.helpers import Edge, bag, edge_frame, random_edges, rows_of, stored_edges
+from tests.helpers import Edge, bag, edge_frame, random_edges, rows_of, spark_work, stored_edges
 from tradeloom.operators.loop_decisions import allocate_quantities, breaking_edges
 from tradeloom.operators.loop_search import find_loops
 from tradeloom.queries import site_loops
@@ -37,9 +37,22 @@ def assert_breaks_all_with_none_to_spare(result, edges):
 def test_decisions_on_heavily_shared_edges(spark, graph):
     loops = loops_of(spark, GRAPHS[graph])
     assert rows_of(allocate_quantities(loops)) == served_one_by_one(GRAPHS[graph])
+    assert rows_of(allocate_quantities(loops, max_task_loops=2)) == served_one_by_one(GRAPHS[graph])
     assert_breaks_all_with_none_to_spare(breaking_edges(loops), GRAPHS[graph])
 
 
+def test_a_more_contested_ring_takes_no_more_jobs(spark):
+    jobs = []
+    for parallel in (10, 30):
+        edges = [Edge(n, *("BC" if n < parallel else "CB"), Decimal(1 + n), 5) for n in range(2 * parallel)]
+        loops = loops_of(spark, edges)
+        with spark_work(spark) as work:
+            assert rows_of(allocate_quantities(loops)) == served_one_by_one(edges)
+        jobs.append(work["jobs"])
+    # Adaptive execution may add a job or two. One round per parallel edge would add twenty at least.
+    assert jobs[1] <= jobs[0] + 3
+
+
 def test_an_edge_on_every_loop_is_the_only_one_to_audit(spark):
     assert breaking_edges(loops_of(spark, FAN)).collect() == [(0,)]
 

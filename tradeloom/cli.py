@@ -21,6 +21,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "generate": transaction_files.generate_transaction_file,
     "export": transaction_files.export_transactions_csv,
     "validate": transaction_files.validate_transaction_files,
+    "validate-edges": transaction_files.validate_edge_files,
     "prepare-edges": transaction_files.prepare_edge_file,
     "prepare-exported-edges": transaction_files.prepare_exported_edges,
     "extract": year_slices.extract_in_slices,
@@ -38,6 +39,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "extend-dictionary": dictionaries.extend_dictionary,
     "sampled-report": loop_reports.sampled_loop_report,
     "category-report": loop_reports.category_loop_report,
+    "evidence-report": loop_reports.loop_evidence_report,
     "csv-to-report": loop_reports.csv_to_loop_report,
     "find-loops": loop_tables.write_loop_table,
     "refresh-loops": loop_tables.refresh_loop_table,

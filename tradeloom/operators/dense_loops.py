@@ -10,9 +10,9 @@ from tradeloom.operators.graph import distinct_vertices, join_endpoints
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.price_index import edges_upto, next_price, price_pages
 from tradeloom.operators.propagation import lowest_values
-from tradeloom.operators.skew import JoinTable, heavy_keys
-from tradeloom.operators.windows import running, with_tallies
-from tradeloom.schemas import PRICE_TYPE, ROUTE
+from tradeloom.operators.skew import JoinTable, heavy_keys, lookup
+from tradeloom.operators.windows import overall, running, with_tallies
+from tradeloom.schemas import EDGE_COLUMNS, PRICE_TYPE, ROUTE
 from tradeloom.session import shuffle_partitions
 
 # Each route of a circuit, and the range of middle prices for which one of its pages answers. A row narrows
@@ -97,6 +97,62 @@ def count_triangle_loops(edges: DataFrame) -> DataFrame:
     return circuits.groupBy("root", "via_1", "via_2").agg(loops).where("loop_count > 0")
 
 
+def short_loops_per_edge(edges: DataFrame) -> DataFrame:
+    """Each distinct edge with its `copies`, and the `two_hop_loops` and `three_hop_loops` that one copy lies on.
+
+    The prices of a circuit's routes are sorted into one list. Running totals tell each price how many edges, and
+    how many rising pairs of edges, of the other routes lie below and above it. No two edges are ever paired.
+    """
+    distinct = checkpoint(edges.groupBy(*EDGE_COLUMNS).agg(F.count("*").alias("copies")))
+    usable = distinct.where("price > 0 AND origin != destination")
+    levels = checkpoint(usable.groupBy(*ROUTE, "price").agg(F.sum("copies").alias("edges")))
+    routes = checkpoint(levels.groupBy(*ROUTE).agg(F.sum("edges").alias("edges")))
+
+    # Two opposite edges form a loop unless they cost the same.
+    opposite = {"origin": F.col("destination"), "destination": F.col("origin")}
+    returns = lookup(levels.drop("edges"), routes.withColumns(opposite), ROUTE).withColumn("two", F.col("edges"))
+    ties = levels.withColumns({**opposite, "two": -F.col("edges")})
+    parts = returns.unionByName(ties).unionByName(_triangle_loops_per_level(levels, routes), allowMissingColumns=True)
+    counts = parts.groupBy(*ROUTE, "price").agg(F.sum("two").alias("two"), F.sum("three").alias("three"))
+    return lookup(distinct, counts, [*ROUTE, "price"], "left").selectExpr(
+        *distinct.columns, "zeroifnull(two) AS two_hop_loops", "zeroifnull(three) AS three_hop_loops"
+    )
+
+
+def _triangle_loops_per_level(levels: DataFrame, routes: DataFrame) -> DataFrame:
+    """For each route, price and triangle, the number of loops (`three`) through one such edge."""
+    corners = ["a", "b", "c"]
+    turns = [corners[shift:] + corners[:shift] for shift in range(3)]
+    triangles = route_triangles(routes.select(*ROUTE))
+    sides = triangles.selectExpr("*", "stack(3, a, b, b, c, c, a) AS (origin, destination)")
+    met = JoinTable(sides, ROUTE).join_skewed(levels)
+    per_side = (F.expr(f"sum(if(origin = {corner}, edges, 0)) AS from_{corner}") for corner in corners)
+    tallied, heavy = met.groupBy(*corners, "price").agg(*per_side), heavy_keys(met, corners)
+
+    def cheaper(corner: str) -> str:
+        return f"(upto_{corner} - from_{corner})"
+
+    def dearer(corner: str) -> str:
+        return f"(all_{corner} - upto_{corner})"
+
+    singles, pairs = {}, {}
+    for own, second, third in turns:
+        singles |= {f"upto_{own}": running("sum", f"from_{own}"), f"all_{own}": overall("sum", f"from_{own}")}
+        ending, starting = f"from_{third} * {cheaper(second)}", f"from_{second} * {dearer(third)}"
+        pairs[f"ended_{own}"], pairs[f"started_{own}"] = running("sum", ending), running("sum", starting)
+        pairs[f"pairs_{own}"] = overall("sum", starting)
+    for tallies in (singles, pairs):
+        tallied = with_tallies(tallied, corners, ["price"], heavy, **tallies)
+
+    def side(own: str, second: str, third: str) -> str:
+        opens = f"pairs_{own} - started_{own}"
+        closes = f"ended_{own} - from_{third} * {cheaper(second)}"
+        return f"{own}, {second}, from_{own}, {opens} + {cheaper(third)} * {dearer(second)} + {closes}"
+
+    stacked = f"stack(3, {', '.join(side(*turn) for turn in turns)}) AS (origin, destination, edges, three)"
+    return tallied.selectExpr("price", stacked).where("edges > 0")
+
+
 def rising_reach(edges: DataFrame) -> DataFrame:
     """Each `root` and `tip` joined by a rising path, with the lowest last price and the fewest hops.
 
@@ -127,7 +183,7 @@ def loop_roots(edges: DataFrame) -> DataFrame:
     dearest_in = routes.groupBy(F.col("destination").alias("root")).agg(F.max("route_top").alias("dearest_in"))
     openings = routes.selectExpr("tip AS root", "prices[0] AS opening", "destination AS tip", "prices[0] AS value")
     reached = _cheapest_arrivals(
-        checkpoint(openings.join(dearest_in, "root").where("opening < dearest_in")),
+        checkpoint(lookup(openings, dearest_in, ["root"]).where("opening < dearest_in")),
         ["root", "opening", "dearest_in"],
         pages,
         "tip != root AND value < dearest_in",

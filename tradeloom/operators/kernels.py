@@ -1,7 +1,8 @@
-"""NumPy routines that run inside tasks, on graphs whose size the calling operator has checked."""
+"""Routines that run inside tasks, on pieces of a graph that the calling operator has made small."""
 
+import math
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,6 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so the package need not be installed on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUTLOOK_UPDATES = 32
-
 
 def numbered_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct codes, and each edge's origin and destination as positions among them."""
@@ -61,49 +60,70 @@ def matrix_betweenness(size: int, origins: np.ndarray, destinations: np.ndarray)
     return dependency.sum(axis=0)
 
 
-def sweep_loop_counts(
-    size: int,
-    origins: np.ndarray,
-    destinations: np.ndarray,
-    prices: np.ndarray,
-    weights: np.ndarray,
-    roots: np.ndarray,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """For each entry of `roots`, the logarithm of an unbiased estimate of the loops that start there.
-
-    The weighted edges come in ascending price order. Per root, every vertex holds one path that stands
-    for all paths that have reached it so far. When another path arrives, one of the two is drawn to
-    stand for both and is weighted up accordingly. The draw favours the path that has used up fewer busy
-    vertices, because far more loops will grow from it.
+def serve_in_order(loops: Iterable[list[dict]]) -> list[int]:
+    """The lot of each loop, given as its edges' `edge_id` and `quantity`, when they take turns."""
+    left, lots = {}, []
+    for edges in loops:
+        lots.append(min(left.setdefault(edge["edge_id"], edge["quantity"]) for edge in edges))
+        for edge in edges:
+            left[edge["edge_id"]] -= lots[-1]
+    return lots
+
+
+def largest_circulation(routes: Sequence[tuple[str, str, int]]) -> list[int]:
+    """For each (origin, destination, capacity), its share of a circulation with the largest total.
+
+    What does not circulate must carry the balances, so this finds the smallest flow that does, by pushing it
+    along shortest paths. Among those, fewer arcs count as shorter, which leaves each phase without cycles.
     """
-    count = np.full((size, len(roots)), -np.inf)
-    visited = np.zeros((size, len(roots), (size + 7) // 8), np.uint8)
-    bits = np.packbits(np.eye(size, dtype=bool), axis=1)
-    count[roots, np.arange(len(roots))] = 0
-    visited[roots, np.arange(len(roots))] = bits[roots]
-    loops = np.full(len(roots), -np.inf)
-
-    next_update = 0
-    borders = np.flatnonzero(np.diff(prices, prepend=-1, append=-1))
-    for start, end in zip(borders, borders[1:]):
-        if start >= next_update:
-            next_update = start + len(prices) // _OUTLOOK_UPDATES
-            sales, purchases = (np.bincount(ends[start:], weights[start:], size) for ends in (origins, destinations))
-            worth = np.log1p(sales * purchases / weights[start:].sum())
-            used_up = np.stack([np.unpackbits(paths, axis=1, count=size) @ worth for paths in visited])
-
-        # Edges of equal price cannot follow each other, so all of them read the state before any writes it.
-        sellers = origins[start:end]
-        arrivals = count[sellers] + np.log(weights[start:end, None])
-        for buyer, arriving, path, spent in zip(destinations[start:end], arrivals, visited[sellers], used_up[sellers]):
-            np.logaddexp(loops, arriving, out=loops, where=roots == buyer)
-            byte, bit = buyer // 8, bits[buyer, buyer // 8]
-            arriving[(path[:, byte] & bit) > 0] = -np.inf
-            path[:, byte] |= bit
-            spent += worth[buyer]
-            outlook = np.logaddexp(count[buyer] - used_up[buyer], arriving - spent)
-            wins = np.flatnonzero(arriving - spent > outlook - random.standard_exponential(len(roots)))
-            visited[buyer, wins], used_up[buyer, wins] = path[wins], spent[wins]
-            count[buyer] = outlook + used_up[buyer]
-    return loops
+    numbers = {code: number for number, code in enumerate(sorted({end for route in routes for end in route[:2]}), 2)}
+    source, sink, size = 0, 1, len(numbers) + 2
+    heads, room, lengths, leaving, balances = [], [], [], [[] for _ in range(size)], [0] * size
+
+    def add_arc(tail: int, head: int, capacity: int, cost: int) -> None:
+        for start, end, free, length in ((tail, head, capacity, 1 + cost * size), (head, tail, 0, 1 - cost * size)):
+            leaving[start].append(len(heads))
+            heads.append(end)
+            room.append(free)
+            lengths.append(length)
+
+    def distances() -> list[float]:
+        found, changed = [0] + [math.inf] * (size - 1), {source}
+        while changed:
+            tails, changed = changed, set()
+            for tail, arc in ((tail, arc) for tail in tails for arc in leaving[tail] if room[arc]):
+                if found[tail] + lengths[arc] < found[heads[arc]]:
+                    found[heads[arc]] = found[tail] + lengths[arc]
+                    changed.add(heads[arc])
+        return found
+
+    for origin, destination, capacity in routes:
+        add_arc(numbers[origin], numbers[destination], capacity, 1)
+        balances[numbers[origin]] += capacity
+        balances[numbers[destination]] -= capacity
+    for vertex, balance in enumerate(balances):
+        if balance:
+            add_arc(*((source, vertex) if balance > 0 else (vertex, sink)), abs(balance), 0)
+
+    while (distance := distances())[sink] < math.inf:
+        untried = [
+            [arc for arc in arcs if room[arc] and distance[tail] + lengths[arc] == distance[heads[arc]]]
+            for tail, arcs in enumerate(leaving)
+        ]
+        path = [source]
+        while untried[source]:
+            if path[-1] == sink:
+                pushed = min(room[untried[tail][-1]] for tail in path[:-1])
+                for tail in path[:-1]:
+                    arc = untried[tail][-1]
+                    room[arc] -= pushed
+                    room[arc ^ 1] += pushed
+                    if not room[arc]:
+                        untried[tail].pop()
+                path = [source]
+            elif untried[path[-1]]:
+                path.append(heads[untried[path[-1]][-1]])
+            else:
+                path.pop()
+                untried[path[-1]].pop()
+    return room[: 2 * len(routes) : 2]

@@ -1,24 +1,58 @@
 """Decisions among loops that overlap: who gets an edge's quantity, and which edges to audit."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.loops import edge_ids, spread
 from tradeloom.functions.prices import amount
-from tradeloom.operators.lineage import checkpoint, iterate, union_all
-from tradeloom.operators.skew import heavy_keys
+from tradeloom.operators.components import smallest_connected
+from tradeloom.operators.kernels import serve_in_order
+from tradeloom.operators.lineage import checkpoint, iterate, measured, union_all
+from tradeloom.operators.skew import apply_to_small_groups, heavy_keys, lookup
 from tradeloom.operators.windows import running, with_group_totals, with_tallies
+from tradeloom.schemas import PRICE_TYPE
 
+MAX_TASK_LOOPS = 200_000
 
-def allocate_quantities(loops: DataFrame) -> DataFrame:
+
+def allocate_quantities(loops: DataFrame, max_task_loops: int = MAX_TASK_LOOPS) -> DataFrame:
     """The loops that get a `lot` when they are served one at a time, widest spread first.
 
-    A loop takes the smallest quantity left on its edges off each of them. Many loops are served in one
-    step without changing that result: a loop gets all that it wants if each of its edges could also
-    satisfy every waiting loop before it. The first waiting loop always can, so every step makes progress.
+    A loop takes the smallest quantity left on its edges off each of them. Loops compete only within a ring,
+    the loops that are linked by shared edges. A ring measured to have at most `max_task_loops` is served in
+    one sorted pass inside a task. Larger ones are served by the whole cluster, with the same result.
+    """
+    edges = F.expr("transform(steps, step -> struct(step.edge_id AS edge_id, step.quantity AS quantity)) AS edges")
+    anchor = F.array_min("steps.edge_id").alias("anchor")
+    stocked = loops.where("array_min(steps.quantity) > 0")
+    claims = checkpoint(stocked.select(edge_ids(), "root", spread(), edges, anchor))
+    rings = smallest_connected(claims.selectExpr("explode(edges.edge_id)", "anchor")).toDF("anchor", "ring")
+    placed = lookup(claims, rings, ["anchor"], "left").withColumn("ring", F.coalesce("ring", "anchor"))
+    sized = with_group_totals(placed, ["ring"], loops=F.count("*"))
+    sized, seen = measured(sized, total="count(*)", largest="max(loops)")
+
+    def serve(batch: pa.Table) -> pa.Table:
+        queue = batch.sort_by([("spread", "descending"), ("edge_ids", "ascending")])
+        lots = serve_in_order(loop.as_py() for loop in queue["edges"])
+        return queue.select(["edge_ids", "root", "spread"]).append_column("lot", pa.array(lots, pa.int64()))
+
+    is_small = F.col("loops") <= max_task_loops
+    schema = f"edge_ids string, root string, spread {PRICE_TYPE}, lot bigint"
+    lots = apply_to_small_groups(sized.where(is_small), "ring", seen["total"], serve, schema).where("lot > 0")
+    if (seen["largest"] or 0) > max_task_loops:
+        lots = lots.unionByName(_serve_in_steps(sized.where(~is_small)))
+    return lots.withColumn("gain", amount(F.expr("lot * spread")))
+
+
+def _serve_in_steps(loops: DataFrame) -> DataFrame:
+    """Serve many loops per step, across the cluster.
+
+    A loop gets all that it wants if each of its edges could also satisfy every waiting loop before it. The
+    first waiting loop always can, so every step makes progress.
     """
     claims = checkpoint(
-        loops.select(edge_ids(), "root", spread(), F.inline("steps")).selectExpr(
+        loops.select("*", F.inline("edges")).selectExpr(
             "edge_ids", "root", "spread", "edge_id", "quantity AS remaining", "0L AS lot"
         )
     )
@@ -39,8 +73,7 @@ def allocate_quantities(loops: DataFrame) -> DataFrame:
         return queued.withColumn("lot", lot).select(*state.columns)
 
     served = union_all(state.where("lot > 0") for state in iterate(claims, serve, "lot = 0"))
-    lots = served.select("edge_ids", "root", "spread", "lot").distinct()
-    return lots.withColumn("gain", amount(F.expr("lot * spread")))
+    return served.select("edge_ids", "root", "spread", "lot").distinct()
 
 
 def breaking_edges(loops: DataFrame) -> DataFrame:

@@ -4,52 +4,41 @@ A loop uses each route at most once. So if each route's edges are replaced, inde
 sample, the weighted loops of the samples add up to the true number on average.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.digests import draw_fraction
-from tradeloom.operators.graph import distinct_vertices
-from tradeloom.operators.kernels import numbered_ends, sweep_loop_counts
-from tradeloom.operators.lineage import checkpoint, measured, union_all
-from tradeloom.operators.price_index import entries_upto, price_levels, price_pages
+from tradeloom.operators.lineage import checkpoint, union_all
+from tradeloom.operators.loop_search import PathBudgetExceeded
+from tradeloom.operators.price_index import entries_upto, price_pages
 from tradeloom.operators.skew import JoinTable
 from tradeloom.schemas import ROUTE
 from tradeloom.session import shuffle_partitions
 
-ITINERARY_BUDGET = 2_000_000
-MAX_SWEEP_VERTICES = 2048
-SWEEP_EDGES = 150_000
-
-# The errors of different routes cancel out, so the strata per route fall with the root of their number.
-_STRATA_SCALE, _MIN_STRATA, _MAX_STRATA = 1200, 24, 255
-_SWEEP_STATE_BYTES = 128 * 2**20
-_MIN_SWEEP_TASKS = 8
-# Widths of a price band, in doublings of the price. The last one spans every price.
-_BAND_WIDTHS = (1, 2, 4, 8, 64)
 
+def estimate_short_loops(
+    edges: DataFrame, max_hops: int, seed: int, strata: int = 40, max_itineraries: int | None = None
+) -> DataFrame:
+    """A `loop_estimate` for each number of `hops` from 2 to `max_hops`.
 
-def estimate_short_loops(edges: DataFrame, max_hops: int, seed: int, budget: int = ITINERARY_BUDGET) -> DataFrame:
-    """A `loop_estimate` for each number of `hops` from 2 to `max_hops`; exact if all routes are thin.
-
-    The search follows itineraries, which are sequences of vertices, and not single paths. An itinerary
-    carries the sampled prices at which it can arrive and how many paths arrive at or below each. Only if
-    one length has more than `budget` itineraries are they sampled as well.
+    The search follows every itinerary, which is a sequence of vertices, and not single paths. An itinerary
+    carries the sampled prices at which it can arrive and how many paths arrive at or below each. Each route is
+    sampled with `strata` edges, which sets the accuracy; the result is exact if no route has more. With more
+    than `max_itineraries` of one length, the search raises `PathBudgetExceeded`.
     """
-    routes = JoinTable(_route_samples(edges, seed), ["tip"])
+    routes = JoinTable(_route_samples(edges, seed, strata), ["tip"])
     dearest_in = routes.rows.groupBy(F.col("destination").alias("tip")).agg(F.max("top").alias("dearest_in"))
     itineraries = dearest_in.selectExpr("*", "array(tip) AS visited", "array(0L) AS arrivals", "array(0D, 1D) AS paths")
 
     home = F.expr("destination = visited[0]")
-    cheaper = entries_upto("arrivals", "price - 1", _MAX_STRATA)
+    cheaper = entries_upto("arrivals", "price - 1", strata)
     flows = f"zip_with(prices, weights, (price, weight) -> weight * paths[{cheaper}])"
     found = [edges.sparkSession.range(2, max_hops + 1, numPartitions=1).selectExpr("int(id) AS hops", "0D AS loops")]
     for hops in range(2, max_hops + 1):
         onward = F.expr("top > arrivals[0] AND prices[0] < dearest_in AND NOT array_contains(visited, destination)")
-        longer = _within_budget(routes.join_skewed(itineraries, onward), budget, seed)
+        longer = routes.join_skewed(itineraries, onward)
+        if max_itineraries is not None and longer.count() > max_itineraries:
+            raise PathBudgetExceeded(f"{hops} hops need more itineraries than the budget of {max_itineraries}.")
         itineraries = checkpoint(
             longer.repartition(shuffle_partitions(edges.sparkSession), "visited", "destination").selectExpr(
                 "destination AS tip",
@@ -57,7 +46,7 @@ def estimate_short_loops(edges: DataFrame, max_hops: int, seed: int, budget: int
                 "array_append(visited, destination) AS visited",
                 "filter(prices, price -> price > arrivals[0]) AS arrivals",
                 f"aggregate(filter({flows}, flow -> flow > 0), array(0D), "
-                "(sums, flow) -> array_append(sums, element_at(sums, -1) + flow / chance)) AS paths",
+                "(sums, flow) -> array_append(sums, element_at(sums, -1) + flow)) AS paths",
             )
         )
         closing = routes.join_skewed(itineraries, home & F.expr("top > arrivals[0]"))
@@ -68,20 +57,19 @@ def estimate_short_loops(edges: DataFrame, max_hops: int, seed: int, budget: int
     return union_all(found).groupBy("hops").agg(F.expr("double(format_string('%.9e', sum(loops))) AS loop_estimate"))
 
 
-def _route_samples(edges: DataFrame, seed: int) -> DataFrame:
+def _route_samples(edges: DataFrame, seed: int, strata: int) -> DataFrame:
     """Per route, the ascending `prices` of one random edge from each stratum of its ladder, and the strata's sizes.
 
     Strata narrow toward both ends of a ladder, where a few edges can decide whether two routes overlap.
     """
-    pages, seen = measured(price_pages(edges), routes="greatest(count_if(page = 0), 1)")
-    strata = min(max(int(_STRATA_SCALE / math.sqrt(seen["routes"])), _MIN_STRATA), _MAX_STRATA)
 
     def border(stratum: str) -> str:
         spaced = f"bigint(rint(route_edges * (1 - cos(pi() * ({stratum}) / {strata})) / 2))"
         return f"if(route_edges <= {strata}, least({stratum}, route_edges), {spaced})"
 
     picks = (
-        pages.selectExpr("*", f"explode(sequence(0, {strata - 1})) AS stratum")
+        price_pages(edges)
+        .selectExpr("*", f"explode(sequence(0, {strata - 1})) AS stratum")
         .selectExpr("*", f"{border('stratum')} AS first", f"{border('stratum + 1')} - {border('stratum')} AS weight")
         .withColumn("pick", F.col("first") + F.ceil(F.col("weight") * draw_fraction(seed, *ROUTE, "stratum")) - 1)
         .where("weight > 0 AND pick >= counts[0] AND pick < element_at(counts, -1)")
@@ -95,61 +83,3 @@ def _route_samples(edges: DataFrame, seed: int) -> DataFrame:
         "sample.weight AS weights",
         "array_max(sample.price) AS top",
     )
-
-
-def _within_budget(itineraries: DataFrame, budget: int, seed: int) -> DataFrame:
-    """All rows, or about `budget` of them, each with the `chance` that it had: half by its size, half evenly."""
-    size = F.expr("element_at(paths, -1) * array_max(weights)")
-    count, total = itineraries.select(F.count("*"), F.sum(size)).first()
-    if count <= budget:
-        return itineraries.withColumn("chance", F.lit(1.0))
-    chance = F.least(F.lit(1.0), budget / 2 * (size / total + 1 / count))
-    return itineraries.withColumn("chance", chance).where(draw_fraction(seed, "visited", "destination") <= chance)
-
-
-def estimate_all_loops(edges: DataFrame, seed: int, trials: int = 4) -> DataFrame:
-    """For each `root` of a graph with few vertices, such as countries, an estimate of its loops of any length.
-
-    Each trial reduces the edges to one per route and price band, drawn at random and weighted by the
-    band's count, so its graph no longer grows with the table. Tasks sweep that graph for their share of
-    the roots, and the trials are averaged. The counts are astronomical and good to about an order of
-    magnitude: compare them by `log10_loops`, which is null where no loop was found.
-    """
-    levels = checkpoint(price_levels(edges))
-    vertices = distinct_vertices(levels).count()
-    if vertices > MAX_SWEEP_VERTICES:
-        raise ValueError(f"{vertices} vertices are more than {MAX_SWEEP_VERTICES}; use estimate_short_loops.")
-    shares = max(_MIN_SWEEP_TASKS // trials, math.ceil(vertices**3 / 8 / _SWEEP_STATE_BYTES), 1)
-
-    def sweep(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        task = key[0].as_py()
-        graph = graph.sort_by([(name, "ascending") for name in ("cents", "origin", "destination")])
-        codes, origins, destinations = numbered_ends(graph)
-        roots = np.arange(task % shares, len(codes), shares)
-        prices, weights = graph["cents"].to_numpy(), graph["edges"].to_numpy()
-        random = np.random.default_rng([seed, task])
-        logs = sweep_loop_counts(len(codes), origins, destinations, prices, weights, roots, random)
-        return pa.table({"root": codes.take(roots), "log10_loops": pa.array(logs / np.log(10), mask=np.isinf(logs))})
-
-    tasks = F.expr(f"explode(sequence(trial * {shares}, (trial + 1) * {shares} - 1))")
-    graphs = _band_representatives(levels, seed, trials).withColumn("task", tasks)
-    per_task = graphs.repartitionById(trials * shares, "task").groupBy("task")
-    swept = per_task.applyInArrow(sweep, "root string, log10_loops double")
-
-    # The counts can overflow a double, so they are averaged relative to the largest.
-    logs = swept.groupBy("root").agg(F.sort_array(F.collect_list("log10_loops")).alias("logs"))
-    relative = "aggregate(logs, 0D, (sum, log) -> sum + pow(10, log - array_max(logs)))"
-    means = logs.selectExpr("root", f"array_max(logs) + log10({relative} / {trials}) AS log10_loops")
-    return means.selectExpr("root", "coalesce(pow(10, log10_loops), 0) AS loop_estimate", "log10_loops")
-
-
-def _band_representatives(levels: DataFrame, seed: int, trials: int) -> DataFrame:
-    """Per `trial`, the price levels if they are few, else one per route and the narrowest price band that fits."""
-    bands = [F.col("cents"), *(F.floor(F.log2("cents") / width) for width in _BAND_WIDTHS)]
-    sizes = levels.select(*(F.approx_count_distinct(F.xxhash64(*ROUTE, band)) for band in bands)).first()
-    chosen = next((band for band, size in zip(bands, sizes) if size <= SWEEP_EDGES), bands[-1])
-    # The level with the smallest exponential draw of rate `edges` wins in proportion to its edges.
-    race = -F.log(draw_fraction(seed, "trial", *ROUTE, "cents")) / F.col("edges")
-    repeated = levels.withColumn("trial", F.expr(f"explode(sequence(0, {trials - 1}))"))
-    cells = repeated.groupBy("trial", *ROUTE, chosen.alias("band"))
-    return cells.agg(F.min_by("cents", race).alias("cents"), F.sum("edges").alias("edges"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import to_cents
-from tradeloom.operators.skew import heavy_keys
+from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.skew import heavy_keys, is_heavy
 from tradeloom.operators.windows import ROW_NUMBER, running, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -32,14 +33,24 @@ def price_levels(edges: DataFrame) -> DataFrame:
 
 
 def price_pages(edges: DataFrame) -> DataFrame:
-    """The pages of all routes."""
-    placed = with_tallies(
-        price_levels(edges), ROUTE, ["cents"], heavy_keys(edges, ROUTE), place=ROW_NUMBER, upto=running("sum", "edges")
-    )
+    """The pages of all routes. Those of a heavy route never meet in one task; only their first and last entries do."""
+    heavy = heavy_keys(edges, ROUTE)
+    placed = with_tallies(price_levels(edges), ROUTE, ["cents"], heavy, place=ROW_NUMBER, upto=running("sum", "edges"))
     pages = placed.groupBy(*ROUTE, F.expr(f"(place - 1) div {PAGE_SIZE} AS page")).agg(
         F.expr("sort_array(collect_list(cents)) AS prices"),
         F.expr("array_prepend(sort_array(collect_list(upto)), min(upto - edges)) AS counts"),
     )
+    if not heavy:
+        return _with_bounds(pages)
+    pages, hot = checkpoint(pages), is_heavy(ROUTE, heavy)
+    headers = pages.where(hot).selectExpr(
+        *ROUTE, "page", "array(prices[0], element_at(prices, -1)) AS prices", "slice(counts, -1, 1) AS counts"
+    )
+    bounded = pages.where(hot).join(_with_bounds(headers).drop("prices", "counts"), [*ROUTE, "page"])
+    return _with_bounds(pages.where(~hot)).unionByName(bounded)
+
+
+def _with_bounds(pages: DataFrame) -> DataFrame:
     route = Window.partitionBy(*ROUTE)
     return pages.withColumns(
         {

@@ -5,14 +5,17 @@ Each returns the rows of its report. A rerun replaces the subfolders that the jo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.functions.loops import loop_line
 from tradeloom.operators.edges import prepare_edges
 from tradeloom.operators.lineage import checkpoint, written
 from tradeloom.operators.loop_analysis import format_loops
+from tradeloom.operators.loop_evidence import shortest_loops
 from tradeloom.operators.loop_search import find_loops
 from tradeloom.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_edges, sample_to_size
 from tradeloom.operators.validation import accepted, check_transaction_lines, rejected_lines
-from tradeloom.schemas import EDGE_SCHEMA
+from tradeloom.schemas import EDGE_SCHEMA, WIDE_PRICE_TYPE
 from tradeloom.sources.csv_files import Layout, read_edge_list, read_lines, write_loop_report
+from tradeloom.sources.folders import files_fingerprint
 from tradeloom.sources.saved_table import SavedTable
 from tradeloom.sources.trade_source import Source, fetch_once, read_trades
 
@@ -45,6 +48,15 @@ def category_loop_report(
     return report
 
 
+def loop_evidence_report(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
+    """Write to `report` a shortest loop for every route that starts any, with all trades as one unsampled graph."""
+    edges = prepare_edges(read_trades(spark, source), keep=["id"], price_type=WIDE_PRICE_TYPE)
+    loops = shortest_loops(edges, carry=["id", "quantity"])
+    report = checkpoint(loops.select("root", "partner", "hops", loops["steps.id"].alias("trade_ids"), loop_line()))
+    write_loop_report(report, f"{output_dir}/report", "overwrite")
+    return report
+
+
 def csv_to_loop_report(
     spark: SparkSession,
     input_path: str,
@@ -58,16 +70,17 @@ def csv_to_loop_report(
     """Go from raw transaction files to `quarantine`, `edges`, the `loops` of a sample, and the `report`.
 
     The sample has a fixed size because the loops of a dense graph grow exponentially with its edges.
-    `output_dir` belongs to one input: a restart, or a run with another sample, reuses finished stages.
+    A restart, or a run with another sample, reuses finished stages as long as the input files are unchanged.
     """
+    files = files_fingerprint(spark, input_path)
     edges = SavedTable(spark, f"{output_dir}/edges", f"{EDGE_SCHEMA}, tid string")
-    if not edges.version():
+    if not any(label.startswith(files) for label in edges.labels()[-1:]):
         checked = written(check_transaction_lines(read_lines(spark, input_path, layout), check_dates=False))
         SavedTable(spark, f"{output_dir}/quarantine").replace(rejected_lines(checked))
-        edges.replace(prepare_edges(accepted(checked), keep=["tid"]))
+        edges.replace(prepare_edges(accepted(checked), keep=["tid"]), f"{files}-after-{edges.version()}")
 
     loops = SavedTable(spark, f"{output_dir}/loops", "root string, hops int, line string")
-    sample = f"size-{sample_size}-seed-{seed}"
+    sample = f"edges-{edges.version()}-size-{sample_size}-seed-{seed}"
     if not loops.has(sample):
         kept = checkpoint(sample_to_size(edges.read(), "tid", sample_size, seed))
         loops.replace(format_loops(find_loops(kept, carry=["quantity"], max_paths=max_paths)), sample)

@@ -85,6 +85,11 @@ ASOF JOIN tallied c ON c.origin = m.destination AND c.destination = root AND c.p
 GROUP BY ALL"""
 
 
+def count_short_loops_per_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact numbers of two- and three-hop loops that each distinct edge lies on."""
+    return dense_loops.short_loops_per_edge(_edges(spark, data_dir))
+
+
 def rising_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites reach which along rising prices, how cheaply and in how few hops."""
     return dense_loops.rising_reach(_edges(spark, data_dir))

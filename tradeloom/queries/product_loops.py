@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.functions.loops import first_step, joined, last_step
 from tradeloom.models.suspicious_loops import score_loops
+from tradeloom.operators import circularity
 from tradeloom.operators.edges import prepare_edges, present, shipment_transactions
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.loop_analysis import count_flagged_loops, format_loops, loop_exposure, recurring_circuits
-from tradeloom.operators.loop_estimates import estimate_all_loops
 from tradeloom.operators.loop_search import find_loops, never_earlier
+from tradeloom.operators.loop_walks import estimate_all_loops
 from tradeloom.operators.quality import double_entries, flag_trades
 from tradeloom.operators.sampling import DEFAULT_SEED
 from tradeloom.operators.trade_statistics import price_outliers
 from tradeloom.plans import loop_reports
 from tradeloom.queries.quality import DOUBLE_ENTERED_TRADES_SQL
-from tradeloom.queries.sql_parts import PRICED_TRADES, TRANSACTION_LINES, UNIT_PRICE, with_loops
+from tradeloom.queries.sql_parts import PRICED_TRADES, TRANSACTION_LINES, UNIT_PRICE, WIDE_UNIT_PRICE, with_loops
 from tradeloom.queries.trade_flows import PRICE_OUTLIERS_SQL
+from tradeloom.schemas import WIDE_PRICE_TYPE
 from tradeloom.sources.folders import scratch_folder
 from tradeloom.sources.tables import read_table, table_path
 
@@ -137,6 +139,45 @@ def estimate_country_loop_total(spark: SparkSession, data_dir: str) -> DataFrame
     return estimate_all_loops(prepare_edges(read_table(spark, data_dir, "trades")), DEFAULT_SEED)
 
 
+def whole_graph_loop_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shortest loop, with its trades, for every route that starts any when all products form one graph."""
+    return loop_reports.loop_evidence_report(spark, table_path(data_dir, "trades"), scratch_folder(spark, "report"))
+
+
+def net_circular_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's trade per route without the turnover that only goes round in circles."""
+    return circularity.net_circular_trade(read_table(spark, data_dir, "trades"))
+
+
+def loop_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product has more loops than in 19 shuffles of its prices over the same routes."""
+    trades = read_table(spark, data_dir, "trades")
+    edges = prepare_edges(trades, keep=["id", *_BY_CATEGORY], price_type=WIDE_PRICE_TYPE).distinct()
+    return circularity.loop_significance(edges, shuffles=19, seed=DEFAULT_SEED)
+
+
+_DEALT_EDGES = f"""
+    WITH real AS (
+        SELECT DISTINCT product_category, id, origin, destination, {WIDE_UNIT_PRICE} AS unit_price
+        FROM trades WHERE product_category IS NOT NULL AND origin <> destination AND unit_price > 0),
+    prices AS (SELECT product_category, list(unit_price ORDER BY unit_price) AS prices FROM real GROUP BY ALL),
+    seats AS (
+        SELECT *, row_number() OVER (PARTITION BY product_category, deal ORDER BY md5('9:' || deal || ':' || id)) AS n
+        FROM real, range(20) deals(deal))
+    SELECT {{'category': product_category, 'deal': deal}} AS graph, 0 AS id, origin, destination,
+           if(deal = 0, unit_price, prices[n]) AS price, 0 AS quantity
+    FROM seats JOIN prices USING (product_category)"""
+
+LOOP_SIGNIFICANCE_SQL = f"""{with_loops(_DEALT_EDGES)},
+counts AS (
+    SELECT graph.category, graph.deal, count(root) AS n
+    FROM (SELECT DISTINCT graph FROM edges) LEFT JOIN loops USING (graph) GROUP BY ALL)
+SELECT category AS product_category, real.n AS loop_count, avg(chance.n) AS chance_mean,
+       (count(*) FILTER (chance.n >= real.n) + 1) / 20 AS p_value
+FROM counts real JOIN counts chance USING (category)
+WHERE real.deal = 0 AND chance.deal > 0 GROUP BY category, real.n"""
+
+
 def score_suspicious_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's loops, ranked by how unusual they are in markup, quantity, timing and route."""
     return score_loops(_distinct_edges(spark, data_dir, "transaction_date"))

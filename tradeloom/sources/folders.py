@@ -65,6 +65,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def files_fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the paths, sizes and modification times of all files at `location`. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    checksum = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"md5(concat_ws(':', count(*), {checksum}))").first()[0]
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` holds the marker that Spark writes after all the data files."""
     return exists(spark, f"{folder}/{_FINISHED_MARKER}")
