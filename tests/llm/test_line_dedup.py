@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import ODD_DOCS, Doc, documents, lower, prose, runs_python, whole_rows
-from tradeloom.llm.line_dedup import LineIndex, Run, dedup_lines, drop_indexed_lines, hashed_lines
+from tradeloom.llm.line_dedup import LineIndex, dedup_lines, drop_indexed_lines, hashed_lines
 
 FOOTER = "All rights reserved by the publisher of this page"
 LINES = [FOOTER, f" \t{FOOTER.upper()}\r", "é" * 40, "É" * 40, "😀" * 39, "", *(prose(n, 12) for n in range(30))]
@@ -50,18 +50,18 @@ def test_an_empty_table_stays_empty(spark):
 def test_an_index_compacts_reopens_and_ignores_replays_and_unfinished_runs(spark, tmp_path, monkeypatch):
     plans, write = [], LineIndex._write
 
-    def recording(index, run, entries):
+    def recording(index, entries, *run):
         plans.append(entries._jdf.queryExecution().executedPlan().toString())
-        write(index, run, entries)
+        write(index, entries, *run)
 
     monkeypatch.setattr(LineIndex, "_write", recording)
-    (tmp_path / "level-0-batches-2-to-2-buckets-2").mkdir()
+    (tmp_path / "level-0-batches-2-to-2-buckets-2-write-1").mkdir()
     for batch in (0, 1, 1, 2, 0):
         docs = documents(spark, [Doc(10 * batch + n, f"{FOOTER}\n{prose(10 * batch + n, 12)}") for n in (1, 2, 3)])
         index = LineIndex(spark, str(tmp_path), fanout=2, buckets=2)
         index.add(batch, hashed_lines(docs))
 
-    assert index.runs() == [Run(1, 0, 1, 2), Run(0, 2, 2, 2)]
+    assert [(run.level, run.first, run.last) for run in index.runs()] == [(1, 0, 1), (0, 2, 2)]
     assert rows_of(index.entries().where("documents > 1").drop("hash")) == {(9, 3): 1}
     cleaned = drop_indexed_lines(docs, hashed_lines(docs), index)
     assert sorted(cleaned.select("doc.doc_id", "n_dropped").collect()) == [(1, 1), (2, 1), (3, 0)]

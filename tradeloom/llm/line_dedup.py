@@ -16,19 +16,20 @@ from tradeloom.operators.lineage import measured, written
 from tradeloom.operators.skew import lookup
 from tradeloom.session import shuffle_partitions
 from tradeloom.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
-from tradeloom.sources.folders import is_finished, names_descending, scratch_folder
+from tradeloom.sources.folders import is_finished, mark_finished, names_descending, scratch_folder
 
 _ENTRY = "hash binary, documents bigint, keeper bigint"
-_RUN_NAME = "level-{}-batches-{}-to-{}-buckets-{}"
+_RUN_NAME = "level-{}-batches-{}-to-{}-buckets-{}-write-{}"
 
 
 class Run(NamedTuple):
-    """The entries of the batches `first` to `last`, after `level` compactions."""
+    """The entries of the batches `first` to `last`, after `level` compactions. Each `write` has its own folder."""
 
     level: int
     first: int
     last: int
     buckets: int
+    write: int
 
 
 class LineIndex:
@@ -48,21 +49,19 @@ class LineIndex:
 
     def runs(self) -> list[Run]:
         """The finished runs that no merged run has replaced, oldest first."""
-        names = names_descending(self._spark, self._folder, _RUN_NAME.format(*"****"))
-        stored = [Run(*map(int, re.findall(r"\d+", name))) for name in names]
         live: list[Run] = []
-        for run in sorted(stored, key=lambda run: (run.first, -run.level)):
+        for run in sorted(self._stored(), key=lambda run: (run.first, -run.level)):
             if (not live or run.first > live[-1].last) and is_finished(self._spark, self._path(run)):
                 live.append(run)
         return live
 
     def add(self, batch: int, lines: DataFrame) -> None:
-        """Record the `hashed_lines` of a batch of new documents. Batch numbers rise; a replayed one is ignored.
+        """Record the `hashed_lines` of a batch of new documents. Numbers rise from 0; a replayed one is ignored.
 
         A line that no run has yet is given to the largest `doc_id` of this batch that holds it.
         """
         runs = self.runs()
-        if not runs or batch > runs[-1].last:
+        if batch > (runs[-1].last if runs else -1):
             holders = lines.select("hash", F.col("key.doc_id").cast("bigint").alias("doc_id")).distinct()
             tallies = holders.groupBy("hash").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
             tallies = written(tallies).repartition(self._buckets, "hash")
@@ -70,7 +69,7 @@ class LineIndex:
             for run in runs:
                 unseen = unseen.join(self._read(run).hint("merge"), "hash", "left_anti")
             entries = tallies.drop("keeper").join(unseen.hint("merge"), "hash", "left")
-            self._write(Run(0, batch, batch, self._buckets), entries)
+            self._write(entries, 0, batch, batch)
         self._compact()
 
     def entries(self) -> DataFrame:
@@ -80,8 +79,7 @@ class LineIndex:
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self._fanout :]) == self._fanout and newest[0].level == newest[-1].level:
-            merged = Run(newest[0].level + 1, newest[0].first, newest[-1].last, self._buckets)
-            self._write(merged, self._merged(newest))
+            self._write(self._merged(newest), newest[0].level + 1, newest[0].first, newest[-1].last)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Only a hash's oldest entry names a keeper."""
@@ -91,8 +89,15 @@ class LineIndex:
     def _path(self, run: Run) -> str:
         return f"{self._folder}/{_RUN_NAME.format(*run)}"
 
-    def _write(self, run: Run, entries: DataFrame) -> None:
-        write_bucketed(entries, self._path(run), ["hash"], run.buckets, "overwrite")
+    def _stored(self) -> list[Run]:
+        names = names_descending(self._spark, self._folder, _RUN_NAME.replace("{}", "*"))
+        return [Run(*map(int, re.findall(r"\d+", name))) for name in names]
+
+    def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
+        number = max((run.write for run in self._stored()), default=0) + 1
+        folder = self._path(Run(level, first, last, self._buckets, number))
+        write_bucketed(entries, folder, ["hash"], self._buckets)
+        mark_finished(self._spark, folder)
 
     def _read(self, run: Run) -> DataFrame:
         return read_bucketed(self._spark, self._path(run), _ENTRY, ["hash"], run.buckets)
