@@ -4,10 +4,12 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.helpers import Edge, bag, edge_frame, frame, random_edges, rows_of, run_sql, stored_edges
-from tradeloom.operators import centrality, components, graph
+from tests.helpers import Edge, bag, edge_frame, frame, random_edges, rows_of, run_sql, spark_work, stored_edges
+from tradeloom.operators import centrality, components
+from tradeloom.operators.propagation import lowest_values
 from tradeloom.queries import network
 from tradeloom.queries.sql_parts import COMPLETE
+from tradeloom.sources.saved_graph import SavedGraph
 
 LINKED = "origin IS NOT NULL AND destination IS NOT NULL"
 
@@ -103,9 +105,23 @@ def test_betweenness_of_a_graph_too_large_for_matrices(spark):
     )
 
 
-def test_merging_vertices_adds_each_new_code_once_and_changes_no_stored_one(spark):
-    stored = frame(spark, [("ESP", "Spain"), ("FRA", None)], "code string, name string")
-    incoming = frame(spark, [["FRA"], ["DEU"], ["DEU"], ["esp"], [None]], "code string")
-    merged = graph.merge_vertices(stored, incoming)
-    assert rows_of(merged) == bag([("ESP", "Spain"), ("FRA", None), ("DEU", None), ("esp", None)])
-    assert rows_of(graph.merge_vertices(merged, incoming)) == rows_of(merged)
+def test_merging_vertices_adds_each_new_code_once_and_changes_no_stored_one(spark, tmp_path):
+    saved = SavedGraph(spark, str(tmp_path))
+    saved.vertices.replace(frame(spark, [("ESP", "Spain"), ("FRA", None)], "code string, name string"))
+    for _ in range(2):
+        saved.merge_vertices(frame(spark, [["FRA"], ["DEU"], ["DEU"], ["esp"], [None]], "code string"))
+        assert rows_of(saved.vertices.read()) == bag([("ESP", "Spain"), ("FRA", None), ("DEU", None), ("esp", None)])
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_hop_shuffles_its_offers_and_not_what_is_settled(spark):
+    start, shuffled = spark.range(-9999, 1).selectExpr("id AS code", "0L AS value"), []
+    for hops in (1, 6):
+
+        def offers(improved):
+            return improved.where(f"code >= 0 AND code < {hops}").selectExpr("code + 1 AS code", "value", "hops")
+
+        with spark_work(spark) as work:
+            assert lowest_values(start, ["code"], offers).count() == 10_000 + hops
+        shuffled.append(work["rows_shuffled"])
+    assert shuffled[1] - shuffled[0] < 100

@@ -40,11 +40,6 @@ def unknown_vertices(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.where("code IS NOT NULL").dropDuplicates(["code"]).join(stored.select("code"), "code", "left_anti")
 
 
-def merge_vertices(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored vertices, untouched, plus the unknown incoming ones. Merging again changes nothing."""
-    return stored.unionByName(unknown_vertices(stored, incoming), allowMissingColumns=True)
-
-
 def append_edges(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """All edges of both tables; nothing is merged, and a column that one of them lacks is null there."""
     return stored.unionByName(incoming, allowMissingColumns=True)

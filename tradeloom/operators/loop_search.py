@@ -173,7 +173,7 @@ class _Stages:
             return stage, stage.where("tip != root").count()
 
         def keep(rows: DataFrame) -> DataFrame:
-            self._table.append(rows, label)
+            self._table.replace(rows, label)
             return self._table.read_labelled(label)
 
         stage, seen = measured(paths, keep if self._table else checkpoint, alive="count_if(tip != root)")

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int, mode: str = "error") -> DataFrame:
-    """Write one sorted file per bucket, and return the saved rows."""
+def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write one sorted file per bucket to a new folder, and return the saved rows."""
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _table_name(rows.sparkSession) as table:
-        writer.saveAsTable(table, "parquet", mode, path=folder)
+        writer.saveAsTable(table, "parquet", path=folder)
         return rows.sparkSession.table(table)
 
 
