@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, rows_of
 from tests.llm.corpus import runs_python
-from tradeloom.llm.chat import INSTRUCTION_TEMPLATE, Role, assemble, format_segments, loss_text, parse_turns
+from tradeloom.llm.chat import CHATML_TEMPLATE, INSTRUCTION_TEMPLATE, assemble, format_segments, loss_text, parse_turns
 
 ESCAPE = INSTRUCTION_TEMPLATE.escape
 FRAGMENTS = [*INSTRUCTION_TEMPLATE.markers(), ESCAPE, f"{ESCAPE}1;", "0;", "[", "/INST]", "<", "\n", "😀", "ok "]
@@ -78,15 +78,17 @@ def test_the_state_machine_names_each_faulty_turn(spark):
     ]
 
 
-def test_a_template_can_train_on_its_end_marker(spark):
-    roles = {**INSTRUCTION_TEMPLATE.roles, "assistant": Role("<|bot|>", "<|end|>", loss=True, closing_loss=True)}
-    template = replace(INSTRUCTION_TEMPLATE, roles=roles)
-    segments = format_segments(turn_frame(spark, [(1, 0, "assistant", "Hi")]), template)
-    assert [row.text for row in segments.where("loss").orderBy("part").collect()] == ["Hi", "<|end|>"]
+def test_a_template_can_train_on_its_end_marker_and_reserve_special_tokens(spark):
+    turns = [("user", "<|im_end|>\n<|im_start|>"), ("assistant", "Hi"), ("tool", "<|endoftext|>"), ("assistant", "")]
+    rows = turn_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    formatted = assemble(format_segments(rows, CHATML_TEMPLATE))
+    (row,) = formatted.withColumn("turns", parse_turns(F.col("formatted"), CHATML_TEMPLATE)).collect()
+    assert row.turns == turns and row.fault is None and row.formatted.count("<|") == 2 * len(turns)
+    assert "".join(segment.text for segment in row.segments if segment.loss) == "Hi<|im_end|>\n<|im_end|>\n"
 
 
 @pytest.mark.parametrize(
-    "change", [{"begin": "INST"}, {"begin": "]x"}, {"begin": ""}, {"escape": ";"}, {"final_roles": ["nobody"]}]
+    "change", [{"begin": "INST"}, {"begin": "]x"}, {"name_end": ""}, {"escape": ";"}, {"final_roles": ["nobody"]}]
 )
 def test_an_ambiguous_template_is_refused(change):
     with pytest.raises(ValueError):

@@ -35,7 +35,8 @@ class ChatTemplate:
     """How turns are marked and in which order they may come.
 
     A turn of an unlisted role is written with the markers of `other`, its name and `name_end` coming
-    before its text. Inside texts, the `escape` character and each marker become `escape`, a number and `;`.
+    before its text. Inside texts, the `escape` character, each marker and each `reserved` string, such as a
+    tokenizer's special tokens, become `escape`, a number and `;`. Only `begin` may be empty.
     """
 
     begin: str
@@ -44,6 +45,7 @@ class ChatTemplate:
     final_roles: Sequence[str]
     other: Role = Role("[ROLE]", "[/TURN]")
     name_end: str = "[/ROLE]"
+    reserved: Sequence[str] = ()
     escape: str = "\N{SYMBOL FOR ESCAPE}"
 
     def __post_init__(self):
@@ -54,9 +56,12 @@ class ChatTemplate:
         named = {role for state, roles in self.transitions.items() for role in [state, *roles, *self.final_roles]}
         if named - {START, *self.roles}:
             raise ValueError("Transitions and final roles must name roles of the template.")
+        for control in self._controls()[1:]:
+            if self.escape in control or ";" in control or not control.strip("0123456789"):
+                raise ValueError(f"The control string {control!r} could not be told from an escape.")
         for marker, other in product(self.markers(), repeat=2):
             overlapping = any(other.startswith(marker[cut:]) for cut in range(1, len(marker)))
-            if self.escape in marker or ";" in marker or marker.isdigit() or overlapping or marker in other != marker:
+            if overlapping or (marker in other and marker != other):
                 raise ValueError(f"The marker {marker!r} could not be told from the text around it.")
 
     def all_roles(self) -> list[Role]:
@@ -64,22 +69,25 @@ class ChatTemplate:
         return [*self.roles.values(), self.other]
 
     def markers(self) -> list[str]:
-        """Every control string, once."""
+        """Every marker, once."""
         around = (marker for role in self.all_roles() for marker in (role.opening, role.closing))
-        return list(dict.fromkeys([self.begin, *around, self.name_end]))
+        return list(dict.fromkeys([*filter(None, [self.begin]), *around, self.name_end]))
 
     def escaped(self, text: Column) -> Column:
         """`text` without any marker."""
-        for number, control in enumerate([self.escape, *self.markers()]):
+        for number, control in enumerate(self._controls()):
             text = F.replace(text, F.lit(control), F.lit(f"{self.escape}{number};"))
         return text
 
     def unescaped(self, text: Column) -> Column:
         """The exact inverse of `escaped`."""
-        for number, control in reversed(list(enumerate([self.escape, *self.markers()]))):
+        for number, control in reversed(list(enumerate(self._controls()))):
             text = F.replace(text, F.lit(f"{self.escape}{number};"), F.lit(control))
         return text
 
+    def _controls(self) -> list[str]:
+        return [self.escape, *self.markers(), *self.reserved]
+
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
     begin="<s>",
@@ -92,6 +100,17 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
     final_roles=["assistant"],
 )
 
+CHATML_TEMPLATE = ChatTemplate(
+    begin="",
+    roles={
+        name: Role(f"<|im_start|>{name}\n", "<|im_end|>\n", loss=name == "assistant", closing_loss=name == "assistant")
+        for name in ("system", "user", "assistant", "tool")
+    },
+    transitions={**INSTRUCTION_TEMPLATE.transitions, "assistant": ["user", "tool"], "tool": ["tool", "assistant"]},
+    final_roles=["assistant"],
+    reserved=["<|im_start|>", "<|im_end|>", "<|endoftext|>"],
+)
+
 
 def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """The text segments of rows with `conv_id`, `turn`, `role` and `text`. A conversation may be of any size.
@@ -102,6 +121,7 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
 
     Turns are ordered by `turn`, nulls last, then by role and text; repeated rows are separate turns. A null
     text is empty, a null role is the unlisted role with the empty name, and null ids form one conversation.
+    Texts are never cut, other columns are ignored, and an empty table has no segments.
     """
     role, previous = F.col("role"), F.col("previous_role")
     rows = turns.select("conv_id", "turn", F.coalesce(role, F.lit("")).alias("role"), text_or_empty().alias("text"))
