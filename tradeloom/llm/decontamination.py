@@ -48,7 +48,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     `item_id`, `coverage` and `n_tiles` describe the best-covered of them, the smallest id on a tie; a clean
     document has null, 0 and 0. `benchmark` has `item_id` and `text`. Null texts, and texts on either side with
-    fewer than `min_match` tokens, match nothing. Against an empty benchmark every document is clean.
+    fewer than `min_match` tokens, match nothing. Against an empty benchmark every document is clean. Long texts
+    are searched whole, rows with null or repeated ids are each judged, other columns are ignored, and an empty
+    table of documents gives no rows.
     """
     excerpts, leaks = _leaks_by_excerpt(docs, benchmark, rule)
     listed = excerpts.select("key.doc_id", "excerpt")

@@ -50,7 +50,8 @@ def score_documents(
 
     A null or empty text is just the end mark. Repeated rows count each time. With nothing to learn from,
     every token is the one unknown token and all scores are 0. Training documents are scored with their own
-    n-grams among the counts, so compare them only with each other.
+    n-grams among the counts, so compare them only with each other. Texts of any length are scored whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     corpus = count_ngrams(docs, learn_from, order, block_tokens)
     model = Interpolation(corpus.documents, corpus.tokens, corpus.vocabulary)

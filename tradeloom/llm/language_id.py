@@ -80,7 +80,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_score: floa
     The score is 1 minus the ratio of the two least losses, and a document is ambiguous below `min_score`.
     `bit_errors` counts the classifiers that the decoding overruled. A tie goes to the language that sorts
     first. A null text, a text without a letter and every text under a model without languages get `und`,
-    score 0 and the flag. A model of one language predicts it with score 1.
+    score 0 and the flag. A model of one language predicts it with score 1. Long texts are read whole, rows with
+    null or repeated ids are each returned, other columns are ignored, and an empty table gives no rows.
     """
     prediction = per_text(partial(_predict, model, min_score), _PREDICTION)
     return docs.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")

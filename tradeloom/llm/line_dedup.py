@@ -148,7 +148,8 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5,
 
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
     The keeper keeps all its copies of a line. Rows with the same id count as one document and each is
-    returned. So do the rows with a null id, which ranks below all others.
+    returned. So do the rows with a null id, which ranks below all others. Texts may have any number of lines,
+    other columns pass through inside `doc`, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ids = {"lowest": "coalesce(min(key.doc_id), 0)", "highest": "coalesce(max(key.doc_id), 0)"}

@@ -108,7 +108,8 @@ def plan_mix(
     The plan depends on the rows and the seed only, not on their order or partitioning.
 
     Null is a source like any other. Null and empty texts have size 0, and nothing is taken from them.
-    Repeated rows are packed once each. More than `MAX_SOURCES` sources are refused.
+    Repeated rows and rows with null ids are packed once each, and a long text runs over many blocks. Other
+    columns are ignored, and an empty table gives an empty mix. More than `MAX_SOURCES` sources are refused.
     """
     spark = docs.sparkSession
     size = per_text(_word_counts, "size bigint")["size"].alias("size")

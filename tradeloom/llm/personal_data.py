@@ -34,7 +34,8 @@ def find_personal_data(docs: DataFrame, *, min_probability: float = 0.5) -> Pers
     Offsets count code points from 0, and the end is exclusive. Within a kind, matches are leftmost and do
     not overlap. `certain` spans of different kinds may overlap. Any other span needs a probability above
     `min_probability`, and gives way to a certain span or an earlier or longer one that it overlaps. A null or
-    empty text has no spans.
+    empty text has no spans, and a long one is searched whole. Rows with null or repeated ids are each returned,
+    other columns are ignored, and an empty table gives no rows.
     """
     votes, features = labelers(), shape_features()
     candidates = written(_candidates(docs))

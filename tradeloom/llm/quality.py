@@ -63,7 +63,9 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules =
     The measures are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a
     word that equal an earlier line), `n_repeat_words` (words in windows that occur twice or more) and
     `log_ratio`. `base_failed` says that the rules on words reject the document whatever its score. A null or
-    empty text has all measures 0 and is rejected as too short. A score equal to the threshold is kept.
+    empty text has all measures 0 and is rejected as too short. A score equal to the threshold is kept. Long
+    texts are measured whole, rows with null or repeated ids are each judged, other columns are ignored, and an
+    empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(log_ratios, rules).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -50,7 +50,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
     Fingerprints link if at most `max_distance` bits differ, and a component is named by the smallest id
     that links reach. Null and empty texts have the fingerprint 0 and link like any other. Null ids name no
-    component, so one that holds only such rows has a null `component_id`.
+    component, so one that holds only such rows has a null `component_id`. A bit that is set in exactly half of
+    the hashes is 0. Long texts are hashed whole, repeated rows are each returned, other columns are ignored, and
+    an empty table gives no rows.
     """
     return _components(docs, shingle_words, max_distance).select(
         "key.doc_id",

@@ -82,7 +82,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, chunk_size: int = 32_7
 
     The count is that of encoding the whole text, without begin, end or padding tokens. Texts of up to
     `chunk_size` bytes are one chunk and are counted where they lie. Longer ones are cut every `chunk_size`
-    characters. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD.
+    characters. A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows with
+    null or repeated ids are each counted, other columns are ignored, and an empty table gives no rows.
     """
     if chunk_size < 1 or overlap < 1:
         raise ValueError("The chunk size and the overlap must be positive.")
