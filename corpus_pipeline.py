@@ -2,7 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-DATA_DIR holds the Parquet tables `documents`, `labels` and `benchmark`.
+DATA_DIR holds the Parquet tables `documents`, `labels` and `benchmark`. Every stage reads whole texts, takes
+each row as a document even if its id is null or repeated, and leaves an empty table empty. All but the last
+return the columns that they were given, whatever those are called.
 """
 
 import argparse
