@@ -15,7 +15,6 @@ from tradeloom.llm.documents import document_key, with_findings
 from tradeloom.operators.components import smallest_connected
 from tradeloom.operators.lineage import measured, written
 from tradeloom.operators.skew import lookup
-from tradeloom.operators.windows import with_group_totals
 
 HASH_SEED = 42
 
@@ -57,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
     return _components(docs, shingle_words, max_distance).select(
         "key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.col("first.key.doc_id").alias("component_id"),
+        F.col("first.doc_id").alias("component_id"),
         "component_size",
     )
 
@@ -69,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     agree in both, any one stays.
     """
     members = _components(docs, shingle_words, max_distance).where("component_size > 1")
-    verdicts = members.groupBy("key").agg(F.expr("bool_or(key = first.key) AS stays"), F.count("*").alias("copies"))
+    verdicts = members.groupBy("key").agg(F.expr("bool_or(key = first) AS stays"), F.count("*").alias("copies"))
     verdicts, seen = measured(verdicts.where("NOT stays OR copies > 1"), repeated="count_if(stays)")
     judged = with_findings(docs, verdicts)
     kept = judged.where("stays IS NULL")
@@ -79,18 +78,19 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's `key` and `fingerprint`, with its component's `first` member and size.
+    """Each document's `key` and `fingerprint`, with its component's size and the key of its `first` member.
 
     Only distinct fingerprints are linked, so a million copies cost as much as one.
     """
     hashed = per_text(partial(_fingerprints, shingle_words), "fingerprint bigint")["fingerprint"]
     signed = written(docs.select(document_key(), hashed.alias("fingerprint")))
     roots = smallest_connected(spanning_links(signed.select("fingerprint").distinct(), max_distance))
-    rooted = lookup(signed, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
-    first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))
-    return with_group_totals(
-        rooted.withColumn("root", F.coalesce("root", "fingerprint")), ["root"], first=first, component_size=F.count("*")
-    )
+    linked = lookup(signed, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    rooted = written(linked.withColumn("root", F.coalesce("root", "fingerprint")))
+    first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))["key"]
+    groups = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("component_size"))
+    grouped = lookup(rooted, groups.where("component_size > 1"), ["root"], "left")
+    return grouped.withColumn("first", F.coalesce("first", "key")).fillna(1, ["component_size"])
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[list[int]]:
