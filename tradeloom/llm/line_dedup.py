@@ -6,6 +6,7 @@ new batch finds its unseen lines by a merge anti-join that never shuffles the hi
 """
 
 import re
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,11 +155,10 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5,
     spark = docs.sparkSession
     ids = {"lowest": "coalesce(min(key.doc_id), 0)", "highest": "coalesce(max(key.doc_id), 0)"}
     lines, seen = measured(hashed_lines(docs, min_chars), written, **ids)
-    below_highest = float(seen["highest"]) - F.col("key.doc_id").cast("double")
-    batch_of_line = F.least(
-        F.floor(below_highest * batches / float(seen["highest"] - seen["lowest"] + 1)), F.lit(batches - 1)
-    )
     index = LineIndex(spark, scratch_folder(spark, "line-index"))
-    for batch in range(batches):
-        index.add(batch, lines.where(batch_of_line == batch))
+    doc_id, span = F.col("key.doc_id"), seen["highest"] - seen["lowest"]
+    tops = [seen["highest"] - span * batch // batches for batch in range(batches)]
+    for batch, (top, next_top) in enumerate(pairwise(tops)):
+        index.add(batch, lines.where((doc_id <= top) & (doc_id > next_top)))
+    index.add(batches - 1, lines.where((doc_id <= tops[-1]) | doc_id.isNull()))
     return drop_indexed_lines(docs, lines, index, min_documents)
