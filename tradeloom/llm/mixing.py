@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import per_text, text_bytes, text_slices
@@ -21,7 +21,7 @@ from tradeloom.llm.documents import document_key
 from tradeloom.llm.tokens import GOLDEN_RATIO, scrambled, token_spans
 from tradeloom.operators.lineage import written
 from tradeloom.operators.skew import heavy_keys, lookup
-from tradeloom.operators.windows import running, with_tallies
+from tradeloom.session import shuffle_partitions
 
 MAX_SOURCES = 100_000
 
@@ -134,9 +134,7 @@ def plan_mix(
     )
 
     numbered = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source))
-    shuffled = numbered.select("key", "size", "source_no", F.xxhash64(F.lit(seed), "key").alias("order"))
-    laid = with_tallies(shuffled, ["source_no"], ["order", "key"], end=running("sum", "size"))
-    placed = laid.selectExpr("monotonically_increasing_id() AS row", "key", "source_no", "size", "end - size AS start")
+    placed = _end_to_end(numbered.select("key", "source_no", "size"), seed)
 
     quotas = np.array([round(target) for target in targets], np.int64)
     draw = _SlotDraw(np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed)
@@ -177,6 +175,26 @@ def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
+def _end_to_end(sized: DataFrame, seed: int) -> DataFrame:
+    """Number each `row` and add the word at which it `start`s, with a source's documents in pseudorandom order.
+
+    That order is cut into one range per task, so no source is left to a single one. A range only has to be
+    told how many words the ranges before it hold.
+    """
+    range_bits = shuffle_partitions(sized.sparkSession).bit_length()
+    ordered = sized.withColumn("order", F.xxhash64(F.lit(seed), "key"))
+    ranged = ordered.withColumn("range", F.shiftright("order", 64 - range_bits))
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+
+    totals = ranged.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
+    bases = totals.withColumn("base", words_before(Window.partitionBy("source_no").orderBy("range"))).drop("size")
+    start = F.col("base") + words_before(Window.partitionBy("source_no", "range").orderBy("order", "key"))
+    started = ranged.join(bases, ["source_no", "range"]).select(*sized.columns, start.alias("start"))
+    return started.withColumn("row", F.monotonically_increasing_id())
+
+
 class _SlotDraw:
     """The slots of all shards, drawn so that any stretch of shards can be computed without the others."""
 
