@@ -56,7 +56,9 @@ class Mix:
         """
         cut = F.collect_list(F.struct("shard", "slot", "offset", "first_word", "length")).alias("cuts")
         wanted = self._pieces().groupBy("row", "key").agg(cut).drop("row")
-        texts = docs.select(document_key(), text_bytes()).dropDuplicates(["key"])
+        # With exactly the saved key's type, the join reuses the shuffle that drops the repeated texts.
+        key = document_key().cast(self.placed.schema["key"].dataType).alias("key")
+        texts = docs.select(key, text_bytes()).dropDuplicates(["key"])
         orders = lookup(wanted, texts, ["key"], heavy=heavy_keys(self.placed, ["key"]))
         orders = orders.select("key.doc_id", "cuts", "text")
         schema = f"doc_id {orders.dtypes[0][1]}, shard bigint, slot bigint, offset bigint, text binary"
