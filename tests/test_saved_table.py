@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tradeloom.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
+from tradeloom.sources.bucketed import merge_bucketed, read_bucketed, write_bucketed
 from tradeloom.sources.folders import exists, scratch_folder, scratch_scope, shared_folder
 from tradeloom.sources.saved_table import SavedTable, UpsertTable
 
@@ -92,11 +92,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_bucketed_tables_aggregate_each_key_once_and_a_join_needs_no_shuffle(spark, tmp_path, capsys):
+def test_bucketed_tables_merge_to_one_row_per_key_and_join_without_a_shuffle(spark, tmp_path, capsys):
     first = write_bucketed(spark.range(100), f"{tmp_path}/it's first", ["id"], 4)
     second = read_bucketed(spark, f"{tmp_path}/it's first", "id bigint", ["id"], 4)
-    counts = union_bucketed([first, second], ["id"]).groupBy("id").count()
-    assert dict(counts.collect()) == dict.fromkeys(range(100), 2)
+    empty = write_bucketed(spark.range(0), f"{tmp_path}/empty", ["id"], 4)
+    counts = merge_bucketed([first, empty, second], ["id"], F.count("*"))
+    assert sorted(counts.collect()) == [(key, 2) for key in range(100)]
+    counts.explain()
     first.join(second.hint("merge"), "id").explain()
     assert "Exchange" not in capsys.readouterr().out
 

@@ -15,7 +15,7 @@ from tradeloom.operators.skew import JoinTable, total_bytes
 from tradeloom.operators.windows import running, with_tallies
 from tradeloom.schemas import ROUTE
 from tradeloom.session import broadcast_bytes
-from tradeloom.sources.bucketed import union_bucketed
+from tradeloom.sources.bucketed import merge_bucketed
 
 # 2^11 registers give a standard error of 2.3%; sets of up to a few hundred are counted almost exactly.
 _REACH_SKETCH_BITS = 11
@@ -35,22 +35,20 @@ def lowest_values(start: DataFrame, keys: Sequence[str], offers: Step) -> DataFr
     value_type, limit = start.schema["value"].dataType, broadcast_bytes(start.sparkSession)
     beaten = F.expr(" AND ".join([*(f"{key} = held_{key}" for key in keys), "held_value <= value"]))
     in_buckets = partial(bucketed, keys=keys)
-
-    def lowest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.min("value").cast(value_type).alias("value"), F.min("hops").alias("hops"))
+    lowest = F.min("value").cast(value_type).alias("value"), F.min("hops").alias("hops")
 
     improved, known, size, save = start.selectExpr(*keys, "value", "0 AS hops"), [], 0, checkpoint
     while True:
         improved, seen = measured(improved, save, bytes=total_bytes(improved))
         known.append(improved)
         if not seen["bytes"]:
-            return checkpoint(lowest(union_bucketed(known, keys)).withColumnRenamed("hops", "min_hops"))
+            return checkpoint(merge_bucketed(known, keys, *lowest).withColumnRenamed("hops", "min_hops"))
         size += seen["bytes"]
         fitting = checkpoint if size <= limit else in_buckets
         if fitting is not save or len(known) > _HOPS_PER_MERGE:
-            save, known = fitting, [fitting(lowest(union_bucketed(known, keys)))]
+            save, known = fitting, [fitting(merge_bucketed(known, keys, *lowest))]
         held = [F.broadcast(union_all(known))] if save is checkpoint else [part.hint("merge") for part in known]
-        improved = lowest(offers(improved)).withColumn("hops", F.col("hops") + 1)
+        improved = offers(improved).groupBy(*keys).agg(*lowest).withColumn("hops", F.col("hops") + 1)
         for part in held:
             improved = improved.join(part.toDF(*(f"held_{name}" for name in part.columns)), beaten, "left_anti")
 

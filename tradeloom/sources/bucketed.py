@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -37,6 +37,15 @@ def union_bucketed(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFram
     return reduce(lambda left, right: left.unionByName(right), (table.where(keyed) for table in tables))
 
 
+def merge_bucketed(tables: Sequence[DataFrame], keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate equally bucketed `tables` by their `keys`, bucket by bucket and without a shuffle."""
+    # Spark sees that the buckets agree only once the keys no longer carry their tables' names.
+    renamed = {key: f"_bucketed_{key}" for key in keys}
+    rows = union_bucketed([table.withColumnsRenamed(renamed) for table in tables], list(renamed.values()))
+    merged = rows.groupBy(*renamed.values()).agg(*aggregates)
+    return merged.withColumnsRenamed({new: key for key, new in renamed.items()})
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. Dropping an external table leaves its files and its readers."""
