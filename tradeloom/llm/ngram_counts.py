@@ -4,9 +4,11 @@ The n-gram table of a large corpus is about as large as the corpus, so it is nev
 Texts are stored as blocks of token numbers. Each block sends its distinct n-grams, with its own counts,
 to the shards that own their hash ranges, and each shard answers with the totals in the order asked.
 An n-gram reaches its shard once per block, so the most frequent word weighs no more than a common one.
+Orders are counted one after the other, so that only one order's questions are on disk at a time.
 """
 
 import io
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import text_bytes, text_slices
 from tradeloom.llm.tokens import GOLDEN_RATIO, scrambled, tokenize
-from tradeloom.operators.lineage import measured, written
-from tradeloom.session import session_settings, shuffle_partitions
+from tradeloom.operators.lineage import measured, union_all, written
+from tradeloom.session import shuffle_partitions, side_session
 from tradeloom.sources.folders import scratch_folder, scratch_scope
 
 BLOCK_TOKENS = 1_500_000
@@ -55,24 +57,19 @@ def count_ngrams(docs: DataFrame, learn_from: Column, order: int, block_tokens:
     members = f"doc_ids array<{texts.dtypes[0][1]}>, learned array<boolean>, lengths array<bigint>"
     folder = scratch_folder(spark, "ngram-counts")
 
-    with scratch_scope(spark), session_settings(spark, _RELEASE_SHUFFLES):
+    with scratch_scope(spark):
         packed = texts.mapInArrow(partial(_pack_blocks, block_tokens), f"{members}, words binary, numbers binary")
+        learned_lengths = "zip_with(learned, lengths, (flag, length) -> if(flag, length, 0))"
         blocks, size = measured(
             packed.withColumn("block", F.monotonically_increasing_id()),
-            written,
-            all_tokens="coalesce(sum(aggregate(lengths, 0L, (sum, n) -> sum + n)), 0)",
+            _written_for_large_shuffles,
+            all_tokens="coalesce(sum(aggregate(lengths, 0L, (sum, length) -> sum + length)), 0)",
+            tokens=f"coalesce(sum(aggregate({learned_lengths}, 0L, (sum, length) -> sum + length)), 0)",
             documents="coalesce(sum(size(filter(learned, flag -> flag))), 0)",
-            tokens="coalesce(sum(aggregate(zip_with(learned, lengths, (flag, n) -> if(flag, n, 0)), 0L, "
-            "(sum, n) -> sum + n)), 0)",
-        )
-        shards = max(shuffle_partitions(spark) // order, size["all_tokens"] // block_tokens) + 1
-        address = "block bigint, width int, shard int"
-        questions = blocks.mapInArrow(partial(_ask, order, shards), f"{address}, gaps binary, counts binary")
-        answers, seen = measured(
-            questions.groupBy("width", "shard").applyInArrow(_answer, f"{address}, totals binary, known bigint"),
-            written,
-            vocabulary="coalesce(sum(if(width = 1, known, 0)), 0)",
         )
+        shards = max(shuffle_partitions(spark), size["all_tokens"] // block_tokens)
+        unigrams, seen = measured(_totals(blocks, 1, shards), written, vocabulary="coalesce(sum(known), 0)")
+        answers = union_all([unigrams, *(written(_totals(blocks, width, shards)) for width in range(2, order + 1))])
         together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         counted = together.applyInArrow(_attach_counts, f"{members}, totals array<binary>, own array<binary>")
         counted.write.parquet(folder)
@@ -104,6 +101,13 @@ def each_row(rows: pa.RecordBatch | pa.Table) -> Iterator[dict]:
     return (rows.slice(row, 1).to_pylist()[0] for row in range(rows.num_rows))
 
 
+def _written_for_large_shuffles(rows: DataFrame) -> DataFrame:
+    """Save `rows`. A plan that starts from the result frees its shuffle files as soon as it has been written."""
+    folder = scratch_folder(rows.sparkSession, "token-blocks")
+    rows.write.parquet(folder)
+    return side_session(rows.sparkSession, _RELEASE_SHUFFLES).read.schema(rows.schema).parquet(folder)
+
+
 def _pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     members, hashes = [], []
     for batch in batches:
@@ -145,27 +149,34 @@ def _ngrams(block: dict, order: int) -> Iterator[np.ndarray]:
         yield ngrams
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, order and shard: the gaps between the sorted hashes, and their training counts."""
+def _totals(blocks: DataFrame, width: int, shards: int) -> DataFrame:
+    """For each block and shard, the corpus counts of the block's n-grams of one order, in the order of their hashes."""
+    address = "block bigint, width int, shard int"
+    questions = blocks.mapInArrow(partial(_ask, width, shards), f"{address}, gaps binary, counts binary")
+    evenly = questions.repartitionById(shuffle_partitions(blocks.sparkSession), "shard")
+    return evenly.groupBy("shard").applyInArrow(_answer, f"{address}, totals binary, known bigint")
+
+
+def _ask(width: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and shard: the gaps between the sorted hashes, and their training counts."""
     lowest_hashes = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
     for block in (block for batch in batches for block in each_row(batch)):
-        unlearned = ~np.repeat(block["learned"], block["lengths"])
-        for width, ngrams in enumerate(_ngrams(block, order), 1):
-            hashes, counts = np.unique(ngrams, return_counts=True)
-            skipped, skipped_counts = np.unique(ngrams[unlearned], return_counts=True)
-            counts[np.searchsorted(hashes, skipped)] -= skipped_counts
-            cuts = np.append(np.searchsorted(hashes, lowest_hashes), len(hashes))
-            asked = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-            ranges = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(asked), block["block"], np.int64),
-                    "width": np.full(len(asked), width, np.int32),
-                    "shard": asked,
-                    "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in ranges],
-                    "counts": [pack(counts[part]) for part in ranges],
-                }
-            )
+        ngrams = deque(_ngrams(block, width), maxlen=1).pop()
+        hashes, counts = np.unique(ngrams, return_counts=True)
+        skipped, skipped_counts = np.unique(ngrams[~np.repeat(block["learned"], block["lengths"])], return_counts=True)
+        counts[np.searchsorted(hashes, skipped)] -= skipped_counts
+        cuts = np.append(np.searchsorted(hashes, lowest_hashes), len(hashes))
+        asked = np.flatnonzero(np.diff(cuts)).astype(np.int32)
+        ranges = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
+        yield pa.record_batch(
+            {
+                "block": np.full(len(asked), block["block"], np.int64),
+                "width": np.full(len(asked), width, np.int32),
+                "shard": asked,
+                "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in ranges],
+                "counts": [pack(counts[part]) for part in ranges],
+            }
+        )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -178,7 +189,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     known = np.zeros(questions.num_rows, np.int64)
     known[0] = np.count_nonzero(totals)
     answers = pa.array([pack(totals[part]) for part in np.split(numbers, cuts)])
-    return questions.select(["block", "width", "shard"]).append_column("totals", answers).append_column("known", [known])
+    addresses = questions.select(["block", "width", "shard"])
+    return addresses.append_column("totals", answers).append_column("known", [known])
 
 
 def _attach_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
