@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import ODD_DOCS, Doc, documents, lower, prose, words
+from tradeloom.llm import hash_totals
 from tradeloom.llm.interpolation import score_documents
 
 ORDER = 3
@@ -66,6 +67,12 @@ def test_counts_and_scores_equal_brute_force(fitted):
     assert rows_of(scores.drop("perplexity")) == bag(map(expected, DOCS))
 
 
+def test_counts_that_travel_through_relays_give_the_same_scores(spark, fitted, monkeypatch):
+    monkeypatch.setattr(hash_totals, "MAX_DIRECT_SHARDS", 1)
+    scores, _ = score_documents(documents(spark, DOCS, partitions=8), F.pmod("doc_id", F.lit(5)) != 2)
+    assert rows_of(scores) == rows_of(fitted[0])
+
+
 def test_weights_are_the_fixed_point_of_em_on_deleted_documents(fitted):
     weights, held_out = fitted[1].weights, defaultdict(Counter)
     for doc in filter(is_learned, DOCS):

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tradeloom.llm.batches import BATCH_BYTES, text_slices
-from tradeloom.llm.ngram_counts import pack, unpack
+from tradeloom.llm.hash_totals import pack, unpack
 from tradeloom.llm.tokens import BARE_WORDS, WORDS_AND_MARKS, folded, tokenize
 
 PIECES = st.sampled_from([b"a", b"b" * 7, b"c" * 24, b"\0", b" ", b"\n", b"\x0b", b"\x1c", b"\xc3\xa9"])

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tradeloom.llm.batches import Tally, histogram
-from tradeloom.llm.ngram_counts import BLOCK_TOKENS, count_ngrams, each_row, unpack
+from tradeloom.llm.hash_totals import unpack
+from tradeloom.llm.ngram_counts import BLOCK_TOKENS, count_ngrams, each_row
 
 # A context's bucket is the bit length of its count, so bucket 0 holds the unseen contexts.
 BUCKETS = 64

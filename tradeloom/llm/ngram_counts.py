@@ -3,11 +3,9 @@
 The n-gram table of a large corpus is about as large as the corpus, so it is never built in one place.
 Texts are stored as blocks of token numbers. Each block sends its distinct n-grams, with its own counts,
 to the shards that own their hash ranges, and each shard answers with the totals in the order asked.
-An n-gram reaches its shard once per block, so the most frequent word weighs no more than a common one.
 Orders are counted one after the other, so that only one order's questions are on disk at a time.
 """
 
-import io
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
@@ -16,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import text_bytes, text_slices
+from tradeloom.llm.hash_totals import QUESTION, pack, questions, received_totals, summed_totals, unpack
 from tradeloom.llm.tokens import GOLDEN_RATIO, scrambled, tokenize
 from tradeloom.operators.lineage import measured, union_all, written
 from tradeloom.session import shuffle_partitions, side_session
@@ -70,7 +68,7 @@ def count_ngrams(docs: DataFrame, learn_from: Column, order: int, block_tokens:
         shards = max(shuffle_partitions(spark), size["all_tokens"] // block_tokens)
         unigrams, seen = measured(_totals(blocks, 1, shards), written, vocabulary="coalesce(sum(known), 0)")
         answers = union_all([unigrams, *(written(_totals(blocks, width, shards)) for width in range(2, order + 1))])
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        together = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
         counted = together.applyInArrow(_attach_counts, f"{members}, totals array<binary>, own array<binary>")
         counted.write.parquet(folder)
 
@@ -78,24 +76,6 @@ def count_ngrams(docs: DataFrame, learn_from: Column, order: int, block_tokens:
     return CountedCorpus(saved, size["documents"], size["tokens"], seen["vocabulary"])
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress non-negative integers byte plane by byte plane, so that their unused high bits cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
-    compressor = zstandard.ZstdCompressor(level=1)
-    return bytes([width]) + b"".join(compressor.compress(np.ascontiguousarray(plane)) for plane in planes[:width])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of `pack`, as signed 64-bit integers with the same bits."""
-    reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(packed[1:]), read_across_frames=True)
-    planes = np.frombuffer(reader.read(), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
-
-
 def each_row(rows: pa.RecordBatch | pa.Table) -> Iterator[dict]:
     """The rows as dictionaries, converted one at a time because each may hold megabytes."""
     return (rows.slice(row, 1).to_pylist()[0] for row in range(rows.num_rows))
@@ -150,60 +130,29 @@ def _ngrams(block: dict, order: int) -> Iterator[np.ndarray]:
 
 
 def _totals(blocks: DataFrame, width: int, shards: int) -> DataFrame:
-    """For each block and shard, the corpus counts of the block's n-grams of one order, in the order of their hashes."""
-    address = "block bigint, width int, shard int"
-    questions = blocks.mapInArrow(partial(_ask, width, shards), f"{address}, gaps binary, counts binary")
-    evenly = questions.repartitionById(shuffle_partitions(blocks.sparkSession), "shard")
-    return evenly.groupBy("shard").applyInArrow(_answer, f"{address}, totals binary, known bigint")
-
-
-def _ask(width: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and shard: the gaps between the sorted hashes, and their training counts."""
-    lowest_hashes = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for block in (block for batch in batches for block in each_row(batch)):
-        ngrams = deque(_ngrams(block, width), maxlen=1).pop()
-        hashes, counts = np.unique(ngrams, return_counts=True)
-        skipped, skipped_counts = np.unique(ngrams[~np.repeat(block["learned"], block["lengths"])], return_counts=True)
-        counts[np.searchsorted(hashes, skipped)] -= skipped_counts
-        cuts = np.append(np.searchsorted(hashes, lowest_hashes), len(hashes))
-        asked = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-        ranges = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
-        yield pa.record_batch(
-            {
-                "block": np.full(len(asked), block["block"], np.int64),
-                "width": np.full(len(asked), width, np.int32),
-                "shard": asked,
-                "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in ranges],
-                "counts": [pack(counts[part]) for part in ranges],
-            }
-        )
+    """The answers that tell each block the corpus counts of its n-grams of one order."""
 
+    def ask(ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in each_row(batch)):
+            ngrams = deque(_ngrams(block, width), maxlen=1).pop()
+            hashes, counts = np.unique(ngrams, return_counts=True)
+            unlearned, surplus = np.unique(ngrams[~np.repeat(block["learned"], block["lengths"])], return_counts=True)
+            counts[np.searchsorted(hashes, unlearned)] -= surplus
+            yield questions(block["block"], hashes, counts, ranges)
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """The totals that one shard's blocks asked for. Its first row also says how many n-grams it knows."""
-    asked = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
-    cuts = np.cumsum([len(hashes) for hashes in asked])[:-1]
-    numbers = pd.factorize(np.concatenate(asked))[0]
-    counts = np.concatenate([unpack(packed.as_py()) for packed in questions["counts"]])
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    known = np.zeros(questions.num_rows, np.int64)
-    known[0] = np.count_nonzero(totals)
-    answers = pa.array([pack(totals[part]) for part in np.split(numbers, cuts)])
-    addresses = questions.select(["block", "width", "shard"])
-    return addresses.append_column("totals", answers).append_column("known", [known])
+    answers = summed_totals(lambda ranges: blocks.mapInArrow(partial(ask, ranges), QUESTION), shards)
+    return answers.withColumn("width", F.lit(width))
 
 
 def _attach_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Spread the answers, which follow the block's sorted distinct n-grams, over its tokens."""
     (block,) = each_row(blocks)
     owners = np.repeat(np.arange(len(block["lengths"]), dtype=np.int32), block["lengths"])
-    answers = answers.sort_by("shard")
     widths = answers["width"].to_numpy()
     totals, own = [], []
     for width, ngrams in enumerate(_ngrams(block, widths.max()), 1):
         places = _sorted_places(ngrams)
-        answered = answers["totals"].filter(widths == width)
-        totals.append(pack(np.concatenate([unpack(part.as_py()) for part in answered])[places]))
+        totals.append(pack(received_totals(answers.filter(widths == width))[places]))
         own.append(pack(_counts_within_documents(places, owners)))
     return blocks.select(_DOCUMENT_COLUMNS).append_column("totals", [[totals]]).append_column("own", [[own]])
 
