@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.skew import lookup
+from tradeloom.operators.skew import heavy_keys, lookup, save_and_size
 
 WHITESPACE = " \t\n\v\f\r"
 
@@ -44,4 +44,9 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Inside the struct, the caller's columns cannot clash with ours. Texts stay where they are if the
     findings are measured to fit a broadcast.
     """
-    return lookup(docs.select(F.struct("*").alias("doc"), document_key()), findings, ["key"], "left")
+    rows = docs.select(F.struct("*").alias("doc"), document_key())
+    findings, is_small = save_and_size(findings)
+    if is_small:
+        return rows.join(F.broadcast(findings), "key", "left")
+    # Only a heavy id can make a heavy key, so the texts are hardly ever read to look for one.
+    return lookup(rows, findings, ["key"], "left", heavy_keys(docs, ["doc_id"]) and heavy_keys(rows, ["key"]))
