@@ -37,6 +37,12 @@ def bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return write_bucketed(frame, scratch_folder(spark, "buckets"), keys, shuffle_partitions(spark))
 
 
+def scanned(frame: DataFrame) -> DataFrame:
+    """Compute `frame` and save nothing, for what happens on the way."""
+    frame.write.format("noop").mode("append").save()
+    return frame
+
+
 def measured(frame: DataFrame, save: Step = checkpoint, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Save `frame` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()

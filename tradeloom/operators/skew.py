@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tradeloom.operators.lineage import bucketed, measured
+from tradeloom.operators.lineage import bucketed, measured, scanned
 from tradeloom.session import broadcast_bytes, heavy_key_rows, shuffle_partitions
 
 HeavyKeys = Sequence[int]
@@ -82,7 +82,8 @@ def lookup(
 
 def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`lookup` for a `table` that is read straight from files. It is measured by a scan and not copied."""
-    if table.selectExpr(total_bytes(table)).first()[0] <= broadcast_bytes(table.sparkSession):
+    _, size = measured(table, scanned, bytes=total_bytes(table))
+    if size["bytes"] <= broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, heavy_keys(rows, keys))
 

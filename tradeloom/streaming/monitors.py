@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.edges import prepare_edges, present
 from tradeloom.operators.ladders import ladder_tops
-from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.lineage import checkpoint, scanned
 from tradeloom.operators.round_trips import quick_round_trips
 from tradeloom.schemas import EDGE_SCHEMA, PRICE_TYPE
 from tradeloom.sources.saved_table import SavedTable, UpsertTable
@@ -144,7 +144,7 @@ def _save_updates(aggregates: DataFrame, table: UpsertTable) -> DataStreamWriter
     def save(updates: DataFrame, label: str) -> None:
         if table.has(label):
             # A replayed batch must still be computed, or the aggregation's state would miss it.
-            updates.write.format("noop").mode("append").save()
+            scanned(updates)
         table.upsert(updates, label)
 
     return each_batch(aggregates, save, "update")
