@@ -34,7 +34,7 @@ def summed_totals(ask: Callable[[int], DataFrame], shards: int) -> DataFrame:
     the number of distinct hashes with a total above 0.
     """
     if shards <= MAX_DIRECT_SHARDS:
-        return _answered(ask(shards))
+        return _answered(ask(shards), shards)
 
     def ask_for_all(asked: pa.Table) -> pa.Table:
         hashes, counts, _ = _merged(asked, sort=True)
@@ -42,7 +42,7 @@ def summed_totals(ask: Callable[[int], DataFrame], shards: int) -> DataFrame:
 
     side = math.isqrt(shards) + 1
     relays = ask(side).withColumn("relay", F.pmod(F.xxhash64("asker"), F.lit(side)) * side + F.col("shard"))
-    answers = _answered(relays.groupBy("relay").applyInArrow(ask_for_all, QUESTION))
+    answers = _answered(relays.groupBy("relay").applyInArrow(ask_for_all, QUESTION), shards)
     return relays.groupBy("relay").cogroup(answers.groupBy("asker")).applyInArrow(_pass_back, _ANSWER)
 
 
@@ -83,8 +83,8 @@ def unpack(packed: bytes) -> np.ndarray:
     return numbers.view("<i8").ravel()
 
 
-def _answered(asked: DataFrame) -> DataFrame:
-    evenly = asked.repartitionById(shuffle_partitions(asked.sparkSession), "shard")
+def _answered(asked: DataFrame, shards: int) -> DataFrame:
+    evenly = asked.repartitionById(min(shards, shuffle_partitions(asked.sparkSession)), "shard")
     return evenly.groupBy("shard").applyInArrow(_answer, _ANSWER)
 
 

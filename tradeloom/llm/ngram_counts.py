@@ -21,7 +21,7 @@ from tradeloom.llm.batches import text_bytes, text_slices
 from tradeloom.llm.hash_totals import QUESTION, pack, questions, received_totals, summed_totals, unpack
 from tradeloom.llm.tokens import GOLDEN_RATIO, scrambled, tokenize
 from tradeloom.operators.lineage import measured, union_all, written
-from tradeloom.session import shuffle_partitions, side_session
+from tradeloom.session import side_session
 from tradeloom.sources.folders import scratch_folder, scratch_scope
 
 BLOCK_TOKENS = 1_500_000
@@ -65,7 +65,7 @@ def count_ngrams(docs: DataFrame, learn_from: Column, order: int, block_tokens:
             tokens=f"coalesce(sum(aggregate({learned_lengths}, 0L, (sum, length) -> sum + length)), 0)",
             documents="coalesce(sum(size(filter(learned, flag -> flag))), 0)",
         )
-        shards = max(shuffle_partitions(spark), size["all_tokens"] // block_tokens)
+        shards = max(spark.sparkContext.defaultParallelism, size["all_tokens"] // block_tokens)
         unigrams, seen = measured(_totals(blocks, 1, shards), written, vocabulary="coalesce(sum(known), 0)")
         answers = union_all([unigrams, *(written(_totals(blocks, width, shards)) for width in range(2, order + 1))])
         together = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
