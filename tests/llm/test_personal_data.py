@@ -37,6 +37,7 @@ def certain_spans(text):
 FRAGMENTS = ["a@b.co", "@", ".", "-", " ", "+1", "_x", "😀", "\n", "\x01", "4111 1111 1111 1111", "10.0.0.255", "256"]
 FRAGMENTS += ["0000000000001", "(555) 010", "+44 20 7946 0958", "é", "7"]
 JUMBLES = [Doc(seed, "".join(random.Random(seed).choices(FRAGMENTS, k=40))) for seed in range(150)]
+JUMBLES += [Doc(150, "".join(doc.text + "😀a" * (doc.doc_id % 3 * 200) for doc in JUMBLES))]
 REDACTIONS = {
     "Dear Zorblat Quux, your parcel is late.": "Dear [NAME], your parcel is late.",
     "😀 we met Maria Schmidt twice": "😀 we met [NAME] twice",
@@ -77,6 +78,20 @@ def test_the_classifier_adds_spans_and_leaves_harmless_text_alone(spark, found):
     assert not runs_python(result)
 
 
+def test_redaction_hides_exactly_the_spans_also_where_they_overlap(spark, found):
+    spans = {row.doc_id: row.spans for row in found.documents.collect()}
+
+    def masked(doc):
+        characters = list(doc.text)
+        for span in spans[doc.doc_id]:
+            characters[span.start : span.end] = [""] * (span.end - span.start)
+        for span in spans[doc.doc_id]:
+            characters[span.start] += f"[{span.kind.upper()}]"
+        return doc.doc_id, "".join(characters)
+
+    assert rows_of(redact(documents(spark, JUMBLES), found).select("doc_id", "text")) == bag(map(masked, JUMBLES))
+
+
 def test_an_added_span_overlaps_no_other(found):
     for row in found.documents.collect():
         for span in (span for span in row.spans if not span.certain):

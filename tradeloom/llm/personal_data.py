@@ -17,6 +17,7 @@ from tradeloom.operators.lineage import written
 
 CONTEXT_CHARS = 40
 
+_PAGE_CHARS = 256
 # No pattern matches either control character, so swapping one for the other moves no match.
 _FENCE, _FENCE_STAND_IN = "\x01", "\x02"
 
@@ -57,16 +58,24 @@ def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
     marked = with_findings(docs, found.documents.where("size(spans) > 0").select("key", "spans").distinct())
     text, spans = F.col("doc.text"), F.col("spans")
 
-    def label(span: Column) -> Column:
-        return F.struct(span["start"].alias("at"), F.format_string("[%s]", F.upper(span["kind"])).alias("text"))
+    def stretch(pages: Column, start: Column, end: Column) -> Column:
+        """Finding an offset takes a walk from the beginning, so the walk starts at the page that holds it."""
+        first, last = ((offset / _PAGE_CHARS).cast("int") for offset in (start, end))
+        nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.when(start < end, F.substr(nearby, start % _PAGE_CHARS + 1, end - start))
 
-    def masked(characters: Column) -> Column:
-        hidden = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
-        visible = F.array_except(F.sequence(F.lit(0), F.size(characters) - 1), hidden)
-        kept = F.transform(visible, lambda at: F.struct(at.alias("at"), characters[at].alias("text")))
-        return F.array_join(F.sort_array(F.concat(kept, F.transform(spans, label)))["text"], "")
+    def masked(pages: Column) -> Column:
+        def up_to_label(free_from: Column, span: Column) -> Column:
+            label = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.concat_ws("", stretch(pages, free_from, span["start"]), label)
 
-    cleaned = F.when(spans.isNull(), text).otherwise(once(F.split(text, ""), masked))
+        # However spans overlap, the text is free only between the n-th smallest end and the next start.
+        free_from = F.slice(F.array_prepend(F.sort_array(spans["end"]), 0), 1, F.size(spans))
+        rest = stretch(pages, F.array_max(spans["end"]), F.length(text))
+        return F.concat_ws("", F.zip_with(free_from, spans, up_to_label), rest)
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    cleaned = F.when(spans.isNull(), text).otherwise(once(paged, masked))
     return marked.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
 
