@@ -16,7 +16,7 @@ from tradeloom.llm.documents import WHITESPACE, ascii_lower, document_key, once,
 from tradeloom.operators.lineage import measured, written
 from tradeloom.operators.skew import lookup
 from tradeloom.session import shuffle_partitions
-from tradeloom.sources.bucketed import read_bucketed, union_bucketed, write_bucketed
+from tradeloom.sources.bucketed import merge_bucketed, read_bucketed, write_bucketed
 from tradeloom.sources.folders import is_finished, mark_finished, names_descending, scratch_folder
 
 _ENTRY = "hash binary, documents bigint, keeper bigint"
@@ -84,8 +84,8 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Only a hash's oldest entry names a keeper."""
-        entries = union_bucketed([self._read(run) for run in runs], ["hash"]).groupBy("hash")
-        return entries.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+        totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
+        return merge_bucketed([self._read(run) for run in runs], ["hash"], *totals)
 
     def _path(self, run: Run) -> str:
         return f"{self._folder}/{_RUN_NAME.format(*run)}"
