@@ -27,22 +27,17 @@ def read_bucketed(spark: SparkSession, folder: str, schema: str, keys: Sequence[
         return spark.table(table)
 
 
-def union_bucketed(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The rows with non-null keys of equally bucketed `tables`.
+def merge_bucketed(tables: Sequence[DataFrame], keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate equally bucketed `tables` by their non-null `keys`, bucket by bucket and without a shuffle.
 
     Use this and not a plain union. Over bare Parquet scans, Spark 4.1 runs a columnar union that claims to keep
-    the buckets but does not, and a later aggregation then returns a key once per table. The filter prevents that.
+    the buckets but does not, and the aggregation then returns a key once per table. The filter prevents that.
     """
     keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    return reduce(lambda left, right: left.unionByName(right), (table.where(keyed) for table in tables))
-
-
-def merge_bucketed(tables: Sequence[DataFrame], keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate equally bucketed `tables` by their `keys`, bucket by bucket and without a shuffle."""
     # Spark sees that the buckets agree only once the keys no longer carry their tables' names.
     renamed = {key: f"_bucketed_{key}" for key in keys}
-    rows = union_bucketed([table.withColumnsRenamed(renamed) for table in tables], list(renamed.values()))
-    merged = rows.groupBy(*renamed.values()).agg(*aggregates)
+    parts = (table.where(keyed).withColumnsRenamed(renamed) for table in tables)
+    merged = reduce(lambda left, right: left.unionByName(right), parts).groupBy(*renamed.values()).agg(*aggregates)
     return merged.withColumnsRenamed({new: key for key, new in renamed.items()})
 
 
