@@ -24,7 +24,7 @@ from tradeloom.operators.lineage import measured, union_all, written
 from tradeloom.session import side_session
 from tradeloom.sources.folders import scratch_folder, scratch_scope
 
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 
 _BEGIN, _END = scrambled(np.array([1, 2], np.uint64))
 _DOCUMENT_COLUMNS = ("doc_ids", "learned", "lengths")
