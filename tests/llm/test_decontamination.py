@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.helpers import bag, frame, rows_of
 from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, whole_rows
 from tradeloom.llm import decontamination
-from tradeloom.llm.decontamination import drop_contaminated, find_leaks
+from tradeloom.llm.decontamination import LeakRule, candidate_pairs, drop_contaminated, find_leaks
 from tradeloom.llm.tiling import greedy_tiles
 
 TEMPLATE = "which of the following statements is true"
@@ -89,6 +89,20 @@ def test_a_benchmark_too_large_for_filter_and_broadcast_drops_the_same_rows(spar
     assert rows_of(drop_contaminated(documents(spark, DOCS), benchmark(spark))) == bag(whole_rows(clean))
 
 
+def test_a_pair_is_a_candidate_only_if_its_shared_seeds_could_reach_the_coverage(spark):
+    items = frame(spark, [(1, range(100, 121)), (2, [7] * 21)], "item bigint, seeds array<bigint>")
+    seeds = {"stock phrase": [100] * 9, "two phrases": [100, 110], "half": [100, 104, 108], "stutter": [7]}
+    pairs = candidate_pairs(frame(spark, seeds.items(), "excerpt string, seeds array<bigint>"), items, LeakRule())
+    assert rows_of(pairs) == bag([("half", 1), ("stutter", 2)])
+
+
+def test_a_page_that_lists_a_whole_benchmark_leaks_every_item(spark):
+    items = [(n, " ".join(f"q{n}w{place}" for place in range(40))) for n in range(5000)]
+    docs = [Doc(1, "\n".join(text for _, text in reversed(items))), Doc(2, prose(2, 100))]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(leaks) == bag([(1, True, 5000, 0, 1.0, 1), (2, False, 0, None, 0.0, 0)])
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, DOCS[:3]), benchmark(spark, [])).select("contaminated")) == {(False,): 3}
     assert find_leaks(documents(spark, []), benchmark(spark)).isEmpty()

@@ -2,23 +2,26 @@
 
 Tokens are lower-cased words without punctuation, and a *seed* is a run of `min_match` tokens. Documents and
 items that share seeds are joined and tiled. An item has leaked into a document if the tiles cover at least
-`min_coverage` of the item's tokens. Three steps save work, and none can lose a leak:
+`min_coverage` of the item's tokens. These steps save work, and none can lose a leak:
 
 * A Bloom filter of the items' seeds cuts each document down to an *excerpt*, the passages that could be part
   of a tile. Equal excerpts are tiled once.
 * An item's most widely shared seeds stay out of the join as far as they alone could not reach the coverage,
   so a template that all items share does not pair every item with every document that quotes it.
+* A pair is tiled only if the seeds that it shares could reach the coverage, so a stock phrase costs no tiling.
+* An excerpt travels once for many items, and each item is tiled against just the passages that share its seeds,
+  so a page that lists a whole benchmark is not read again for every item.
 * The benchmark is broadcast only if its measured size allows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import per_text
@@ -34,6 +37,7 @@ MAX_FILTER_WORDS = 2**22
 _FILTER_WORDS_PER_SEED = 8
 _FILTER_PROBES = (0, 6, 12, 18)
 _GAP = np.uint64(0)
+_ITEMS_PER_ROW = 256
 
 
 class LeakRule(NamedTuple):
@@ -73,6 +77,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return with_findings(docs, contaminated).where("excerpt IS NULL").select("doc.*")
 
 
+def candidate_pairs(excerpts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each `excerpt` and `item` whose arrays of `seeds` have enough in common that tiles might reach the coverage."""
+    asking = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = JoinTable(_telling_seeds(items, rule), ["seed"]).join_skewed(asking)
+    most = F.expr("(max(common_tokens) + sum(reach)) / max(n_tokens) AS most")
+    return shared.groupBy("excerpt", "item").agg(most).where(F.col("most") >= rule.min_coverage).drop("most")
+
+
 def _leaks_by_excerpt(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
     """Each document's `key` and `excerpt` hash, and one row for each excerpt that holds a leak."""
     if rule.min_match < 1 or not 0 < rule.min_coverage <= 1:
@@ -90,11 +102,13 @@ def _leaks_by_excerpt(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
     excerpts = written(docs.select(document_key(), found.alias("found")).select("key", "found.*"))
     distinct = written(excerpts.where("excerpt IS NOT NULL").drop("key").dropDuplicates(["excerpt"]))
 
-    asking = distinct.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = JoinTable(_telling_seeds(items, rule), ["seed"]).join_skewed(asking).select("excerpt", "item").distinct()
-    pairs = lookup(lookup(pairs, items.drop("seeds"), ["item"]), distinct.drop("seeds"), ["excerpt"]).drop("item")
+    pairs = lookup(candidate_pairs(distinct, items, rule), items.drop("seeds"), ["item"])
+    bundles = pairs.groupBy("excerpt", F.expr(f"item div {_ITEMS_PER_ROW} AS bundle")).agg(
+        F.collect_list(F.struct("item_id", "item_tokens")).alias("items")
+    )
+    work = lookup(bundles.drop("bundle"), distinct.drop("seeds"), ["excerpt"])
     schema = pairs.select("excerpt", "item_id").schema.add("coverage", "double").add("n_tiles", "long")
-    leaked = pairs.mapInArrow(partial(_tile, rule.min_match), schema).where(F.col("coverage") >= rule.min_coverage)
+    leaked = work.mapInArrow(partial(_tile, rule.min_match), schema).where(F.col("coverage") >= rule.min_coverage)
     leaks = leaked.groupBy("excerpt").agg(
         F.count("*").alias("n_items"), F.expr("min(struct(-coverage, item_id, coverage, n_tiles)) AS best")
     )
@@ -105,7 +119,8 @@ def _telling_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each `item` with those of its seeds of which any leak must hold one.
 
     A token is as common as the most common seed that covers it. Seeds more common than the token at which
-    the coverage would be reached cover too few tokens to make a leak without another seed.
+    the coverage would be reached cover too few tokens to make a leak without another seed. They cover
+    `common_tokens` of the item's `n_tokens`, and each returned `seed` adds at most its `reach`.
     """
     seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
     counted = with_group_totals(seeds, ["seed"], uses=F.count("*"))
@@ -115,9 +130,16 @@ def _telling_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
         f"transform(sequence(1, {n_tokens}), "
         f"token -> array_max(slice(seeds, greatest(token - {width - 1}, 1), least(token, {width})).uses))"
     )
-    limit = F.expr(f"sort_array({token_uses}, false)[greatest(int({n_tokens} * {rule.min_coverage}) - 1, 0)]")
-    telling = once(limit, lambda most: F.filter("seeds", lambda seed: seed["uses"] <= most))["seed"]
-    return listed.select("item", F.explode(F.array_distinct(telling)).alias("seed"))
+    limit = f"sort_array(token_uses, false)[greatest(int(n_tokens * {rule.min_coverage}) - 1, 0)]"
+    limited = listed.selectExpr("*", f"{n_tokens} AS n_tokens", f"{token_uses} AS token_uses")
+
+    def split_at(most: Column) -> Column:
+        common = F.size(F.filter("token_uses", lambda uses: uses > most)).alias("common_tokens")
+        return F.struct(common, F.filter("seeds", lambda seed: seed["uses"] <= most)["seed"].alias("telling"))
+
+    split = limited.select("item", "n_tokens", F.inline(F.array(once(F.expr(limit), split_at))))
+    telling = split.select("item", "n_tokens", "common_tokens", F.explode("telling").alias("seed"))
+    return telling.groupBy(*telling.columns).agg((F.count("*") * width).alias("reach"))
 
 
 def _seed_filter(items: DataFrame, seed_count: int) -> np.ndarray:
@@ -171,12 +193,40 @@ def _excerpts(seed_filter: np.ndarray, width: int, texts: list[bytes]) -> tuple[
     return hashes, tokens, _lists(seeds[passed], owners[firsts[passed]], len(texts))
 
 
-def _tile(min_match: int, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pairs:
+def _passage_finder(text: np.ndarray, width: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from an item's tokens to the passages of `text` that share its seeds, with gaps between them."""
+
+    def seeds_of(tokens: np.ndarray) -> np.ndarray:
+        return Tokens(tokens.view(np.uint64), np.array([len(tokens)])).ngrams(width)[0]
+
+    seeds = seeds_of(text)
+    places = np.argsort(seeds)
+    ascending = seeds[places]
+
+    def passages(item: np.ndarray) -> np.ndarray:
+        wanted = np.unique(seeds_of(item))
+        bounds = zip(ascending.searchsorted(wanted), ascending.searchsorted(wanted, "right"))
+        firsts = np.concatenate([places[low:high] for low, high in bounds])
+        kept = np.unique(firsts[:, None] + np.arange(width))
+        return np.insert(text[kept], np.flatnonzero(np.diff(kept) > 1) + 1, _GAP)
+
+    return passages
+
+
+def _tile(min_match: int, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bundles:
         coverages, counts = [], []
-        for item, excerpt in zip(batch["item_tokens"], batch["tokens"]):
-            tiles = greedy_tiles(item.values.to_numpy().tolist(), excerpt.values.to_numpy().tolist(), min_match)
-            coverages.append(sum(tile.length for tile in tiles) / len(item))
-            counts.append(len(tiles))
-        found = {"coverage": pa.array(coverages, pa.float64()), "n_tiles": pa.array(counts, pa.int64())}
-        yield pa.record_batch({"excerpt": batch["excerpt"], "item_id": batch["item_id"], **found})
+        for excerpt, items in zip(batch["tokens"], batch["items"]):
+            passages = _passage_finder(excerpt.values.to_numpy(), min_match)
+            for item in (tokens.values.to_numpy() for tokens in items.values.field("item_tokens")):
+                tiles = greedy_tiles(item.tolist(), passages(item).tolist(), min_match)
+                coverages.append(sum(tile.length for tile in tiles) / len(item))
+                counts.append(len(tiles))
+        yield pa.record_batch(
+            {
+                "excerpt": batch["excerpt"].take(batch["items"].value_parent_indices()),
+                "item_id": batch["items"].flatten().field("item_id"),
+                "coverage": pa.array(coverages, pa.float64()),
+                "n_tiles": pa.array(counts, pa.int64()),
+            }
+        )
