@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import AS_IF_LARGE
@@ -57,3 +58,25 @@ def as_if_large(spark):
 def either_size(request):
     if request.param == "as_if_large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Make Spark forget everything that its executors hold, after every checkpoint and every written table."""
+    context, count = spark.sparkContext._jsc, []
+
+    def then_lose(save):
+        def save_then_lose(*arguments, **options):
+            saved = save(*arguments, **options)
+            environment = context.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs().values()):
+                cached.unpersist(True)
+            count.append(saved)
+            return saved
+
+        return save_then_lose
+
+    for owner, name in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+    return count

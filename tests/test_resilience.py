@@ -8,24 +8,7 @@ from tradeloom.functions.loops import edge_ids
 from tradeloom.operators.loop_search import find_loops
 from tradeloom.operators.windows import ROW_NUMBER, with_tallies
 
-
-@pytest.fixture
-def losses(spark, monkeypatch, as_if_large):
-    """Make Spark forget everything that its executors hold, after every checkpoint."""
-    context, frame_type, count = spark.sparkContext._jsc, type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
-
-    def checkpoint_then_lose(frame):
-        saved = checkpoint(frame)
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in list(context.getPersistentRDDs().values()):
-            cached.unpersist(True)
-        count.append(saved)
-        return saved
-
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose)
-    return count
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def test_the_loop_search_survives_a_loss_after_every_stage(spark, losses):
