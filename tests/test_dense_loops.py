@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.helpers import Edge, all_lines, bag, edge_frame, parse_edges, random_edges, rows_of, run_sql
+from tests.helpers import AS_IF_LARGE, Edge, all_lines, bag, edge_frame, parse_edges, random_edges, rows_of, run_sql
 from tradeloom.operators import dense_loops, loop_estimates, price_index
 from tradeloom.operators.loop_evidence import shortest_loops
 from tradeloom.operators.loop_search import PathBudgetExceeded
@@ -16,6 +16,7 @@ from tradeloom.operators.loop_walks import estimate_all_loops
 from tradeloom.operators.sampling import DEFAULT_SEED
 from tradeloom.plans.loop_reports import loop_evidence_report
 from tradeloom.queries import dense_graph, product_loops
+from tradeloom.session import session_settings
 from tradeloom.sources.tables import table_path
 
 EDGES = random_edges(8, vertices=6, count=170) + parse_edges("V1>W:2 W>X:3 X>V1:4 X>END:9 START>V2:1")
@@ -150,6 +151,14 @@ def test_the_default_walks_meet_the_closed_form_of_a_dense_graph(spark):
     assert error < 0.25 * vertices * exact and error < 3 * math.hypot(*(row.standard_error for row in rows))
 
 
+def test_walks_give_the_same_estimates_when_the_graph_fits_no_broadcast(spark):
+    edges = complete_graph(spark, vertices=3, prices=12)
+    broadcast = rows_of(estimate_all_loops(edges, DEFAULT_SEED))
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(estimate_all_loops(edges, DEFAULT_SEED)) == broadcast
+    assert all(estimate > 0 for _, estimate, *_ in broadcast)
+
+
 def test_the_country_estimate_is_repeatable(spark, awkward_data):
     first, second = (rows_of(product_loops.estimate_country_loop_total(spark, awkward_data)) for _ in range(2))
     assert first and first == second

@@ -24,7 +24,6 @@ from tradeloom.operators.windows import number_rows, overall, running, with_tall
 from tradeloom.schemas import ROUTE
 from tradeloom.session import shuffle_partitions
 
-_CHAINED_HOPS = 6
 _MIN_WALKERS_PER_TASK = 2000
 
 
@@ -64,7 +63,7 @@ def estimate_all_loops(edges: DataFrame, seed: int, walkers: int = 40, trials: i
 
 def _walk(edges: DataFrame, seed: int, walkers: int, trials: int) -> Iterator[DataFrame]:
     """The `root`, `trial`, `tip`, last price in `cents` and `weight` of the walkers of each length in turn."""
-    steps = JoinTable(_steps(edges), ["tip", "place"], _CHAINED_HOPS)
+    steps = JoinTable(_steps(edges), ["tip", "place"])
     roots = steps.rows.groupBy(F.col("destination").alias("root")).agg(
         F.max("sales").alias("onward"), F.max("busy").alias("busy"), F.min("ahead").alias("last_chance")
     )
