@@ -75,6 +75,15 @@ def test_anchors_connect_exactly_the_near_fingerprints(spark, distance, tile_sid
     assert groups(values, links.collect()) == groups(values, near(values, distance))
 
 
+def test_large_and_small_tiles_of_one_batch_lose_no_link(spark):
+    draw = random.Random(0)
+    one_low_half = [draw.getrandbits(31) << 32 for _ in range(150)]
+    centres = one_low_half + [draw.getrandbits(63) for _ in range(150)]
+    values = centres + [centre ^ 0b111 << 40 for centre in centres]
+    links = spanning_links(frame(spark, [[value] for value in values], "fingerprint bigint"), 3)
+    assert groups(values, links.collect()) == groups(values, near(values, 3))
+
+
 def test_each_half_has_one_home_and_visits_every_anchor_within_two_bits(spark):
     visits = replicate_to_anchors(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"), 3)
     halves = visits.selectExpr("fingerprint", "shiftright(anchor, 31) AS half", "int(home) AS home", "1 AS visit")

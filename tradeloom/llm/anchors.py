@@ -11,7 +11,7 @@ with that threshold. This takes 32 copies at distance 3 and misses no pair.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations
+from itertools import chain, combinations
 from operator import xor
 
 import numpy as np
@@ -29,6 +29,7 @@ MAX_DISTANCE = 7
 TILE_SIDE = 1024
 
 _LINKS_PER_CONTRACTION = 1_000_000
+_SMALL_TILE_CELLS = 256
 
 
 def replicate_to_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -92,21 +93,37 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_side: int =
 
 def _compare(max_distance: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, pending = [], 0
-    for batch in tiles:
-        for host_list, guest_list in zip(batch["hosts"], batch["guests"]):
-            hosts, guests = host_list.values.to_numpy(), guest_list.values.to_numpy()
-            distances = np.bitwise_count((hosts[:, None] ^ guests).view(np.uint64))
-            rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
-            if len(rows):
-                found.append(np.stack([hosts[rows], guests[columns]]))
-                pending += len(rows)
-            if pending >= _LINKS_PER_CONTRACTION:
-                yield _spanning_forest(np.hstack(found))
-                found, pending = [], 0
+    for hosts, guests in chain.from_iterable(map(_confronted, tiles)):
+        distances = np.bitwise_count((hosts ^ guests).view(np.uint64))
+        close = np.flatnonzero(distances <= max_distance)
+        close = close[distances.flat[close] > 0]
+        if len(close):
+            found.append(np.stack([side.flat[close] for side in np.broadcast_arrays(hosts, guests)]))
+            pending += len(close)
+        if pending >= _LINKS_PER_CONTRACTION:
+            yield _spanning_forest(np.hstack(found))
+            found, pending = [], 0
     if found:
         yield _spanning_forest(np.hstack(found))
 
 
+def _confronted(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of hosts and guests that broadcast to the cells of `tiles`: all small tiles at once, then each large one.
+
+    Below a billion fingerprints most anchors have few guests, and a call per tile would outweigh the comparisons.
+    """
+    hosts, guests = (tiles[side].flatten().to_numpy() for side in ("hosts", "guests"))
+    heights, widths = (tiles[side].value_lengths().to_numpy().astype(np.int64) for side in ("hosts", "guests"))
+    first_host, first_guest = np.cumsum(heights) - heights, np.cumsum(widths) - widths
+    small = heights * widths <= _SMALL_TILE_CELLS
+
+    meetings = np.repeat(widths * small, heights)
+    shifts = np.repeat(first_guest, heights) - (np.cumsum(meetings) - meetings)
+    yield np.repeat(hosts, meetings), guests[np.arange(meetings.sum()) + np.repeat(shifts, meetings)]
+    for tile in np.flatnonzero(~small):
+        yield hosts[first_host[tile] :][: heights[tile], None], guests[first_guest[tile] :][: widths[tile]]
+
+
 def _spanning_forest(pairs: np.ndarray) -> pa.RecordBatch:
     """Link every value in the two rows of `pairs` to the smallest one that it is connected to."""
     values, ends = np.unique(pairs, return_inverse=True)
