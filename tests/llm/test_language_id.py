@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_DOCS, Doc, documents, prose
+from tradeloom.llm import language_id
 from tradeloom.llm.language_id import LanguageModel, codewords, decoding_losses, fit_language_model, identify_languages
 
 SYLLABLES = [consonant + vowel for consonant in "ktmrsñж" for vowel in "aeiouü"]
@@ -41,6 +42,13 @@ def test_a_text_is_read_to_its_end_and_an_even_mixture_is_flagged(spark, model):
     assert mostly.lang_pred == "l2" and mostly.score > mixed.score
 
 
+def test_scores_do_not_depend_on_where_a_long_text_is_cut(spark, model, monkeypatch):
+    docs = documents(spark, [*texts([200], 300), *ODD_DOCS])
+    whole = rows_of(identify_languages(docs, model))
+    monkeypatch.setattr(language_id, "BATCH_BYTES", 37)
+    assert rows_of(identify_languages(docs, model)) == whole
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     predicted = identify_languages(documents(spark, [*ODD_DOCS, Doc(7, "12 € 😀 ²")]), model).collect()
     assert len(predicted) == len(ODD_DOCS) + 1 and all(0 <= row.score <= 1 for row in predicted)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.batches import Tally, histogram, per_text, text_bytes
+from tradeloom.llm.batches import BATCH_BYTES, Tally, histogram, per_text, text_bytes
 from tradeloom.llm.tokens import folded
 
 UNDETERMINED = "und"
@@ -62,7 +62,8 @@ def fit_language_model(labelled: DataFrame, *, bucket_bits: int = 16) -> Languag
         return ((numbers[lang], text.as_py()) for lang, text in zip(batch["lang"].to_pylist(), batch["text"]))
 
     def tally_ngrams(batch: pa.RecordBatch) -> Iterator[Tally]:
-        return ((_ngram_buckets(text, buckets) + np.int64(number * buckets), 1) for number, text in examples(batch))
+        for number, text in examples(batch):
+            yield from ((stretch + np.int64(number * buckets), 1) for stretch in _ngram_buckets(text, buckets))
 
     weights = _bit_classifiers(histogram(rows, tally_ngrams, len(languages) * buckets).reshape(-1, buckets), code)
 
@@ -120,16 +121,24 @@ def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _ngram_buckets(text: bytes, buckets: int) -> np.ndarray:
-    """The buckets of the byte n-grams of the text's lower-cased words, joined by single spaces."""
-    letters = b" ".join([b"", *folded(text).translate(_LETTERS_ONLY).split(), b"   "])
-    four_bytes_at = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)).copy()
-    return ((four_bytes_at & _MASKS) * _MULTIPLIERS >> (33 - buckets.bit_length())).ravel()
+def _ngram_buckets(text: bytes, buckets: int) -> Iterator[np.ndarray]:
+    """The buckets of the byte n-grams of the text's lower-cased words, joined by single spaces, stretch by stretch."""
+    spaced = np.frombuffer(b" " + folded(text).translate(_LETTERS_ONLY) + b" ", np.uint8)
+    is_letter = spaced != ord(" ")
+    letters = b" " + spaced[1:][is_letter[1:] | is_letter[:-1]].tobytes() + b"   "
+    four_bytes_at = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
+    for start in range(0, len(four_bytes_at), BATCH_BYTES):
+        stretch = four_bytes_at[start : start + BATCH_BYTES].copy()
+        yield ((stretch & _MASKS) * _MULTIPLIERS >> (33 - buckets.bit_length())).ravel()
 
 
 def _margins(text: bytes, weights: np.ndarray) -> np.ndarray:
-    buckets, counts = np.unique(_ngram_buckets(text, len(weights)), return_counts=True)
-    return counts / counts.sum() @ weights.take(buckets, axis=0)
+    sums, ngrams = np.zeros(weights.shape[1]), 0
+    for stretch in _ngram_buckets(text, len(weights)):
+        buckets, counts = np.unique(stretch, return_counts=True)
+        sums += counts.astype(float) @ weights.take(buckets, axis=0)
+        ngrams += len(stretch)
+    return sums / ngrams
 
 
 def _predict(model: LanguageModel, min_score: float, texts: list[bytes]) -> Iterator[tuple]:
