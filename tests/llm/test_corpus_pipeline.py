@@ -41,7 +41,10 @@ def stage_inputs(monkeypatch):
     return seen
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stage_inputs):
+@pytest.mark.parametrize("executors", ["kept", "lost"])
+def test_each_stage_removes_its_own_cases_and_nothing_else(request, spark, tmp_path, stage_inputs, executors):
+    if executors == "lost":
+        request.getfixturevalue("losses")
     write_tables(spark, tmp_path, [*CLEAN, *JUNK, *COPIES, LEAK, *ODD_DOCS])
     blocks = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
