@@ -83,7 +83,7 @@ def rows_of(result):
 
 @contextmanager
 def spark_work(spark):
-    """Count the `jobs`, `rows_read` and `rows_shuffled` of everything that runs inside a `with` block."""
+    """Count the `jobs`, `rows_read`, `rows_shuffled` and `bytes_moved` of all that runs inside a `with` block."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -95,6 +95,7 @@ def spark_work(spark):
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+            work.update(bytes_moved=stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes())
 
 
 def run_sql(data_dir, statement):
