@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, rows_of, spark_work
 from tradeloom.operators import loop_walks
+from tradeloom.operators.circularity import loop_significance
+from tradeloom.operators.lineage import checkpoint
 from tradeloom.session import BROADCAST_BYTES, session_settings
 
 
@@ -35,3 +37,22 @@ def test_walks_draw_the_same_edges_from_many_shelves(spark, monkeypatch, setting
     expected = rows_of(loop_walks.estimate_all_loops(edges, seed=1))
     with session_settings(spark, settings):
         assert rows_of(loop_walks.estimate_all_loops(edges, seed=1)) == expected
+
+
+def test_prices_are_dealt_without_shuffling_every_edge_once_per_deal(spark):
+    one_way = dense_edges(spark, vertices=5, count=5000).withColumn("destination", F.lower("destination"))
+    edges = one_way.selectExpr("*", "string(quantity) AS id", "string(quantity % 50) AS product_category")
+    edges = checkpoint(edges.repartition(2))
+    with spark_work(spark) as work:
+        rows = loop_significance(edges, shuffles=19, seed=1).collect()
+    assert sorted(rows) == sorted((str(category), 0, 0, 1) for category in range(50))
+    assert work["rows_shuffled"] < 3 * 5000
+
+
+def test_heavy_categories_get_the_same_deals(spark):
+    edges = dense_edges(spark, vertices=3, count=36, prices=20)
+    edges = edges.selectExpr("*", "string(quantity) AS id", "string(quantity div 28) AS product_category")
+    expected = rows_of(loop_significance(edges, shuffles=3, seed=1))
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(loop_significance(edges, shuffles=3, seed=1)) == expected
+    assert any(loops and loops != by_chance for _, loops, by_chance, _ in expected)

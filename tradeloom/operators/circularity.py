@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.digests import seeded_md5
@@ -15,7 +16,7 @@ from tradeloom.operators.edges import distinct_trades, present
 from tradeloom.operators.kernels import largest_circulation
 from tradeloom.operators.lineage import checkpoint, measured
 from tradeloom.operators.loop_search import find_loops
-from tradeloom.operators.skew import apply_to_small_groups, lookup
+from tradeloom.operators.skew import HeavyKeys, apply_to_small_groups, lookup, within_groups
 from tradeloom.operators.windows import ROW_NUMBER, with_group_totals, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -60,13 +61,10 @@ def loop_significance(edges: DataFrame, shuffles: int, seed: int) -> DataFrame:
     usable = present(edges, _CATEGORY).where("price > 0 AND origin != destination")
     real = checkpoint(usable.select(_CATEGORY, "id", *ROUTE, "price"))
     graph = [_CATEGORY, "deal"]
-    prices = with_tallies(real.select(_CATEGORY, "price"), [_CATEGORY], ["price"], place=ROW_NUMBER)
-    seats = real.drop("price").withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-    seats = seats.withColumn("lot", F.unhex(seeded_md5(seed, F.concat_ws(":", "deal", "id"))))
-    placed = with_tallies(seats, graph, ["lot", "id"], place=ROW_NUMBER).drop("lot", "id")
     cyclic = _between_resellers(checkpoint(real.select(_CATEGORY, *ROUTE).distinct()))
-    dealt = lookup(checkpoint(placed), cyclic, [_CATEGORY, *ROUTE]).join(prices, [_CATEGORY, "place"]).drop("place")
-    deals = checkpoint(dealt.unionByName(real.drop("id").withColumn("deal", F.lit(0))))
+    marked = checkpoint(lookup(real, cyclic.withColumn("cyclic", F.lit(True)), [_CATEGORY, *ROUTE], "left"))
+    deal = partial(_deal_prices, shuffles=shuffles, seed=seed)
+    deals = checkpoint(within_groups(marked, [_CATEGORY], deal, growth=shuffles + 1))
 
     counts = find_loops(deals, by=graph).groupBy(*graph).count()
     found = counts.groupBy(_CATEGORY).agg(
@@ -83,6 +81,21 @@ def loop_significance(edges: DataFrame, shuffles: int, seed: int) -> DataFrame:
     )
 
 
+def _deal_prices(edges: DataFrame, heavy: HeavyKeys, shuffles: int, seed: int) -> DataFrame:
+    """The `cyclic` edges with their price in each `deal`; deal 0 is the real one.
+
+    Each deal lines up all edges of a category, and an edge takes the price that has its place in the real deal.
+    Categories that arrive in one partition are multiplied and dealt there.
+    """
+    seats = edges.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(shuffles))))
+    lot = F.unhex(seeded_md5(seed, F.concat_ws(":", "deal", "id")))
+    seats = seats.withColumns({"lot": F.when(F.col("deal") > 0, lot), "price": F.expr("if(deal = 0, price, NULL)")})
+    placed = with_tallies(seats, [_CATEGORY, "deal"], ["lot", "price", "id"], None if heavy else [], place=ROW_NUMBER)
+    price = F.max("price").over(Window.partitionBy(_CATEGORY, "place"))
+    dealt = placed.where("cyclic OR deal = 0").withColumn("price", price)
+    return dealt.where("cyclic").select(_CATEGORY, "deal", *ROUTE, "price")
+
+
 def _between_resellers(routes: DataFrame) -> DataFrame:
     """The saved `routes` whose origin also buys and whose destination also sells in their category."""
     inner = routes
