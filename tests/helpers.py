@@ -83,7 +83,10 @@ def rows_of(result):
 
 @contextmanager
 def spark_work(spark):
-    """Count the `jobs`, `rows_read`, `rows_shuffled` and `bytes_moved` of all that runs inside a `with` block."""
+    """Count the `jobs`, `rows_read`, `rows_shuffled` and `bytes_moved` of all that runs inside a `with` block.
+
+    `task_bytes` is the most memory that one task took to sort, group and join.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -91,11 +94,16 @@ def spark_work(spark):
     tracker = spark.sparkContext.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in range(first_job, context.dagScheduler().numTotalJobs())]
     work["jobs"] = len(jobs)
+    highest = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    highest[0] = 1.0
     for number in {number for job in jobs for number in job.stageIds}:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
             work.update(bytes_moved=stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes())
+            tasks = context.statusStore().taskSummary(number, stage.attemptId(), highest)
+            if tasks.isDefined():
+                work["task_bytes"] = max(work["task_bytes"], tasks.get().peakExecutionMemory().head())
 
 
 def run_sql(data_dir, statement):

@@ -7,7 +7,8 @@ from tests.helpers import AS_IF_LARGE, rows_of, spark_work
 from tradeloom.operators import loop_walks
 from tradeloom.operators.circularity import loop_significance
 from tradeloom.operators.lineage import checkpoint
-from tradeloom.session import BROADCAST_BYTES, session_settings
+from tradeloom.operators.paths import rank_edges
+from tradeloom.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 
 
 def dense_edges(spark, vertices, count, prices=100_000):
@@ -20,6 +21,17 @@ def dense_edges(spark, vertices, count, prices=100_000):
     )
 
 
+def task_memory_growth(spark, run):
+    """How many times more memory the largest task takes when `run` is given eight times the rows."""
+    peaks = []
+    for count in (25_000, 200_000):
+        with session_settings(spark, {TASK_ROWS: "12500", "spark.sql.shuffle.partitions": "2"}):
+            with spark_work(spark) as work:
+                run(count).write.format("noop").mode("append").save()
+        peaks.append(work["task_bytes"])
+    return peaks[1] / peaks[0]
+
+
 def test_walkers_on_a_large_graph_move_a_few_bytes_per_draw(spark):
     vertices, walkers, trials, most_draws = 6, 40, 50, 10
     edges = dense_edges(spark, vertices, count=6000)
@@ -56,3 +68,11 @@ def test_heavy_categories_get_the_same_deals(spark):
     with session_settings(spark, AS_IF_LARGE):
         assert rows_of(loop_significance(edges, shuffles=3, seed=1)) == expected
     assert any(loops and loops != by_chance for _, loops, by_chance, _ in expected)
+
+
+def test_more_small_graphs_are_ranked_in_more_tasks(spark):
+    def ranked(count):
+        edges = dense_edges(spark, vertices=25, count=count).selectExpr("*", "quantity div 30 AS product_id")
+        return rank_edges(edges, by=["product_id"])
+
+    assert task_memory_growth(spark, ranked) < 1.5

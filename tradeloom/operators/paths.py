@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.trades import both_ends
 from tradeloom.operators.edges import present
 from tradeloom.operators.lineage import checkpoint, measured, union_all
-from tradeloom.operators.skew import HeavyKeys, JoinTable, heavy_keys, is_heavy
+from tradeloom.operators.skew import HeavyKeys, JoinTable, heavy_keys_and_count, is_heavy, spread_keys
 from tradeloom.operators.windows import overall, running, with_tallies
 from tradeloom.schemas import ROUTE
 
@@ -39,11 +39,11 @@ def rank_edges(edges: DataFrame, by: Sequence[str] = (), carry: Sequence[str] =
     The same pass finds `cheapest_in` and `dearest_in`, the extreme prices into the origin, and
     `cheapest_out`, the lowest price out of the destination.
     """
-    heavy = heavy_keys(edges, *([by] if by else []), *([*by, end] for end in ROUTE))
+    heavy, count = heavy_keys_and_count(edges, *([by] if by else []), *([*by, end] for end in ROUTE))
     if not by:
         return _rank(edges, by, carry, heavy)
-    # A small graph that lies in one partition is ranked there, without any further shuffle.
-    small_graphs = _rank(edges.where(~is_heavy(by, heavy)).repartition(*by), by, carry, [])
+    # A small graph that lies in one partition is ranked there, without any further shuffle. Each edge makes two rows.
+    small_graphs = _rank(spread_keys(edges.where(~is_heavy(by, heavy)), by, 2 * count), by, carry, [])
     return small_graphs.union(_rank(edges.where(is_heavy(by, heavy)), by, carry, heavy)) if heavy else small_graphs
 
 
