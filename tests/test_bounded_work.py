@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_LARGE, rows_of, spark_work
 from tradeloom.operators import loop_walks
 from tradeloom.operators.circularity import loop_significance
+from tradeloom.operators.dense_loops import short_loops_per_edge
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.paths import rank_edges
 from tradeloom.session import BROADCAST_BYTES, TASK_ROWS, session_settings
@@ -76,3 +77,12 @@ def test_more_small_graphs_are_ranked_in_more_tasks(spark):
         return rank_edges(edges, by=["product_id"])
 
     assert task_memory_growth(spark, ranked) < 1.5
+
+
+def test_short_loops_of_more_edges_are_counted_in_more_tasks(spark):
+    def counted(count):
+        markets = {end: F.expr(f"concat({end}, '-', quantity div 1000)") for end in ("origin", "destination")}
+        return short_loops_per_edge(dense_edges(spark, vertices=3, count=count).withColumns(markets))
+
+    with session_settings(spark, {BROADCAST_BYTES: "200000", "spark.sql.autoBroadcastJoinThreshold": "200000"}):
+        assert task_memory_growth(spark, counted) < 1.5

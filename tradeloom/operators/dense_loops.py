@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.prices import from_cents
 from tradeloom.operators.graph import distinct_vertices, join_endpoints
-from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.lineage import checkpoint, measured
 from tradeloom.operators.price_index import edges_upto, next_price, price_pages
 from tradeloom.operators.propagation import lowest_values
-from tradeloom.operators.skew import JoinTable, heavy_keys, lookup
+from tradeloom.operators.skew import HeavyKeys, JoinTable, aggregate_groups, heavy_keys, lookup, within_groups
 from tradeloom.operators.windows import overall, running, with_tallies
 from tradeloom.schemas import EDGE_COLUMNS, PRICE_TYPE, ROUTE
 from tradeloom.session import shuffle_partitions
@@ -103,31 +103,39 @@ def short_loops_per_edge(edges: DataFrame) -> DataFrame:
     The prices of a circuit's routes are sorted into one list. Running totals tell each price how many edges, and
     how many rising pairs of edges, of the other routes lie below and above it. No two edges are ever paired.
     """
-    distinct = checkpoint(edges.groupBy(*EDGE_COLUMNS).agg(F.count("*").alias("copies")))
+    level = [*ROUTE, "price"]
+    distinct, seen = measured(aggregate_groups(edges, EDGE_COLUMNS, F.count("*").alias("copies")), rows="count(*)")
     usable = distinct.where("price > 0 AND origin != destination")
-    levels = checkpoint(usable.groupBy(*ROUTE, "price").agg(F.sum("copies").alias("edges")))
+    levels = checkpoint(aggregate_groups(usable, level, F.sum("copies").alias("edges")))
     routes = checkpoint(levels.groupBy(*ROUTE).agg(F.sum("edges").alias("edges")))
 
     # Two opposite edges form a loop unless they cost the same.
     opposite = {"origin": F.col("destination"), "destination": F.col("origin")}
-    returns = lookup(levels.drop("edges"), routes.withColumns(opposite), ROUTE).withColumn("two", F.col("edges"))
+    ways_back = routes.withColumns({**opposite, "two": F.col("edges")})
+    returns = lookup(levels.drop("edges"), ways_back, ROUTE, row_count=seen["rows"])
     ties = levels.withColumns({**opposite, "two": -F.col("edges")})
     parts = returns.unionByName(ties).unionByName(_triangle_loops_per_level(levels, routes), allowMissingColumns=True)
-    counts = parts.groupBy(*ROUTE, "price").agg(F.sum("two").alias("two"), F.sum("three").alias("three"))
-    return lookup(distinct, counts, [*ROUTE, "price"], "left").selectExpr(
+    sums = F.sum("two").alias("two"), F.sum("three").alias("three")
+    counts = aggregate_groups(checkpoint(parts.drop("edges")), level, *sums)
+    return lookup(distinct, counts, level, "left", row_count=seen["rows"]).selectExpr(
         *distinct.columns, "zeroifnull(two) AS two_hop_loops", "zeroifnull(three) AS three_hop_loops"
     )
 
 
 def _triangle_loops_per_level(levels: DataFrame, routes: DataFrame) -> DataFrame:
     """For each route, price and triangle, the number of loops (`three`) through one such edge."""
-    corners = ["a", "b", "c"]
-    turns = [corners[shift:] + corners[:shift] for shift in range(3)]
     triangles = route_triangles(routes.select(*ROUTE))
     sides = triangles.selectExpr("*", "stack(3, a, b, b, c, c, a) AS (origin, destination)")
     met = JoinTable(sides, ROUTE).join_skewed(levels)
+    return within_groups(met, triangles.columns, _tally_triangles, growth=3)
+
+
+def _tally_triangles(met: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """`_triangle_loops_per_level` for price levels that have met their triangles `a` -> `b` -> `c`."""
+    corners = ["a", "b", "c"]
+    turns = [corners[shift:] + corners[:shift] for shift in range(3)]
     per_side = (F.expr(f"sum(if(origin = {corner}, edges, 0)) AS from_{corner}") for corner in corners)
-    tallied, heavy = met.groupBy(*corners, "price").agg(*per_side), heavy_keys(met, corners)
+    tallied = met.groupBy(*corners, "price").agg(*per_side)
 
     def cheaper(corner: str) -> str:
         return f"(upto_{corner} - from_{corner})"
