@@ -1,5 +1,7 @@
 """How much data the loop operators move, and how much of it one task holds."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tradeloom.operators import loop_walks
 from tradeloom.operators.circularity import loop_significance
 from tradeloom.operators.dense_loops import short_loops_per_edge
 from tradeloom.operators.lineage import checkpoint
+from tradeloom.operators.loop_estimates import estimate_short_loops
 from tradeloom.operators.paths import rank_edges
 from tradeloom.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 
@@ -86,3 +89,17 @@ def test_short_loops_of_more_edges_are_counted_in_more_tasks(spark):
 
     with session_settings(spark, {BROADCAST_BYTES: "200000", "spark.sql.autoBroadcastJoinThreshold": "200000"}):
         assert task_memory_growth(spark, counted) < 1.5
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: "1000"}])
+def test_the_longest_itineraries_are_not_shuffled(spark, settings):
+    vertices, prices = 14, 6
+    edges = spark.range(vertices * vertices).selectExpr(
+        f"string(id div {vertices}) AS origin",
+        f"string(id % {vertices}) AS destination",
+        f"explode(sequence(1, {prices})) AS price",
+    )
+    with session_settings(spark, settings), spark_work(spark) as work:
+        estimates = dict(estimate_short_loops(edges, max_hops=5, seed=1).collect())
+    assert estimates == {hops: math.perm(vertices, hops) * math.comb(prices, hops) for hops in range(2, 6)}
+    assert work["rows_shuffled"] < math.perm(vertices, 5) / 3

@@ -11,7 +11,7 @@ from tradeloom.functions.digests import draw_fraction
 from tradeloom.operators.lineage import checkpoint, union_all
 from tradeloom.operators.loop_search import PathBudgetExceeded
 from tradeloom.operators.price_index import entries_upto, price_pages
-from tradeloom.operators.skew import JoinTable
+from tradeloom.operators.skew import JoinTable, lookup
 from tradeloom.schemas import ROUTE
 from tradeloom.session import shuffle_partitions
 
@@ -25,31 +25,38 @@ def estimate_short_loops(
     carries the sampled prices at which it can arrive and how many paths arrive at or below each. Each route is
     sampled with `strata` edges, which sets the accuracy; the result is exact if no route has more. With more
     than `max_itineraries` of one length, the search raises `PathBudgetExceeded`.
+
+    The longest itineraries outnumber all others, so they are never saved or shuffled: the last two routes of
+    a loop are joined as a pair.
     """
     routes = JoinTable(_route_samples(edges, seed, strata), ["tip"])
     dearest_in = routes.rows.groupBy(F.col("destination").alias("tip")).agg(F.max("top").alias("dearest_in"))
     itineraries = dearest_in.selectExpr("*", "array(tip) AS visited", "array(0L) AS arrivals", "array(0D, 1D) AS paths")
 
-    home = F.expr("destination = visited[0]")
+    onward = F.expr("top > arrivals[0] AND prices[0] < dearest_in AND NOT array_contains(visited, destination)")
     cheaper = entries_upto("arrivals", "price - 1", strata)
     flows = f"zip_with(prices, weights, (price, weight) -> weight * paths[{cheaper}])"
+    # A generator computes both arrays once per row. Plain columns would be inlined into the lambdas that read them.
+    arrived = (
+        "inline(array(struct(filter(prices, price -> price > arrivals[0]) AS arrivals, "
+        f"aggregate(filter({flows}, flow -> flow > 0), array(0D), "
+        "(sums, flow) -> array_append(sums, element_at(sums, -1) + flow)) AS paths)))"
+    )
     found = [edges.sparkSession.range(2, max_hops + 1, numPartitions=1).selectExpr("int(id) AS hops", "0D AS loops")]
     for hops in range(2, max_hops + 1):
-        onward = F.expr("top > arrivals[0] AND prices[0] < dearest_in AND NOT array_contains(visited, destination)")
-        longer = routes.join_skewed(itineraries, onward)
-        if max_itineraries is not None and longer.count() > max_itineraries:
+        if max_itineraries is not None and routes.join_skewed(itineraries, onward).count() > max_itineraries:
             raise PathBudgetExceeded(f"{hops} hops need more itineraries than the budget of {max_itineraries}.")
-        itineraries = checkpoint(
-            longer.repartition(shuffle_partitions(edges.sparkSession), "visited", "destination").selectExpr(
-                "destination AS tip",
-                "dearest_in",
-                "array_append(visited, destination) AS visited",
-                "filter(prices, price -> price > arrivals[0]) AS arrivals",
-                f"aggregate(filter({flows}, flow -> flow > 0), array(0D), "
-                "(sums, flow) -> array_append(sums, element_at(sums, -1) + flow)) AS paths",
-            )
-        )
-        closing = routes.join_skewed(itineraries, home & F.expr("top > arrivals[0]"))
+        if hops == max_hops and hops > 3:
+            rooted = itineraries.selectExpr("*", "visited[0] AS root")
+            met = _ways_home(routes, itineraries).join_skewed(rooted, onward)
+            closing = met.selectExpr("home", arrived).select("home.*", "arrivals", "paths")
+        else:
+            longer = routes.join_skewed(itineraries, onward)
+            if routes.is_broadcast:
+                longer = longer.repartition(shuffle_partitions(edges.sparkSession), "visited", "destination")
+            visited = "array_append(visited, destination) AS visited"
+            itineraries = checkpoint(longer.selectExpr("destination AS tip", "dearest_in", visited, arrived))
+            closing = routes.join_skewed(itineraries, F.expr("destination = visited[0] AND top > arrivals[0]"))
         loops = f"aggregate({flows}, 0D, (sum, flow) -> sum + flow)"
         found.append(closing.selectExpr(f"{hops} AS hops", f"{loops} AS loops"))
 
@@ -57,6 +64,16 @@ def estimate_short_loops(
     return union_all(found).groupBy("hops").agg(F.expr("double(format_string('%.9e', sum(loops))) AS loop_estimate"))
 
 
+def _ways_home(routes: JoinTable, itineraries: DataFrame) -> JoinTable:
+    """Each route from a `tip` of `itineraries`, with each route `home` to another `root` that can follow it."""
+    earliest = itineraries.groupBy("tip").agg(F.expr("min(arrivals[0]) AS earliest"))
+    leaving = lookup(routes.rows, earliest, ["tip"]).where("top > earliest")
+    first = checkpoint(leaving.select(F.struct(*routes.rows.columns).alias("out"), F.col("destination").alias("tip")))
+    pairs = routes.join_skewed(first, F.expr("top > out.prices[0] AND destination != out.tip"))
+    ways = pairs.selectExpr("out.*", "destination AS root", "struct(prices, weights) AS home")
+    return JoinTable(ways, ["tip", "root"])
+
+
 def _route_samples(edges: DataFrame, seed: int, strata: int) -> DataFrame:
     """Per route, the ascending `prices` of one random edge from each stratum of its ladder, and the strata's sizes.
 
