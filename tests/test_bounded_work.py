@@ -12,6 +12,7 @@ from tradeloom.operators.dense_loops import short_loops_per_edge
 from tradeloom.operators.lineage import checkpoint
 from tradeloom.operators.loop_estimates import estimate_short_loops
 from tradeloom.operators.paths import rank_edges
+from tradeloom.operators.sampling import sample_edges
 from tradeloom.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 
 
@@ -103,3 +104,7 @@ def test_the_longest_itineraries_are_not_shuffled(spark, settings):
         estimates = dict(estimate_short_loops(edges, max_hops=5, seed=1).collect())
     assert estimates == {hops: math.perm(vertices, hops) * math.comb(prices, hops) for hops in range(2, 6)}
     assert work["rows_shuffled"] < math.perm(vertices, 5) / 3
+
+
+def test_more_edges_are_sampled_in_more_tasks(spark):
+    assert task_memory_growth(spark, lambda count: sample_edges(dense_edges(spark, vertices=25, count=count))) < 1.5

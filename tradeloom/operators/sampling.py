@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.digests import seeded_md5, seeded_number
 from tradeloom.operators.edges import complete_edges, distinct_trades, present
-from tradeloom.operators.skew import repeat_rows
+from tradeloom.operators.skew import aggregate_groups, repeat_rows
 from tradeloom.operators.windows import top_per_group
 from tradeloom.schemas import EDGE_COLUMNS, ROUTE
 
@@ -27,7 +27,7 @@ def sample_edges(edges: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie from 0 to 1, not at {fraction}.")
     named = complete_edges(edges).where("origin != '' AND destination != ''")
-    numbered = repeat_rows(named.groupBy(*EDGE_COLUMNS).agg(F.count("*").alias("copies")))
+    numbered = repeat_rows(aggregate_groups(named, EDGE_COLUMNS, F.count("*").alias("copies")))
     identity = F.concat_ws(":", F.concat_ws(",", *(F.col(name).cast("string") for name in EDGE_COLUMNS)), "copy_no")
     return numbered.where(seeded_number(seed, identity, 8) % _BUCKETS < round(fraction * _BUCKETS)).drop("copy_no")
 
